@@ -30,18 +30,19 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def canon(value):
-    """A hashable, type-independent form of one value (floats to 6 significant digits)."""
+    """A hashable, type-independent form of one value (doubles to 10 significant digits)."""
     if value is None:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
     if value is pd.NaT:
         return None
+    if isinstance(value, np.float32):
+        return float(f"{float(value):.7g}")
     if isinstance(value, (np.floating, float)):
-        v = float(value)
-        return float(f"{v:.6g}")
+        return float(f"{float(value):.10g}")
     if isinstance(value, decimal.Decimal):
-        return float(f"{float(value):.6g}") if abs(value) < 10**15 else float(round(value, 2))
+        return float(f"{float(value):.15g}")
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, (np.bool_,)):

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import fill_template
+from tidewater.operators.aggregates import distinct_count_per_group
+from tidewater.tables import read_table
+
+# Request URL template filled per employee; placeholders name address fields.
+WEATHER_URL_TEMPLATE = "https://weather.example.invalid/now?city=[city]&state=[state]&zip=[zipcode]"
+
 
 def element(array: Column | str, index: int) -> Column:
     """Zero-based element; past the end, empty or NULL arrays give NULL (never an error)."""
@@ -16,3 +23,75 @@ def element(array: Column | str, index: int) -> Column:
 def json_object(fields: Sequence[tuple[str, Column]]) -> Column:
     """A compact JSON object with the given member names, in order; NULL members are omitted."""
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields]))
+
+
+def filter_records(df: DataFrame, predicate) -> DataFrame:
+    """Keep rows for which ``predicate(record)`` is true, ``record`` being the whole row as a struct.
+
+    The predicate builds a column expression, so it runs inside generated code; an unknown
+    (NULL) result drops the row.
+    """
+    record = F.struct(*[F.col(c) for c in df.columns])
+    return df.where(F.coalesce(predicate(record), F.lit(False)))
+
+
+def texas_spark_employee(record: Column) -> Column:
+    """Employees whose address state is exactly 'Texas' and who list the skill 'spark'."""
+    return (record["address"]["state"] == F.lit("Texas")) & F.array_contains(record["skills"], F.lit("spark"))
+
+
+# ---------------------------------------------------------------- jobs over a table folder
+
+def struct_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    emps = read_table(spark, folder, "employees")
+    return emps.select("empid", "empname", F.col("address.city").alias("city"),
+                       F.col("address.state").alias("state"), F.col("address.zipcode").alias("zipcode"))
+
+
+def array_elements_job(spark: SparkSession, folder: str) -> DataFrame:
+    emps = read_table(spark, folder, "employees")
+    return emps.select("empid", element("skills", 0).alias("first_skill"), element("skills", 2).alias("third_skill"))
+
+
+def explode_array_job(spark: SparkSession, folder: str) -> DataFrame:
+    emps = read_table(spark, folder, "employees")
+    return emps.select("empid", F.posexplode("skills").alias("pos", "skill"))
+
+
+def employee_skill_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct employees per (address state, skill); a skill repeated in one list counts once."""
+    emps = read_table(spark, folder, "employees")
+    skills = emps.select("empid", F.col("address.state").alias("state"), F.explode("skills").alias("skill"))
+    return distinct_count_per_group(skills.where(F.col("skill").isNotNull()), ["state", "skill"], "empid", "employees")
+
+
+def udf_record_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_records(read_table(spark, folder, "employees"), texas_spark_employee)
+
+
+def fill_template_job(spark: SparkSession, folder: str, template: str = WEATHER_URL_TEMPLATE) -> DataFrame:
+    emps = read_table(spark, folder, "employees")
+    values = {name: F.col(f"address.{name}") for name in ("city", "state", "zipcode")}
+    return emps.select("empid", fill_template(template, values).alias("url"))
+
+
+STRUCT_FIELDS_SQL = """
+SELECT empid, empname, address.city AS city, address.state AS state, address.zipcode AS zipcode FROM employees
+"""
+
+ARRAY_ELEMENTS_SQL = "SELECT empid, skills[1] AS first_skill, skills[3] AS third_skill FROM employees"
+
+EXPLODE_ARRAY_SQL = """
+SELECT empid, CAST(unnest(generate_series(0, len(skills) - 1)) AS INTEGER) AS pos, unnest(skills) AS skill
+FROM employees WHERE len(skills) > 0
+"""
+
+EMPLOYEE_SKILL_COUNTS_SQL = """
+SELECT state, skill, count(DISTINCT empid) AS employees
+FROM (SELECT empid, address.state AS state, unnest(skills) AS skill FROM employees)
+WHERE skill IS NOT NULL GROUP BY state, skill
+"""
+
+UDF_RECORD_FILTER_SQL = """
+SELECT * FROM employees WHERE address.state = 'Texas' AND list_contains(skills, 'spark')
+"""

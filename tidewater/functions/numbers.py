@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.tables import read_table
+
 MONEY = "decimal(38,2)"
 
 # Age bands of the customer reports: upper bounds (exclusive) and their labels; older is 'Very Old'.
@@ -79,3 +81,51 @@ def is_prime(col: Column | str) -> Column:
             .when(n < 4, F.lit(True))
             .when(n % 2 == 0, F.lit(False))
             .otherwise(trial))
+
+
+# ---------------------------------------------------------------- jobs over a table folder
+
+def factorial_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    custs = read_table(spark, folder, "custs")
+    return custs.select("custid", "age", factorial("age").alias("age_factorial"))
+
+
+def age_bands_job(spark: SparkSession, folder: str) -> DataFrame:
+    custs = read_table(spark, folder, "custs")
+    return custs.select("custid", "age", age_band("age").alias("band"))
+
+
+def udf_discount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount by age through the user function ``age_discount`` (a native column expression)."""
+    custs = read_table(spark, folder, "custs")
+    return custs.select("custid", "age", age_discount("age").alias("discount"))
+
+
+def udf_is_prime_job(spark: SparkSession, folder: str) -> DataFrame:
+    movies = read_table(spark, folder, "movies")
+    return movies.select("movieid", "duration", is_prime("duration").alias("is_prime"))
+
+
+FACTORIAL_COLUMN_SQL = """
+SELECT custid, age, CASE WHEN age BETWEEN 0 AND 20 THEN CAST(factorial(age) AS BIGINT) END AS age_factorial FROM custs
+"""
+
+AGE_BANDS_SQL = """
+SELECT custid, age, CASE WHEN age < 20 THEN 'Child' WHEN age < 40 THEN 'Young' WHEN age < 60 THEN 'Old'
+                         ELSE 'Very Old' END AS band
+FROM custs
+"""
+
+UDF_DISCOUNT_SQL = """
+SELECT custid, age, CAST(CASE WHEN age IS NULL THEN NULL WHEN age < 10 THEN 5 WHEN age < 20 THEN 10
+                              WHEN age < 40 THEN 15 WHEN age < 60 THEN 20 ELSE 25 END AS INTEGER) AS discount
+FROM custs
+"""
+
+UDF_IS_PRIME_SQL = """
+SELECT movieid, duration,
+       CASE WHEN duration IS NULL THEN NULL WHEN duration < 2 THEN false
+            ELSE len(list_filter(range(2, CAST(floor(sqrt(duration)) AS BIGINT) + 1), lambda d: duration % d = 0)) = 0
+       END AS is_prime
+FROM movies
+"""

@@ -95,3 +95,17 @@ WHERE skill IS NOT NULL GROUP BY state, skill
 UDF_RECORD_FILTER_SQL = """
 SELECT * FROM employees WHERE address.state = 'Texas' AND list_contains(skills, 'spark')
 """
+
+
+def decode_json_inferred(df: DataFrame, json_col: str, staging_dir: str, keep: tuple[str, ...] = (),
+                         columns: list[str] | None = None) -> DataFrame:
+    """Decode JSON text into nested columns with a schema inferred from all the texts.
+
+    ``from_json`` needs a schema; to infer one, the texts are staged once as JSON lines and the
+    JSON reader infers over them (a distributed scan), then every text is decoded with it.
+    """
+    df.select(F.col(json_col).alias("value")).write.mode("errorifexists").text(staging_dir)
+    schema = df.sparkSession.read.json(staging_dir).schema
+    decoded = df.select(*keep, F.from_json(F.col(json_col), schema).alias("__doc"))
+    names = columns or [f.name for f in schema.fields]
+    return decoded.select(*keep, *[F.col(f"__doc.{n}").alias(n) for n in names if n not in keep])

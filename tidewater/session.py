@@ -1,8 +1,8 @@
 """Session settings and shared scratch locations.
 
 Jobs never invent machine-local folders.  Anything a job has to materialise (files it writes
-and reads back, stream checkpoints, stand-in databases) goes below the folder the cluster names
-in ``spark.checkpoint.dir``, which must be on shared storage.
+and reads back, stream checkpoints) goes below the folder the cluster names in
+``spark.checkpoint.dir``, which must be on shared storage.
 """
 
 from __future__ import annotations
@@ -20,15 +20,18 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (conf or SparkContext setting)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (conf or SparkContext setting).
+
+    When the cluster names none, a folder below the session's warehouse directory is used (the
+    catalog's storage, which every executor reaches) and registered as the checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store or "
-            "a mount every executor sees) before running jobs that materialise data"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tidewater_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

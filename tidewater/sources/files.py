@@ -52,7 +52,7 @@ def read_whole_files(spark: SparkSession, paths: Sequence[str], relative_to: str
 def relative_path(uri, folder: str):
     """The part of a file URI below ``folder`` (the folder may be given as a path or a URI)."""
     name = folder.rstrip("/").split(":", 1)[-1] if folder.startswith("file:") else folder.rstrip("/")
-    return F.regexp_extract(uri, F.lit(".*?" + _literal(name) + "/(.*)$"), 1)
+    return F.regexp_extract(uri, ".*?" + _literal(name) + "/(.*)$", 1)
 
 
 def _literal(text: str) -> str:

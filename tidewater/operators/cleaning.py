@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,8 +77,35 @@ def add_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
+def texas_mid_range_or_cash() -> Column:
+    """(state = 'Texas' and 100 <= amount <= 500) or paymenttype = 'cash', as a column predicate.
+
+    SQL three-valued logic applies: an unknown comparison drops the row unless the other side of
+    the OR is true.  Text compares exactly; the float amount compares against 100 and 500.
+    """
+    in_range = (F.col("state") == "Texas") & (F.col("amount") >= 100) & (F.col("amount") <= 500)
+    return in_range | (F.col("paymenttype") == "cash")
+
+
+# The same predicate as SQL text, for callers that keep filters in configuration.
+TEXAS_MID_RANGE_OR_CASH = "(state = 'Texas' AND amount >= 100 AND amount <= 500) OR paymenttype = 'cash'"
+
+
+def filter_predicate(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows where the predicate (a column or SQL text) is true; Parquet scans get it pushed down."""
+    return df.where(predicate)
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+def filter_predicate_job(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_predicate(read_table(spark, folder, "txns"), texas_mid_range_or_cash())
+
+
+def filter_predicate_sql_job(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_predicate(read_table(spark, folder, "txns"), TEXAS_MID_RANGE_OR_CASH)
+
+
 def fill_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
     return fill_nulls(read_table(spark, folder, "custs"))
 
@@ -160,3 +187,5 @@ SELECT custid, concat_ws(',', coalesce(CAST(custid AS VARCHAR), ''), coalesce(fn
                          coalesce(CAST(age AS VARCHAR), ''), coalesce(prof, '')) AS line
 FROM custs
 """
+
+FILTER_PREDICATE_SQL = f"SELECT * FROM txns WHERE {TEXAS_MID_RANGE_OR_CASH}"

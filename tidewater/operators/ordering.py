@@ -3,6 +3,8 @@
 Numbering a sorted table does not pull it into one partition: the sort range-partitions the
 rows, each partition numbers its own rows, and a table of per-partition counts (one row per
 partition, so its size is bounded by the partition count) supplies each partition's offset.
+The sorted rows are checkpointed once, so the counts and the numbers come from the very same
+partitions (two separate sorts could sample different range bounds).
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
 from tidewater.tables import read_table
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -19,7 +22,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Sort by ``order`` and prepend a 1-based position following that order."""
-    ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True).withColumn("__mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns({
         "__part": F.shiftright(F.col("__mid"), _LOCAL_BITS),
         "__local": F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),

@@ -104,8 +104,18 @@ def read_json(spark: SparkSession, paths: Sequence[str] | str, multiline: bool =
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, files: int | None = None,
                     mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
-    """Delimited text; ``files`` fixes the number of data files (a shuffle), else Spark's partitions."""
-    out = df.repartition(files) if files else df
+    """Delimited text; ``files`` fixes the number of data files (a shuffle), else Spark's partitions.
+
+    With ``partition_by`` the rows are first rebalanced on those columns, so each folder gets
+    few files instead of one per task; adaptive execution splits a folder's rows over several
+    tasks when one value holds a large share of the table.
+    """
+    if files:
+        out = df.repartition(files)
+    elif partition_by:
+        out = df.hint("rebalance", *partition_by)
+    else:
+        out = df
     writer = out.write.mode(mode).options(sep=sep, header=str(header).lower(), **CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
 from tidewater.streaming import file_jobs, sinks, transforms
 from tidewater.streaming.sources import table_stream, text_file_stream
@@ -110,4 +108,3 @@ def test_table_stream_reads_only_its_table(spark, folder, con):
     q = table_stream(spark, folder, "students").writeStream.format("memory").queryName("students_only")
     sinks.run_until_done(q, os.path.join(spark.conf.get("spark.checkpoint.dir"), "students_only_ck"))
     assert spark.table("students_only").count() == con.execute("SELECT count(*) FROM students").fetchone()[0]
-    assert F is not None

@@ -100,10 +100,18 @@ def _probes(spark: SparkSession, folder: str) -> DataFrame:
     return table_stream(spark, folder, "txn_messages").where(F.col("topic") == transforms.KEY_TOPIC)
 
 
+def lookup_store(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The transaction store, deduplicated once and saved bucketed by row key for the stream joins."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "txn_store_" + work.rsplit("-", 1)[-1]
+    return transforms.save_lookup_store(transforms.transaction_store(read_table(spark, folder, "txns")), name,
+                                        f"{work}/store", buckets)
+
+
 def stream_key_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed transaction-id probe enriched from the transaction store, misses kept."""
     work = scratch_dir(spark, "key_lookup")
-    store = transforms.transaction_store(read_table(spark, folder, "txns"))
+    store = lookup_store(spark, folder, work)
     rows = transforms.key_lookup(_probes(spark, folder), store)
     sinks.run_until_done(rows.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
@@ -124,7 +132,7 @@ def lookup_upsert_sink(table: KeyedTable):
 def stream_lookup_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched probes upserted into a table keyed by transaction id; returns the final table."""
     work = scratch_dir(spark, "lookup_upsert")
-    store = transforms.transaction_store(read_table(spark, folder, "txns"))
+    store = lookup_store(spark, folder, work)
     rows = transforms.key_lookup(_probes(spark, folder), store)
     target = KeyedTable(spark, f"{work}/table", "txnid")
     sinks.run_until_done(rows.writeStream.foreachBatch(lookup_upsert_sink(target)), f"{work}/checkpoint")

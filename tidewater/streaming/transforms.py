@@ -99,6 +99,17 @@ def transaction_store(txns: DataFrame) -> DataFrame:
     return txns.distinct().select(F.col("txnid").cast("string").alias("rowkey"), *STORE_FIELDS)
 
 
+def save_lookup_store(store: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Write a lookup store once, bucketed and sorted by ``rowkey``, and return the table.
+
+    Joining a stream to it then shuffles only each micro-batch's probes into the store's
+    buckets; the store itself is neither deduplicated nor shuffled again per batch.
+    """
+    (store.write.mode("errorifexists").option("path", path).bucketBy(buckets, "rowkey").sortBy("rowkey")
+     .saveAsTable(table))
+    return store.sparkSession.table(table)
+
+
 def key_lookup(probes: DataFrame, store: DataFrame, value_col: str = "value") -> DataFrame:
     """Each probe's whole text looked up as a row key; a miss keeps one row of NULL fields."""
     keys = probes.select(F.col(value_col).alias("rowkey"))

@@ -19,6 +19,9 @@ CASES = [
     ("write_object_store", writes.write_object_store_job, writes.WRITE_OBJECT_STORE_SQL),
     ("write_phoenix", writes.write_phoenix_job, writes.WRITE_PHOENIX_SQL),
     ("write_elasticsearch", writes.write_elasticsearch_job, writes.WRITE_ELASTICSEARCH_SQL),
+    ("write_text_report", writes.write_text_report_job, writes.WRITE_TEXT_REPORT_SQL),
+    ("read_parquet", writes.read_parquet_job, writes.READ_PARQUET_SQL),
+    ("source_file_column", writes.source_file_column_job, writes.SOURCE_FILE_COLUMN_SQL),
 ]
 
 
@@ -64,3 +67,36 @@ def test_object_store_overwrite_replaces_earlier_content(spark, folder, tmp_path
     uri = "file://" + str(tmp_path / "bucket")
     spark.range(3).write.csv(uri)
     assert_same(writes.write_object_store_job(spark, folder, uri=uri), con, writes.WRITE_OBJECT_STORE_SQL)
+
+
+def test_text_report_header_comes_first(spark, folder, tmp_path):
+    target = str(tmp_path / "report")
+    writes.write_text_report_job(spark, folder, target=target)
+    parts = glob.glob(os.path.join(target, "part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as fh:
+        assert fh.readline().rstrip("\n") == writes.MOVIE_REPORT_HEADER
+
+
+def test_parquet_filter_reaches_the_scan(spark, folder):
+    text = writes.read_parquet_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(amount,100.0)" in text
+
+
+def test_encode_json_omits_nulls_and_keeps_text(spark, odd_folder, odd_con):
+    import json
+
+    from tidewater.functions import nested
+    out = nested.encode_json_job(spark, odd_folder).collect()
+    assert len(out) == odd_con.execute("SELECT count(*) FROM txns").fetchone()[0]
+    nulls = 0
+    for row in out:
+        parsed = json.loads(row.json)
+        assert list(parsed) == [n for n in nested.TXN_JSON_MEMBERS if n in parsed]
+        assert parsed["txnid"] == str(row.txnid)
+        assert all(isinstance(v, str) for v in parsed.values())
+        nulls += len(nested.TXN_JSON_MEMBERS) - len(parsed)
+    assert nulls == odd_con.execute(
+        "SELECT sum((txndate IS NULL)::INT + (custid IS NULL)::INT + (amount IS NULL)::INT + (category IS NULL)::INT"
+        " + (product IS NULL)::INT + (city IS NULL)::INT + (state IS NULL)::INT + (paymenttype IS NULL)::INT)"
+        " FROM txns").fetchone()[0]

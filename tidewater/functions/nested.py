@@ -42,6 +42,17 @@ def texas_spark_employee(record: Column) -> Column:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
+# Member names of a transaction encoded as a JSON object of text fields, in order.
+TXN_JSON_MEMBERS = ("txnid", "txndate", "custid", "amt", "category", "product", "city", "state", "ptype")
+
+
+def encode_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's nine fields as one JSON object of strings (NULL members omitted)."""
+    txns = read_table(spark, folder, "txns")
+    fields = [(name, F.col(col).cast("string")) for name, col in zip(TXN_JSON_MEMBERS, txns.columns)]
+    return txns.select("txnid", json_object(fields).alias("json"))
+
+
 def struct_fields_job(spark: SparkSession, folder: str) -> DataFrame:
     emps = read_table(spark, folder, "employees")
     return emps.select("empid", "empname", F.col("address.city").alias("city"),

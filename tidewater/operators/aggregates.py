@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import cents
+from tidewater.functions.numbers import MONEY, cents, round_half_up
 from tidewater.functions.text import split_literal
 from tidewater.tables import read_table
 
@@ -121,8 +121,33 @@ def distinct_count_per_group(df: DataFrame, group_keys: Sequence[str], entity: s
             .groupBy(*group_keys).agg(F.count(F.lit(1)).alias(count_col)))
 
 
+def global_sum_count(df: DataFrame, measure: str) -> DataFrame:
+    """Exact money total (rounded half up to a whole number, 0 when empty) and row count."""
+    totals = df.agg(F.sum(cents(measure)).alias("__sum"), F.count(F.lit(1)).alias("rows"))
+    return totals.select(round_half_up(F.coalesce("__sum", F.lit(0).cast(MONEY))).alias("total"), "rows")
+
+
+def sum_by_key(df: DataFrame, key: str, measure: str, name: str = "total") -> DataFrame:
+    """Exact money sum per key value (NULL key its own group; NULL when all amounts are NULL)."""
+    return df.groupBy(key).agg(F.sum(cents(measure)).alias(name))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+def global_sum_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    return global_sum_count(read_table(spark, folder, "txns"), "amount")
+
+
+def sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sum_by_key(read_table(spark, folder, "txns"), "category", "amount")
+
+
+def top_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The product sold most often over all transactions (ties to the smallest name) and its count."""
+    txns = read_table(spark, folder, "txns").withColumn("__all", F.lit(1))
+    return top_by_count(txns, ["__all"], "product", "transactions").drop("__all")
+
+
 def word_count_job(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
     return word_count(read_table(spark, folder, "landing_lines"), delimiter=delimiter)
 
@@ -196,3 +221,15 @@ LATEST_OF_REPEATED_KEYS_SQL = """
 SELECT empid, max(effectivedt) AS latest_date, count(*) AS versions
 FROM emp_history GROUP BY empid HAVING count(*) > 1
 """
+
+GLOBAL_SUM_COUNT_SQL = """
+SELECT CAST(floor(coalesce(sum(CAST(amount AS DECIMAL(38,2))), 0) + 0.5) AS DECIMAL(38,2)) AS total, count(*) AS rows
+FROM txns
+"""
+
+SUM_BY_KEY_SQL = "SELECT category, sum(CAST(amount AS DECIMAL(38,2))) AS total FROM txns GROUP BY category"
+
+TOP_BY_COUNT_SQL = """
+SELECT product, count(*) AS transactions FROM txns WHERE product IS NOT NULL
+GROUP BY product ORDER BY transactions DESC, product ASC LIMIT 1
+"""

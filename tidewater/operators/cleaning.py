@@ -96,8 +96,28 @@ def filter_predicate(df: DataFrame, predicate: Column | str) -> DataFrame:
     return df.where(predicate)
 
 
+def select_alias(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Choose columns and give them new names (``{source: alias}``, in that order)."""
+    return df.select(*[F.col(src).alias(alias) for src, alias in names.items()])
+
+
+def repartition_rows(df: DataFrame, partitions: int, shrink_to: int | None = None) -> DataFrame:
+    """Spread rows over ``partitions`` (a shuffle), optionally merging down to ``shrink_to`` without one."""
+    out = df.repartition(partitions)
+    return out.coalesce(shrink_to) if shrink_to else out
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+def select_alias_job(spark: SparkSession, folder: str) -> DataFrame:
+    txns = read_table(spark, folder, "txns")
+    return select_alias(txns, {"txnid": "id", "txndate": "sold_on", "amount": "sale_amount", "paymenttype": "paid_by"})
+
+
+def repartition_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repartition_rows(read_table(spark, folder, "custs"), 16, 4)
+
+
 def filter_predicate_job(spark: SparkSession, folder: str) -> DataFrame:
     return filter_predicate(read_table(spark, folder, "txns"), texas_mid_range_or_cash())
 
@@ -189,3 +209,7 @@ FROM custs
 """
 
 FILTER_PREDICATE_SQL = f"SELECT * FROM txns WHERE {TEXAS_MID_RANGE_OR_CASH}"
+
+SELECT_ALIAS_SQL = "SELECT txnid AS id, txndate AS sold_on, amount AS sale_amount, paymenttype AS paid_by FROM txns"
+
+REPARTITION_ROWS_SQL = "SELECT * FROM custs"

@@ -37,6 +37,28 @@ def join_right_job(spark: SparkSession, folder: str) -> DataFrame:
     return _movie_country_join(spark, folder, "right")
 
 
+def join_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies paired with their countries on a join condition, both key columns kept."""
+    return _movie_country_join(spark, folder, "inner")
+
+
+def join_using_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students joined to their mark submissions by the shared key column, kept once."""
+    students = read_table(spark, folder, "students")
+    marks = read_table(spark, folder, "marks")
+    return students.join(marks, "studid", "inner")
+
+
+def union_all(first: DataFrame, second: DataFrame, by_name: bool = False) -> DataFrame:
+    """All rows of both inputs, duplicates kept; columns matched by position unless ``by_name``."""
+    return first.unionByName(second) if by_name else first.union(second)
+
+
+def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee history and newly arrived changes as one table of versions."""
+    return union_all(read_table(spark, folder, "emp_history"), read_table(spark, folder, "emp_changes"))
+
+
 def join_full_job(spark: SparkSession, folder: str) -> DataFrame:
     students = read_table(spark, folder, "students").select(F.col("studid").alias("student_id"), "studname")
     marks = read_table(spark, folder, "marks").select(F.col("studid").alias("mark_studid"), "m1", "m2", "m3")
@@ -74,3 +96,14 @@ JOIN_FULL_SQL = """
 SELECT s.studid AS student_id, s.studname, m.studid AS mark_studid, m.m1, m.m2, m.m3
 FROM students s FULL JOIN marks m ON s.studid = m.studid
 """
+
+JOIN_INNER_SQL = """
+SELECT m.movieid, m.moviename, c.movieid AS country_movieid, c.country
+FROM movies m JOIN movie_countries c ON m.movieid = c.movieid
+"""
+
+JOIN_USING_SQL = """
+SELECT s.studid, s.studname, m.m1, m.m2, m.m3, m.arrived_at FROM students s JOIN marks m ON s.studid = m.studid
+"""
+
+UNION_ALL_SQL = "SELECT * FROM emp_history UNION ALL SELECT * FROM emp_changes"

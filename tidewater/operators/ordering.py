@@ -42,6 +42,32 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def extreme_rows(df: DataFrame, score: Column, tie_break: Sequence[str]) -> DataFrame:
+    """Whole rows with the lowest and the highest non-NULL score, in one aggregate (no sort).
+
+    Ties go to the smallest ``tie_break`` values; the output has ``extreme`` ('lowest' or
+    'highest'), ``score`` and the row's columns.
+    """
+    cols = list(df.columns)
+    staged = df.select(score.alias("__score"), *cols).where(F.col("__score").isNotNull())
+    rest = [F.col(c) for c in tie_break] + [F.col(c) for c in cols if c not in tie_break]
+    best = staged.agg(
+        F.min(F.struct(F.col("__score"), *rest)).alias("lo"),
+        F.min(F.struct((-F.col("__score")).alias("__neg"), *rest)).alias("hi"))
+    lowest = best.where(F.col("lo").isNotNull()).select(
+        F.lit("lowest").alias("extreme"), F.col("lo.__score").alias("score"), *[F.col(f"lo.{c}").alias(c) for c in cols])
+    highest = best.where(F.col("hi").isNotNull()).select(
+        F.lit("highest").alias("extreme"), (-F.col("hi.__neg")).alias("score"), *[F.col(f"hi.{c}").alias(c) for c in cols])
+    return lowest.unionByName(highest)
+
+
+def extreme_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark submissions with the lowest and highest total of three marks."""
+    marks = read_table(spark, folder, "marks")
+    total = F.col("m1") + F.col("m2") + F.col("m3")
+    return extreme_rows(marks, total, ["studid", "arrived_at", "m1", "m2", "m3"])
+
+
 MOVIE_TIE_BREAK = ("movieid", "arrived_at", "moviename", "releaseyear", "duration")
 
 
@@ -73,3 +99,10 @@ ORDER BY rating DESC NULLS LAST, movieid ASC NULLS FIRST, arrived_at ASC NULLS F
          releaseyear ASC NULLS FIRST, duration ASC NULLS FIRST
 LIMIT 10
 """
+
+EXTREME_ROWS_SQL = """
+WITH t AS (SELECT m1 + m2 + m3 AS score, * FROM marks WHERE m1 + m2 + m3 IS NOT NULL),
+lo AS (SELECT 'lowest' AS extreme, * FROM t ORDER BY score ASC, studid, arrived_at, m1, m2, m3 LIMIT 1),
+hi AS (SELECT 'highest' AS extreme, * FROM t ORDER BY score DESC, studid, arrived_at, m1, m2, m3 LIMIT 1)
+SELECT * FROM lo UNION ALL SELECT * FROM hi
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.files import write_text_report
 from tidewater.tables import read_table
 
 FEE_REPORT_HEADER = "CourseName,Taxamount,Totalfee,actualfee,TaxPercent"
@@ -49,16 +50,8 @@ def course_fees(courses: DataFrame) -> DataFrame:
 
 
 def write_fee_report(report: DataFrame, path: str, header: str = FEE_REPORT_HEADER) -> None:
-    """One text file: the header line, then one comma-joined line per row (NULL as empty field).
-
-    A single file is what the report asks for, so the last step runs in one task; the lines
-    themselves are built in parallel before that.
-    """
-    cols = ["course", "tax", "total", "fee", "taxpercent"]
-    lines = report.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-                          .alias("value"))
-    head = report.sparkSession.range(1).select(F.lit(header).alias("value"))
-    head.union(lines).coalesce(1).write.mode("errorifexists").text(path)
+    """The fee report as one text file: header line, then course, tax, total, fee, percent per row."""
+    write_text_report(report.select("course", "tax", "total", "fee", "taxpercent"), path, header)
 
 
 def marks_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,25 @@ def file_count(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """Number of data files under ``path`` (by name suffix), computed from the files' metadata."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path).select("path")
     return files.agg(F.count(F.lit(1)).alias("files"))
+
+
+def read_parquet(spark: SparkSession, paths: Sequence[str] | str, predicate=None) -> DataFrame:
+    """Parquet files named by paths or globs; a predicate is pushed into the scan."""
+    df = spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
+    return df.where(predicate) if predicate is not None else df
+
+
+def with_source_file(df: DataFrame, name: str = "source_file", full_path: bool = False) -> DataFrame:
+    """Tag each row of a file-based DataFrame with the file it came from."""
+    return df.withColumn(name, F.col("_metadata.file_path" if full_path else "_metadata.file_name"))
+
+
+def write_text_report(df: DataFrame, path: str, header: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """One text file: ``header``, then one ``sep``-joined line per row (NULL as an empty field).
+
+    A report defined as a single file is written by one task; its lines are built in parallel.
+    """
+    lines = df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+                      .alias("value"))
+    head = df.sparkSession.range(1).select(F.lit(header).alias("value"))
+    head.union(lines).coalesce(1).write.mode(mode).text(path)

@@ -14,8 +14,8 @@ from tidewater.functions.text import trim_spaces
 from tidewater.session import scratch_dir
 from tidewater.sources.catalog import save_managed_table
 from tidewater.sources.connectors import reduce_for_upsert, require_object_store_access
-from tidewater.sources.files import (CSV_READ_OPTIONS, apply_save_modes, read_delimited, write_delimited,
-                                     write_format)
+from tidewater.sources.files import (CSV_READ_OPTIONS, apply_save_modes, read_delimited, read_parquet, with_source_file,
+                                     write_delimited, write_format, write_text_report)
 from tidewater.sources.keyed import KeyedTable
 from tidewater.tables import CUSTS, EMPLOYEES, TXNS, read_table
 
@@ -100,6 +100,27 @@ def write_elasticsearch_job(spark: SparkSession, folder: str, target: str | None
     return index.read().select(*CUSTS.fieldNames())
 
 
+MOVIE_REPORT_HEADER = "movieid,moviename,releaseyear,rating,duration"
+
+
+def write_text_report_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Movies as one comma-delimited text report with a header line; the report's lines read back."""
+    target = target or scratch_dir(spark, "movie_report")
+    movies = read_table(spark, folder, "movies").select("movieid", "moviename", "releaseyear", "rating", "duration")
+    write_text_report(movies, target, MOVIE_REPORT_HEADER)
+    return spark.read.text(target)
+
+
+def read_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions above 100 read through a glob; the filter is pushed into the Parquet scan."""
+    return read_parquet(spark, f"{folder.rstrip('/')}/txns.parq*", F.col("amount") > 100)
+
+
+def source_file_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers tagged with the name of the file each row was read from."""
+    return with_source_file(read_table(spark, folder, "custs"))
+
+
 _TXN_TEXT_AS_READ = """
 SELECT txnid, nullif(txndate, '') AS txndate, custid, amount, nullif(category, '') AS category,
        nullif(product, '') AS product, nullif(city, '') AS city, nullif(state, '') AS state,
@@ -135,3 +156,15 @@ r AS (
 )
 SELECT custid, fname, lname, age, prof FROM r WHERE rn = 1
 """
+
+WRITE_TEXT_REPORT_SQL = """
+SELECT 'movieid,moviename,releaseyear,rating,duration' AS value
+UNION ALL
+SELECT concat_ws(',', CAST(movieid AS VARCHAR), coalesce(moviename, ''), coalesce(CAST(releaseyear AS VARCHAR), ''),
+                 coalesce(CAST(rating AS VARCHAR), ''), coalesce(CAST(duration AS VARCHAR), ''))
+FROM movies
+"""
+
+READ_PARQUET_SQL = "SELECT * FROM txns WHERE amount > 100"
+
+SOURCE_FILE_COLUMN_SQL = "SELECT *, 'custs.parquet' AS source_file FROM custs"

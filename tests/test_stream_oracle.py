@@ -16,6 +16,8 @@ CASES = [
     ("stream_key_lookup", jobs.stream_key_lookup_job, jobs.STREAM_KEY_LOOKUP_SQL),
     ("stream_lookup_upsert", jobs.stream_lookup_upsert_job, jobs.STREAM_LOOKUP_UPSERT_SQL),
     ("stream_file_sink", jobs.stream_file_sink_job, jobs.STREAM_FILE_SINK_SQL),
+    ("stream_output_modes", jobs.stream_output_modes_job, jobs.STREAM_OUTPUT_MODES_SQL),
+    ("stream_triggers", jobs.stream_triggers_job, jobs.STREAM_TRIGGERS_SQL),
 ]
 
 

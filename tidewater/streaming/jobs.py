@@ -245,3 +245,52 @@ SELECT txnid, txndate, custid, amount, category, product, city, state, paymentty
 """
 
 STREAM_FILE_SINK_SQL = "SELECT studid, m1, m2, m3, arrived_at FROM marks"
+
+
+def stream_output_modes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions per student through complete, update and append output; each ends with the same counts.
+
+    Complete mode stores the whole result per batch, update mode only changed students (read
+    back as the latest row per student), append mode the raw rows (counted afterwards, since an
+    aggregate without a watermark cannot be appended).
+    """
+    work = scratch_dir(spark, "output_modes")
+    counts = table_stream(spark, folder, "marks").groupBy("studid").agg(F.count(F.lit(1)).alias("submissions"))
+    sinks.run_until_done(counts.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_sink(f"{work}/c")),
+                         f"{work}/ck_c")
+    sinks.run_until_done(counts.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/u")),
+                         f"{work}/ck_u")
+    raw = table_stream(spark, folder, "marks").select("studid")
+    sinks.run_until_done(raw.writeStream.outputMode("append").format("parquet").option("path", f"{work}/a"),
+                         f"{work}/ck_a")
+    complete = sinks.read_latest_snapshot(spark, f"{work}/c").select(F.lit("complete").alias("mode"), "*")
+    update = sinks.read_latest_per_key(spark, f"{work}/u", "studid").select(F.lit("update").alias("mode"), "*")
+    append = (spark.read.parquet(f"{work}/a").groupBy("studid").agg(F.count(F.lit(1)).alias("submissions"))
+              .select(F.lit("append").alias("mode"), "*"))
+    return complete.unionByName(update).unionByName(append)
+
+
+def stream_triggers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie feed streamed once per trigger kind; rows each run delivered."""
+    work = scratch_dir(spark, "triggers")
+    results = None
+    for trigger in ("once", "available_now", "processing_time"):
+        movies = table_stream(spark, folder, "movies").select("movieid", "moviename")
+        writer = movies.writeStream.format("parquet").option("path", f"{work}/{trigger}")
+        sinks.run_with_trigger(writer, f"{work}/ck_{trigger}", trigger)
+        counted = spark.read.parquet(f"{work}/{trigger}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(trigger).alias("trigger"), "rows")
+        results = counted if results is None else results.unionByName(counted)
+    return results
+
+
+STREAM_OUTPUT_MODES_SQL = """
+SELECT m.mode, c.studid, c.submissions
+FROM (VALUES ('complete'), ('update'), ('append')) m(mode),
+     (SELECT studid, count(*) AS submissions FROM marks GROUP BY studid) c
+"""
+
+STREAM_TRIGGERS_SQL = """
+SELECT t.trigger, (SELECT count(*) FROM movies) AS rows
+FROM (VALUES ('once'), ('available_now'), ('processing_time')) t(trigger)
+"""

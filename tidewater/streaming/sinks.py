@@ -36,6 +36,37 @@ def run_until_done(writer, checkpoint: str, name: str | None = None) -> Streamin
     return query
 
 
+def run_with_trigger(writer, checkpoint: str, trigger: str, interval: str = "1 second") -> StreamingQuery:
+    """Run a stream with one of the trigger kinds and stop once the available input is processed.
+
+    ``once`` runs a single batch, ``available_now`` as many batches as the source limits allow,
+    ``processing_time`` a batch per interval until everything available is done.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger == "once":
+        writer = writer.trigger(once=True)
+    elif trigger == "available_now":
+        writer = writer.trigger(availableNow=True)
+    elif trigger == "processing_time":
+        writer = writer.trigger(processingTime=interval)
+    else:
+        raise ValueError(f"unknown trigger {trigger}")
+    query = writer.start()
+    if trigger == "processing_time":
+        query.processAllAvailable()
+        query.stop()
+    query.awaitTermination()
+    if query.exception():
+        raise RuntimeError(f"stream stopped with an error: {query.exception()}")
+    return query
+
+
+def console_writer(stream: DataFrame, rows: int = 20, truncate: bool = False, mode: str = "append"):
+    """Print each micro-batch on the driver's console (for watching a stream, not for results)."""
+    return (stream.writeStream.format("console").outputMode(mode).option("numRows", rows)
+            .option("truncate", str(truncate).lower()))
+
+
 def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
     """For complete-mode results: each batch's full result is stored under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:

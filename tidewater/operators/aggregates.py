@@ -103,6 +103,8 @@ def latest_of_repeated_keys(df: DataFrame, key: str, date_col: str) -> DataFrame
 def top_by_count(df: DataFrame, group_keys: Sequence[str], item: str, count_col: str = "transactions") -> DataFrame:
     """Per group, the non-NULL ``item`` with the most rows; ties go to the smallest item.
 
+    With no group keys this is one global pick (no row when every item is NULL).
+
     Counting per (group, item) is map-side combined; the per-group pick is a second small
     aggregate over those counts, never a sort of raw rows.
     """
@@ -111,6 +113,7 @@ def top_by_count(df: DataFrame, group_keys: Sequence[str], item: str, count_col:
               .agg(F.count(F.lit(1)).alias("__n")))
     best = counts.groupBy(*group_keys).agg(
         F.min(F.struct((-F.col("__n")).alias("neg"), F.col(item).alias("item"))).alias("__best"))
+    best = best.where(F.col("__best").isNotNull())
     return best.select(*group_keys, F.col("__best.item").alias(item),
                        (-F.col("__best.neg")).alias(count_col))
 
@@ -144,8 +147,7 @@ def sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """The product sold most often over all transactions (ties to the smallest name) and its count."""
-    txns = read_table(spark, folder, "txns").withColumn("__all", F.lit(1))
-    return top_by_count(txns, ["__all"], "product", "transactions").drop("__all")
+    return top_by_count(read_table(spark, folder, "txns"), [], "product", "transactions")
 
 
 def word_count_job(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:

@@ -174,3 +174,30 @@ def test_run_length_expansion_rule(spark):
     df = spark.createDataFrame([("ab5c7d2",), ("a0",), ("a1b",), ("7a",), ("a12",), (None,)], "c string")
     got = [r[0] for r in df.select(text.expand_run_lengths("c")).collect()]
     assert got == ["abbbbbcccccccdd", "a", "ab", None, None, None]
+
+
+def test_vectorized_function_callable_from_sql(spark):
+    import pandas as pd
+
+    from tidewater.functions.registered import register_vectorized
+
+    def doubled(v: pd.Series) -> pd.Series:
+        return v * 2
+    register_vectorized(spark, "doubled_value", doubled, "long")
+    got = [r[0] for r in spark.sql("SELECT doubled_value(id) FROM range(4)").collect()]
+    assert got == [0, 2, 4, 6]
+
+
+def test_opaque_record_predicate_matches_column_predicate(spark, odd_folder):
+    from tidewater.functions import nested
+    from tidewater.tables import read_table
+
+    emps = read_table(spark, odd_folder, "employees")
+
+    def texas_spark(pdf):
+        states = pdf["address"].map(lambda a: a.get("state") if isinstance(a, dict) else None)
+        skills = pdf["skills"].map(lambda s: s is not None and "spark" in list(s))
+        return (states == "Texas") & skills
+    opaque = sorted(r.empid for r in nested.filter_records_vectorized(emps, texas_spark).collect())
+    native = sorted(r.empid for r in nested.filter_records(emps, nested.texas_spark_employee).collect())
+    assert opaque == native

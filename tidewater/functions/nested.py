@@ -35,6 +35,19 @@ def filter_records(df: DataFrame, predicate) -> DataFrame:
     return df.where(F.coalesce(predicate(record), F.lit(False)))
 
 
+def filter_records_vectorized(df: DataFrame, predicate) -> DataFrame:
+    """Keep rows for which an opaque Python ``predicate(pandas.DataFrame) -> boolean Series`` is true.
+
+    Runs on Arrow batches inside the tasks (``mapInPandas``), keeping the schema; use
+    :func:`filter_records` when the predicate can be written as a column expression.
+    """
+    def keep(batches):
+        for pdf in batches:
+            mask = predicate(pdf).fillna(False).astype(bool)
+            yield pdf[mask.values]
+    return df.mapInPandas(keep, df.schema)
+
+
 def texas_spark_employee(record: Column) -> Column:
     """Employees whose address state is exactly 'Texas' and who list the skill 'spark'."""
     return (record["address"]["state"] == F.lit("Texas")) & F.array_contains(record["skills"], F.lit("spark"))

@@ -20,6 +20,17 @@ def discount_function_sql(name: str = "age_discount") -> str:
             f"RETURN CASE WHEN age IS NULL THEN NULL {arms} ELSE {DISCOUNT_REST} END")
 
 
+def register_vectorized(spark: SparkSession, name: str, fn, return_type: str) -> None:
+    """Register a Python function of pandas Series for SQL, evaluated on Arrow batches.
+
+    For logic SQL cannot express; anything SQL can express should be a SQL function instead,
+    which stays in generated code.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    spark.udf.register(name, pandas_udf(fn, return_type))
+
+
 def register_discount(spark: SparkSession, name: str = "age_discount") -> None:
     spark.sql(discount_function_sql(name))
 

@@ -201,3 +201,14 @@ def test_opaque_record_predicate_matches_column_predicate(spark, odd_folder):
     opaque = sorted(r.empid for r in nested.filter_records_vectorized(emps, texas_spark).collect())
     native = sorted(r.empid for r in nested.filter_records(emps, nested.texas_spark_employee).collect())
     assert opaque == native
+
+
+def test_audit_columns_share_one_instant(spark, folder):
+    from tidewater.functions.dates import audit_columns_job
+    as_of = dt.datetime(2024, 2, 29, 23, 59, 58, tzinfo=dt.timezone.utc)
+    out = audit_columns_job(spark, folder, as_of).select("load_dt", "load_ts", "load_epoch").distinct().collect()
+    assert len(out) == 1
+    row = out[0]
+    assert row.load_dt == dt.date(2024, 2, 29) and row.load_epoch == int(as_of.timestamp())
+    stamp = row.load_ts if row.load_ts.tzinfo else row.load_ts.replace(tzinfo=dt.timezone.utc)
+    assert int(stamp.timestamp()) == int(as_of.timestamp())

@@ -4,7 +4,7 @@ and aggregation happens before the shuffle or join that would otherwise carry ra
 import pytest
 
 from tests.test_batch_oracle import CASES
-from tidewater.operators import ordering
+from tidewater.operators import aggregates, ordering
 from tidewater.plans import sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -34,3 +34,9 @@ def test_customer_profile_aggregates_before_the_join(spark, folder):
 
 def test_top_n_does_not_sort_everything(spark, folder):
     assert "TakeOrderedAndProject" in plan(ordering.limit_rows_job(spark, folder))
+
+
+@pytest.mark.parametrize("job", [sales.sales_report_job, aggregates.group_stats_job, ordering.extreme_rows_job],
+                         ids=["sales_report", "group_stats", "extreme_rows"])
+def test_multi_part_reports_scan_their_table_once(spark, folder, job):
+    assert plan(job(spark, folder)).count("FileScan parquet") == 1

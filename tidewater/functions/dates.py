@@ -66,8 +66,29 @@ def epoch_seconds(stamp_text: Column | str) -> Column:
     return F.unix_seconds(F.try_to_timestamp(_col(stamp_text), F.lit(STAMP)))
 
 
+def audit_columns(df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Add load_dt, load_ts and load_epoch from one instant fixed for the whole run.
+
+    ``current_timestamp()`` would be evaluated per query, so two writes of the same rows could
+    carry different stamps; a literal taken once keeps every row and every sink identical.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    instant = as_of.astimezone(dt.timezone.utc)
+    return df.withColumns({
+        "load_dt": F.lit(instant.date()),
+        "load_ts": F.lit(instant).cast("timestamp"),
+        "load_epoch": F.lit(int(instant.timestamp())).cast("long"),
+    })
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+def audit_columns_job(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Customers stamped with the load date, load time and its epoch seconds."""
+    return audit_columns(read_table(spark, folder, "custs"), as_of)
+
+
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 

@@ -83,8 +83,23 @@ def is_prime(col: Column | str) -> Column:
             .otherwise(trial))
 
 
+def row_total(columns: Sequence[str]) -> Column:
+    """Sum across columns of one row; NULL when any of them is NULL."""
+    total = F.col(columns[0])
+    for c in columns[1:]:
+        total = total + F.col(c)
+    return total
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
+def row_arithmetic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total of the three marks per submission and whether it is even."""
+    marks = read_table(spark, folder, "marks")
+    total = row_total(["m1", "m2", "m3"])
+    return marks.select("studid", "m1", "m2", "m3", total.alias("total"), (total % 2 == 0).alias("is_even"))
+
+
 def factorial_column_job(spark: SparkSession, folder: str) -> DataFrame:
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", "age", factorial("age").alias("age_factorial"))
@@ -129,3 +144,7 @@ SELECT movieid, duration,
        END AS is_prime
 FROM movies
 """
+
+ROW_ARITHMETIC_SQL = """
+SELECT studid, m1, m2, m3, m1 + m2 + m3 AS total, (m1 + m2 + m3) % 2 = 0 AS is_even FROM marks
+"""

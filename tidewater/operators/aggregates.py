@@ -33,8 +33,9 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, detail_level:
                 overall_level: str = "all") -> DataFrame:
     """Exact money total, largest and smallest value per key combination and over everything.
 
-    One scan computes both levels with grouping sets.  The overall row always exists, also for
-    an empty input (grouping sets alone return no row then).
+    One scan computes both levels with grouping sets; a placeholder row merged into the overall
+    group by a second, small aggregate keeps the overall row for an empty input (grouping sets
+    alone return no row then) without splitting the plan into branches that rescan the input.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -44,20 +45,17 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str, detail_level:
         F.min(measure).alias("min_value"),
         F.grouping_id().alias("__gid"),
     )
-    detail = sets.where(F.col("__gid") == 0).select(
-        F.lit(detail_level).alias("level"), *keys, "total", "max_value", "min_value")
+    overall_gid = (1 << len(keys)) - 1
     placeholder = spark.range(1).select(
+        *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
         F.lit(None).cast(sets.schema["total"].dataType).alias("total"),
         F.lit(None).cast(sets.schema["max_value"].dataType).alias("max_value"),
-        F.lit(None).cast(sets.schema["min_value"].dataType).alias("min_value"))
-    overall = (sets.where(F.col("__gid") != 0).select("total", "max_value", "min_value")
-               .unionByName(placeholder)
-               .agg(F.sum("total").alias("total"), F.max("max_value").alias("max_value"),
-                    F.min("min_value").alias("min_value"))
-               .select(F.lit(overall_level).alias("level"),
-                       *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
-                       "total", "max_value", "min_value"))
-    return detail.unionByName(overall)
+        F.lit(None).cast(sets.schema["min_value"].dataType).alias("min_value"),
+        F.lit(overall_gid).cast(sets.schema["__gid"].dataType).alias("__gid"))
+    merged = sets.unionByName(placeholder).groupBy("__gid", *keys).agg(
+        F.sum("total").alias("total"), F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"))
+    level = F.when(F.col("__gid") == 0, F.lit(detail_level)).otherwise(F.lit(overall_level))
+    return merged.select(level.alias("level"), *keys, "total", "max_value", "min_value")
 
 
 def count_having(df: DataFrame, key: str, more_than: int, count_col: str = "cnt") -> DataFrame:

@@ -46,19 +46,20 @@ def extreme_rows(df: DataFrame, score: Column, tie_break: Sequence[str]) -> Data
     """Whole rows with the lowest and the highest non-NULL score, in one aggregate (no sort).
 
     Ties go to the smallest ``tie_break`` values; the output has ``extreme`` ('lowest' or
-    'highest'), ``score`` and the row's columns.
+    'highest'), ``score`` and the row's columns.  Both rows come out of the same single-row
+    aggregate, so the input is scanned once.
     """
     cols = list(df.columns)
     staged = df.select(score.alias("__score"), *cols).where(F.col("__score").isNotNull())
     rest = [F.col(c) for c in tie_break] + [F.col(c) for c in cols if c not in tie_break]
     best = staged.agg(
-        F.min(F.struct(F.col("__score"), *rest)).alias("lo"),
-        F.min(F.struct((-F.col("__score")).alias("__neg"), *rest)).alias("hi"))
-    lowest = best.where(F.col("lo").isNotNull()).select(
-        F.lit("lowest").alias("extreme"), F.col("lo.__score").alias("score"), *[F.col(f"lo.{c}").alias(c) for c in cols])
-    highest = best.where(F.col("hi").isNotNull()).select(
-        F.lit("highest").alias("extreme"), (-F.col("hi.__neg")).alias("score"), *[F.col(f"hi.{c}").alias(c) for c in cols])
-    return lowest.unionByName(highest)
+        F.min(F.struct(F.col("__score").alias("key"), *rest)).alias("lo"),
+        F.min(F.struct((-F.col("__score")).alias("key"), *rest)).alias("hi"))
+    picked = best.select(F.explode(F.array(
+        F.struct(F.lit("lowest").alias("extreme"), F.col("lo.key").alias("score"), F.col("lo").alias("row")),
+        F.struct(F.lit("highest").alias("extreme"), (-F.col("hi.key")).alias("score"), F.col("hi").alias("row")),
+    )).alias("x")).where(F.col("x.row").isNotNull())
+    return picked.select("x.extreme", "x.score", *[F.col(f"x.row.{c}").alias(c) for c in cols])
 
 
 def extreme_rows_job(spark: SparkSession, folder: str) -> DataFrame:

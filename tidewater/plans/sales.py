@@ -31,30 +31,45 @@ def sales_report(txns: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Rows (metric, item, value) for one state: rounded total, count, top product, per payment type.
 
     The state matches exactly (case and spaces matter).  One scan feeds three grouping sets
-    (everything, per product, per payment type); the top product is then picked from the
-    per-product counts.  Total and count rows exist even when no row matches.
+    (everything, per product, per payment type).  Their rows are turned into report entries by
+    one ``explode`` and settled by one small aggregate: sums for total, count and payment types,
+    and the smallest (-count, product) for the top product.  A zero entry keeps the total and
+    count rows when no transaction matches.  Splitting the grouping-set result into filtered
+    branches instead would let the optimizer push each filter below the aggregate and scan the
+    table once per branch.
     """
     spark = txns.sparkSession
     rows = txns.where(F.col("state") == F.lit(state)).select("product", "paymenttype", cents("amount").alias("amt"))
     sets = rows.groupingSets([[], ["product"], ["paymenttype"]], "product", "paymenttype").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"), F.grouping_id().alias("gid"))
+
+    def entry(metric, item, value, candidate):
+        return F.struct(F.lit(metric).alias("metric"), item.cast("string").alias("item"),
+                        value.cast(MONEY).alias("value"), candidate.alias("candidate"))
+
+    no_item = F.lit(None).cast("string")
+    no_candidate = F.lit(None).cast("struct<neg:bigint,product:string>")
+    candidate = F.when(F.col("product").isNotNull(),
+                       F.struct((-F.col("n")).alias("neg"), F.col("product").alias("product")))
     # gid bits: product is bit 1, paymenttype bit 0; () -> 3, (product) -> 1, (paymenttype) -> 2
-    zero = spark.range(1).select(F.lit(0).cast("long").alias("n"), F.lit(0).cast(MONEY).alias("amt"))
-    overall = (sets.where(F.col("gid") == 3).select("n", "amt").unionByName(zero)
-               .agg(F.sum("n").alias("n"), F.sum("amt").alias("amt")))
-    total = overall.select(F.lit("total").alias("metric"), F.lit(None).cast("string").alias("item"),
-                           round_half_up(F.coalesce("amt", F.lit(0).cast(MONEY))).alias("value"))
-    count = overall.select(F.lit("count").alias("metric"), F.lit(None).cast("string").alias("item"),
-                           F.col("n").cast(MONEY).alias("value"))
-    best = (sets.where((F.col("gid") == 1) & F.col("product").isNotNull())
-            .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("product").alias("product"))).alias("b"))
-            .where(F.col("b").isNotNull()))
-    top = best.select(F.lit("top_product").alias("metric"), F.col("b.product").alias("item"),
-                      (-F.col("b.neg")).cast(MONEY).alias("value"))
-    payment = sets.where(F.col("gid") == 2).select(
-        F.lit("payment").alias("metric"), F.col("paymenttype").alias("item"),
-        F.coalesce(F.col("amt"), F.lit(0).cast(MONEY)).cast(MONEY).alias("value"))
-    return total.unionByName(count).unionByName(top).unionByName(payment)
+    entries = sets.select(F.explode(
+        F.when(F.col("gid") == 3, F.array(entry("total", no_item, F.col("amt"), no_candidate),
+                                          entry("count", no_item, F.col("n"), no_candidate)))
+        .when(F.col("gid") == 1, F.array(entry("top_product", no_item, F.lit(None), candidate)))
+        .otherwise(F.array(entry("payment", F.col("paymenttype"), F.coalesce(F.col("amt"), F.lit(0)), no_candidate)))
+    ).alias("e")).select("e.*")
+    zero = spark.range(1).select(F.explode(F.array(
+        entry("total", no_item, F.lit(0), no_candidate), entry("count", no_item, F.lit(0), no_candidate))).alias("e")
+    ).select("e.*")
+    settled = entries.unionByName(zero).groupBy("metric", "item").agg(
+        F.sum("value").alias("value"), F.min("candidate").alias("best"))
+    metric = F.col("metric")
+    return (settled.where((metric != "top_product") | F.col("best").isNotNull())
+            .select(metric,
+                    F.when(metric == "top_product", F.col("best.product")).otherwise(F.col("item")).alias("item"),
+                    F.when(metric == "total", round_half_up(F.coalesce("value", F.lit(0).cast(MONEY))))
+                    .when(metric == "top_product", (-F.col("best.neg")).cast(MONEY))
+                    .otherwise(F.col("value")).cast(MONEY).alias("value")))
 
 
 def top_products_by_state(txns: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def marks_report(students: DataFrame, marks: DataFrame) -> DataFrame:
     ``is_lowest`` marks the rows carrying the smallest non-NULL total, ties to the smallest
     student id; ``is_highest`` likewise for the largest total.  The extremes come from one
     global aggregate over the matched marks (a semi join, so repeated students do not multiply
-    it); the resulting single row is broadcast back, which is safe because it is one row.
+    it), turned into at most two (studid, total) keys; that table of at most two rows is
+    broadcast back onto the pairs.
     """
     total = F.col("m1") + F.col("m2") + F.col("m3")
     pairs = (students.select("studid", "studname")
@@ -26,13 +27,16 @@ def marks_report(students: DataFrame, marks: DataFrame) -> DataFrame:
     matched = (marks.join(students.select("studid"), "studid", "left_semi")
                .select("studid", total.alias("total")).where(F.col("total").isNotNull()))
     ext = matched.agg(F.min(F.struct("total", "studid")).alias("lo"),
-                      F.max(F.struct(F.col("total"), (-F.col("studid")).alias("neg"))).alias("hi"))
-    lowest = ext.select(F.col("lo.total").alias("total"), F.col("lo.studid").alias("studid"),
-                        F.lit(True).alias("is_lowest")).where(F.col("total").isNotNull())
-    highest = ext.select(F.col("hi.total").alias("total"), (-F.col("hi.neg")).alias("studid"),
-                         F.lit(True).alias("is_highest")).where(F.col("total").isNotNull())
-    flagged = (pairs.join(F.broadcast(lowest), ["studid", "total"], "left")
-               .join(F.broadcast(highest), ["studid", "total"], "left"))
+                      F.min(F.struct((-F.col("total")).alias("neg"), F.col("studid"))).alias("hi"))
+    keys = ext.select(F.explode(F.array(
+        F.struct(F.col("lo.studid").alias("studid"), F.col("lo.total").alias("total"),
+                 F.lit(True).alias("is_lowest"), F.lit(False).alias("is_highest")),
+        F.struct(F.col("hi.studid").alias("studid"), (-F.col("hi.neg")).alias("total"),
+                 F.lit(False).alias("is_lowest"), F.lit(True).alias("is_highest")),
+    )).alias("k")).select("k.*").where(F.col("total").isNotNull())
+    flags = keys.groupBy("studid", "total").agg(F.max("is_lowest").alias("is_lowest"),
+                                                F.max("is_highest").alias("is_highest"))
+    flagged = pairs.join(F.broadcast(flags), ["studid", "total"], "left")
     return flagged.select("studid", "studname", "m1", "m2", "m3", "total",
                           F.coalesce("is_lowest", F.lit(False)).alias("is_lowest"),
                           F.coalesce("is_highest", F.lit(False)).alias("is_highest"))

@@ -212,3 +212,12 @@ def test_audit_columns_share_one_instant(spark, folder):
     assert row.load_dt == dt.date(2024, 2, 29) and row.load_epoch == int(as_of.timestamp())
     stamp = row.load_ts if row.load_ts.tzinfo else row.load_ts.replace(tzinfo=dt.timezone.utc)
     assert int(stamp.timestamp()) == int(as_of.timestamp())
+
+
+def test_full_outer_join_from_parts_matches_native(spark):
+    from tidewater.operators.joins import full_outer_join
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, x string")
+    right = spark.createDataFrame([(1, 10), (3, 30), (None, 40), (1, 11)], "j int, y int")
+    ours = sorted(map(repr, full_outer_join(left, right, "k", "j").collect()))
+    native = sorted(map(repr, left.join(right, left.k == right.j, "full").select("k", "x", "j", "y").collect()))
+    assert ours == native

@@ -22,6 +22,24 @@ def join_keep_keys(left: DataFrame, right: DataFrame, key: str, how: str, right_
                          *[F.col(f"r.{c}") for c in right_cols if c != key])
 
 
+def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Full outer equi-join built as matched pairs, plus left rows and right rows without a partner.
+
+    Adaptive execution splits skewed partitions for inner and anti joins but not for full outer
+    joins, so a key holding a large share of either side would otherwise run in one task.  Each
+    part here is a join type whose skewed partitions can be split; NULL keys never match, as in
+    a full outer join.
+    """
+    cond = F.col(f"l.{left_key}") == F.col(f"r.{right_key}")
+    l, r = left.alias("l"), right.alias("r")
+    matched = l.join(r, cond, "inner").select("l.*", "r.*")
+    left_only = l.join(r, cond, "left_anti").select(
+        "l.*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    right_only = r.join(l, cond, "left_anti").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], "r.*")
+    return matched.unionByName(left_only).unionByName(right_only)
+
+
 def _movie_country_join(spark: SparkSession, folder: str, how: str) -> DataFrame:
     movies = read_table(spark, folder, "movies")
     countries = read_table(spark, folder, "movie_countries")
@@ -62,7 +80,7 @@ def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
 def join_full_job(spark: SparkSession, folder: str) -> DataFrame:
     students = read_table(spark, folder, "students").select(F.col("studid").alias("student_id"), "studname")
     marks = read_table(spark, folder, "marks").select(F.col("studid").alias("mark_studid"), "m1", "m2", "m3")
-    return students.join(marks, F.col("student_id") == F.col("mark_studid"), "full")
+    return full_outer_join(students, marks, "student_id", "mark_studid")
 
 
 # Transactions joined to customer age and profession, first 100 in a complete order.

@@ -108,3 +108,12 @@ def test_table_stream_reads_only_its_table(spark, folder, con):
     q = table_stream(spark, folder, "students").writeStream.format("memory").queryName("students_only")
     sinks.run_until_done(q, os.path.join(spark.conf.get("spark.checkpoint.dir"), "students_only_ck"))
     assert spark.table("students_only").count() == con.execute("SELECT count(*) FROM students").fetchone()[0]
+
+
+def test_running_count_over_an_empty_folder_is_empty(spark, tmp_path):
+    src = str(tmp_path / "empty")
+    os.makedirs(src)
+    work = str(tmp_path / "work")
+    file_jobs.word_count_run(spark, src, work)
+    got = file_jobs.word_counts(spark, work)
+    assert got.count() == 0 and got.columns == ["word", "count"]

@@ -40,7 +40,7 @@ def stream_running_count_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = transforms.running_word_count(table_stream(spark, folder, "log_lines"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_sink(f"{work}/out"))
     sinks.run_until_done(writer, f"{work}/checkpoint")
-    return sinks.read_latest_snapshot(spark, f"{work}/out")
+    return sinks.read_latest_snapshot(spark, f"{work}/out", counts.schema)
 
 
 def stream_keyed_sum_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +263,7 @@ def stream_output_modes_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = table_stream(spark, folder, "marks").select("studid")
     sinks.run_until_done(raw.writeStream.outputMode("append").format("parquet").option("path", f"{work}/a"),
                          f"{work}/ck_a")
-    complete = sinks.read_latest_snapshot(spark, f"{work}/c").select(F.lit("complete").alias("mode"), "*")
+    complete = sinks.read_latest_snapshot(spark, f"{work}/c", counts.schema).select(F.lit("complete").alias("mode"), "*")
     update = sinks.read_latest_per_key(spark, f"{work}/u", "studid").select(F.lit("update").alias("mode"), "*")
     append = (spark.read.parquet(f"{work}/a").groupBy("studid").agg(F.count(F.lit(1)).alias("submissions"))
               .select(F.lit("append").alias("mode"), "*"))

@@ -74,11 +74,29 @@ def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The result of the last batch; a replayed batch's identical copy is removed."""
-    stored = spark.read.parquet(path)
-    last = stored.agg(F.max(BATCH).alias(BATCH))
-    return stored.join(F.broadcast(last), BATCH, "inner").drop(BATCH).distinct()
+def latest_batch_id(spark: SparkSession, path: str) -> int | None:
+    """Largest ``batch_id=<n>`` folder under ``path``, from the folder listing (no data read)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = [int(status.getPath().getName().split("=", 1)[1]) for status in fs.listStatus(root)
+           if status.isDirectory() and status.getPath().getName().startswith(f"{BATCH}=")]
+    return max(ids) if ids else None
+
+
+def read_latest_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The result of the last batch (only its folder is read); a replayed copy is removed.
+
+    With no batch written (empty input), an empty table of ``schema`` is returned.
+    """
+    last = latest_batch_id(spark, path)
+    if last is None:
+        if schema is None:
+            raise FileNotFoundError(f"no snapshot under {path}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={last}").distinct()
 
 
 def keyed_update_sink(path: str) -> Callable[[DataFrame, int], None]:

@@ -221,3 +221,15 @@ def test_full_outer_join_from_parts_matches_native(spark):
     ours = sorted(map(repr, full_outer_join(left, right, "k", "j").collect()))
     native = sorted(map(repr, left.join(right, left.k == right.j, "full").select("k", "x", "j", "y").collect()))
     assert ours == native
+
+
+def test_sales_report_from_text_lines_equals_table(spark):
+    rows = [(1, "01-02-2024", 7, 10.25, "c", "kettle", "x", "Texas", "cash"),
+            (2, "01-03-2024", 8, 3.5, "c", "rod", "y", "Texas", "credit"),
+            (3, "01-03-2024", 8, 4.75, "c", "rod", "y", "Ohio", "cash")]
+    table = txns(spark, rows)
+    text = spark.createDataFrame([(",".join(str(v) for v in r),) for r in rows], "value string")
+    from_text = sorted(map(tuple, sales.sales_report(sales.txns_from_lines(text)).collect()))
+    from_table = sorted(map(tuple, sales.sales_report(table).collect()))
+    assert from_text == from_table
+    assert ("total", None) in {(m, i) for m, i, _ in from_table}

@@ -35,7 +35,7 @@ def test_scd2_end_is_next_later_date(spark, history, changes):
         assert all(r.effectivedt == max(known) for r in open_rows)
 
 
-def expand_reference(code):
+def expand_brute_force(code):
     if code is None or (code and code[0].isdigit()) or any(a.isdigit() and b.isdigit() for a, b in zip(code, code[1:])):
         return None
     out = []
@@ -52,10 +52,10 @@ codes = st.one_of(st.none(), st.text(alphabet="ab9é0 1", max_size=8))
 
 @SETTINGS
 @given(values=st.lists(codes, min_size=1, max_size=10))
-def test_run_length_expansion_matches_reference(spark, values):
+def test_run_length_expansion_matches_brute_force(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "code string")
     got = [r[0] for r in df.select(expand_run_lengths("code")).collect()]
-    assert got == [expand_reference(v) for v in values]
+    assert got == [expand_brute_force(v) for v in values]
 
 
 fields = st.one_of(st.none(), st.text(alphabet="xyz é|-", max_size=5))

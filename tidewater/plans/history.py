@@ -4,7 +4,7 @@ Two end-date rules are offered:
 
 * ``scd2_merge``: each version ends at the key's next strictly later effective date, taken
   over history and changes together; the latest version stays open (NULL end date).
-* ``scd2_merge_latest_end``: the rule of the original batch job, where older history versions
+* ``scd2_merge_latest_end``: the latest-date rule, where older history versions
   end at the key's latest history date and open versions are closed by every change row.
 
 Skew: the next-date lookup works on the distinct (key, date) pairs, so a key with a huge

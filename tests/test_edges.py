@@ -233,3 +233,12 @@ def test_sales_report_from_text_lines_equals_table(spark):
     from_table = sorted(map(tuple, sales.sales_report(table).collect()))
     assert from_text == from_table
     assert ("total", None) in {(m, i) for m, i, _ in from_table}
+
+
+def test_command_line_lists_every_job_with_a_description(capsys):
+    from tidewater.__main__ import discover_jobs, main
+    jobs = discover_jobs()
+    assert {"sales_report", "scd2_merge", "stream_running_count", "write_csv"} <= set(jobs)
+    main(["list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(jobs) and all(len(line.split(None, 1)) == 2 for line in listed)

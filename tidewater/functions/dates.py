@@ -100,17 +100,20 @@ def parse_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_dates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """History effective dates as dd-MM-yyyy text."""
     hist = read_table(spark, folder, "emp_history")
     return hist.select("empid", "effectivedt", dmy_text("effectivedt").alias("as_text"))
 
 
 def date_differences_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Days and fractional months from each history effective date to a fixed date."""
     hist = read_table(spark, folder, "emp_history")
     days, months = days_and_months("effectivedt", as_of)
     return hist.select("empid", "effectivedt", days.alias("days"), months.alias("months"))
 
 
 def shift_dates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """History dates plus and minus three months and four days, and the next Sunday."""
     hist = read_table(spark, folder, "emp_history")
     d = F.col("effectivedt")
     return hist.select("empid", "effectivedt",
@@ -120,6 +123,7 @@ def shift_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_parts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar fields (ISO week included) of each history effective date."""
     hist = read_table(spark, folder, "emp_history")
     d = F.col("effectivedt")
     return hist.select("empid", "effectivedt", F.year(d).alias("year"), F.month(d).alias("month"),

@@ -67,17 +67,20 @@ def encode_json_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def struct_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee address fields selected by dotted path."""
     emps = read_table(spark, folder, "employees")
     return emps.select("empid", "empname", F.col("address.city").alias("city"),
                        F.col("address.state").alias("state"), F.col("address.zipcode").alias("zipcode"))
 
 
 def array_elements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """First and third skill of each employee by zero-based position, NULL when absent."""
     emps = read_table(spark, folder, "employees")
     return emps.select("empid", element("skills", 0).alias("first_skill"), element("skills", 2).alias("third_skill"))
 
 
 def explode_array_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per skill of each employee with its zero-based position."""
     emps = read_table(spark, folder, "employees")
     return emps.select("empid", F.posexplode("skills").alias("pos", "skill"))
 
@@ -90,10 +93,12 @@ def employee_skill_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def udf_record_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees in Texas who list the skill 'spark', by a predicate over the whole record."""
     return filter_records(read_table(spark, folder, "employees"), texas_spark_employee)
 
 
 def fill_template_job(spark: SparkSession, folder: str, template: str = WEATHER_URL_TEMPLATE) -> DataFrame:
+    """Weather request URL per employee from a template filled with encoded address fields."""
     emps = read_table(spark, folder, "employees")
     values = {name: F.col(f"address.{name}") for name in ("city", "state", "zipcode")}
     return emps.select("empid", fill_template(template, values).alias("url"))

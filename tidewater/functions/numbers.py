@@ -101,11 +101,13 @@ def row_arithmetic_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def factorial_column_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Factorial of each customer's age (NULL outside 0..20)."""
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", "age", factorial("age").alias("age_factorial"))
 
 
 def age_bands_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers labelled Child, Young, Old or Very Old by age (NULL age: Very Old)."""
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", "age", age_band("age").alias("band"))
 
@@ -117,6 +119,7 @@ def udf_discount_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def udf_is_prime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie durations flagged prime through the primality function."""
     movies = read_table(spark, folder, "movies")
     return movies.select("movieid", "duration", is_prime("duration").alias("is_prime"))
 

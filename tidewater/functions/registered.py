@@ -44,6 +44,7 @@ GROUP BY prof, age_discount(age)
 
 
 def udf_sql_registered_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per profession and discount, calling the registered SQL function."""
     register_discount(spark)
     read_table(spark, folder, "custs").createOrReplaceTempView("custs")
     return spark.sql(DISCOUNT_BY_PROFESSION_SQL)

@@ -136,10 +136,12 @@ def sum_by_key(df: DataFrame, key: str, measure: str, name: str = "total") -> Da
 # ---------------------------------------------------------------- jobs over a table folder
 
 def global_sum_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sales total of all transactions rounded half up, and the row count."""
     return global_sum_count(read_table(spark, folder, "txns"), "amount")
 
 
 def sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sales total per product category."""
     return sum_by_key(read_table(spark, folder, "txns"), "category", "amount")
 
 
@@ -149,32 +151,39 @@ def top_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
+    """Count of each token of the landing lines split on a literal delimiter."""
     return word_count(read_table(spark, folder, "landing_lines"), delimiter=delimiter)
 
 
 def group_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales total, largest and smallest amount per state and city and over everything."""
     txns = read_table(spark, folder, "txns")
     return group_stats(txns, ["state", "city"], "amount", detail_level="city").withColumnsRenamed(
         {"max_value": "max_amount", "min_value": "min_amount"})
 
 
 def group_count_having_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per profession above 100 rows, profession descending."""
     return count_having(read_table(spark, folder, "custs"), "prof", 100)
 
 
 def distinct_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with exact repeated rows removed."""
     return read_table(spark, folder, "txns").distinct()
 
 
 def describe_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of movie ratings and durations."""
     return describe_columns(read_table(spark, folder, "movies"), ["rating", "duration"])
 
 
 def log_level_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines at INFO, WARN and ERROR, first matching test winning, zeros kept."""
     return log_level_counts(read_table(spark, folder, "log_lines"))
 
 
 def latest_of_repeated_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest effective date and version count of employees with several history rows."""
     return latest_of_repeated_keys(read_table(spark, folder, "emp_history"), "empid", "effectivedt")
 
 

@@ -110,64 +110,78 @@ def repartition_rows(df: DataFrame, partitions: int, shrink_to: int | None = Non
 # ---------------------------------------------------------------- jobs over a table folder
 
 def select_alias_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with chosen columns under new names."""
     txns = read_table(spark, folder, "txns")
     return select_alias(txns, {"txnid": "id", "txndate": "sold_on", "amount": "sale_amount", "paymenttype": "paid_by"})
 
 
 def repartition_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers spread over 16 partitions and merged to 4, rows unchanged."""
     return repartition_rows(read_table(spark, folder, "custs"), 16, 4)
 
 
 def filter_predicate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions matching (Texas and 100..500) or cash, as a column predicate."""
     return filter_predicate(read_table(spark, folder, "txns"), texas_mid_range_or_cash())
 
 
 def filter_predicate_sql_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same transaction predicate given as SQL text."""
     return filter_predicate(read_table(spark, folder, "txns"), TEXAS_MID_RANGE_OR_CASH)
 
 
 def fill_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with NULL text as 'NA' and NULL numbers as 0."""
     return fill_nulls(read_table(spark, folder, "custs"))
 
 
 def drop_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with no NULL in any column."""
     return drop_nulls(read_table(spark, folder, "custs"))
 
 
 def filter_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers flagged by whether their profession is missing."""
     return flag_nulls(read_table(spark, folder, "custs"), "prof", "prof_missing")
 
 
 def trim_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with leading and trailing spaces stripped from text columns."""
     return trim_columns(read_table(spark, folder, "custs"), ["fname", "lname", "prof"])
 
 
 def edit_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a constant and a derived column, a rename, and a case-insensitive drop."""
     custs = read_table(spark, folder, "custs")
     return edit_columns(custs, constants={"source": "custs"}, derived={"is_adult": F.col("age") >= 18},
                         renames={"prof": "profession"}, drops=["LNAME"])
 
 
 def cast_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer id as decimal text and age as a 64-bit integer."""
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", F.col("custid").cast("string").alias("custid_text"),
                         F.col("age").cast("bigint").alias("age_long"))
 
 
 def conform_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers bound to the (custid, age, fname, prof) record type by column name."""
     return conform_schema(read_table(spark, folder, "custs"), CUSTOMER_RECORD)
 
 
 def add_row_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with a unique, non-consecutive 64-bit row id in front."""
     return add_row_id(read_table(spark, folder, "txns"))
 
 
 def concat_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer full name from first and last name, NULL when either is NULL."""
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", full_name("fname", "lname").alias("full_name"))
 
 
 def join_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer as one comma-delimited line keeping every field's position."""
     custs = read_table(spark, folder, "custs")
     return custs.select("custid", positional_line(["custid", "fname", "lname", "age", "prof"]).alias("line"))
 

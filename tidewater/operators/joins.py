@@ -48,10 +48,12 @@ def _movie_country_join(spark: SparkSession, folder: str, how: str) -> DataFrame
 
 
 def join_left_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with their countries, movies without a country kept."""
     return _movie_country_join(spark, folder, "left")
 
 
 def join_right_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with their countries, country rows without a movie kept."""
     return _movie_country_join(spark, folder, "right")
 
 
@@ -78,6 +80,7 @@ def union_all_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_full_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students and mark submissions, unmatched rows from both sides kept."""
     students = read_table(spark, folder, "students").select(F.col("studid").alias("student_id"), "studname")
     marks = read_table(spark, folder, "marks").select(F.col("studid").alias("mark_studid"), "m1", "m2", "m3")
     return full_outer_join(students, marks, "student_id", "mark_studid")

@@ -52,10 +52,12 @@ def scd2_merge_latest_end(history: DataFrame, changes: DataFrame, key: str = "em
 
 
 def scd2_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history where each version ends at the key's next later effective date."""
     return scd2_merge(read_table(spark, folder, "emp_history"), read_table(spark, folder, "emp_changes"))
 
 
 def scd2_merge_latest_end_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history under the latest-date end rule."""
     return scd2_merge_latest_end(read_table(spark, folder, "emp_history"), read_table(spark, folder, "emp_changes"))
 
 

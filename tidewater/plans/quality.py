@@ -37,10 +37,12 @@ def log_level_by_hour(logs: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def txn_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids loaded with more than one distinct row."""
     return txn_corrections(read_table(spark, folder, "txns"))
 
 
 def log_level_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stamped log lines per hour and level token."""
     use_utc(spark)
     return log_level_by_hour(read_table(spark, folder, "log_lines"))
 

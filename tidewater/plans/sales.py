@@ -106,19 +106,23 @@ def customer_sales_profile(txns: DataFrame, custs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 def sales_report_job(spark: SparkSession, folder: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Per-state sales report: rounded total, count, top product and sales per payment type."""
     return sales_report(read_table(spark, folder, "txns"), state)
 
 
 def top_products_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Most-sold product per state and how often it sold."""
     return top_products_by_state(read_table(spark, folder, "txns"))
 
 
 def daily_sales_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and exact sales total per parsed calendar day and state."""
     use_utc(spark)
     return daily_sales_by_state(read_table(spark, folder, "txns"))
 
 
 def customer_sales_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by customer age band and payment type over transactions that find a customer."""
     return customer_sales_profile(read_table(spark, folder, "txns"), read_table(spark, folder, "custs"))
 
 

@@ -59,6 +59,7 @@ def write_fee_report(report: DataFrame, path: str, header: str = FEE_REPORT_HEAD
 
 
 def marks_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students joined to their marks with totals and lowest/highest flags."""
     return marks_report(read_table(spark, folder, "students"), read_table(spark, folder, "marks"))
 
 

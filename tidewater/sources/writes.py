@@ -34,18 +34,21 @@ def write_csv_job(spark: SparkSession, folder: str, files: int = 4, sep: str = "
 
 
 def write_json_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Employees written as JSON lines and read back."""
     target = target or scratch_dir(spark, "write_json")
     write_format(read_table(spark, folder, "employees"), target, "json")
     return spark.read.schema(EMPLOYEES).json(target)
 
 
 def write_parquet_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Movies written as Parquet and read back."""
     target = target or scratch_dir(spark, "write_parquet")
     write_format(read_table(spark, folder, "movies"), target, "parquet")
     return spark.read.parquet(target)
 
 
 def write_orc_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Customers written as ORC and read back."""
     target = target or scratch_dir(spark, "write_orc")
     write_format(read_table(spark, folder, "custs"), target, "orc")
     return spark.read.orc(target)

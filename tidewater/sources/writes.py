@@ -17,10 +17,8 @@ from tidewater.sources.connectors import reduce_for_upsert, require_object_store
 from tidewater.sources.files import (CSV_READ_OPTIONS, apply_save_modes, read_delimited, read_parquet, with_source_file,
                                      write_delimited, write_format, write_text_report)
 from tidewater.sources.keyed import KeyedTable
-from tidewater.tables import CUSTS, EMPLOYEES, TXNS, read_table
+from tidewater.tables import CUSTS, EMPLOYEES, TXN_VERSION_ORDER, TXNS, read_table
 
-# When a transaction id has several rows, an upsert keeps the greatest compared on these columns.
-TXN_VERSION_ORDER = ["amount", "txndate", "custid", "category", "product", "city", "state", "paymenttype"]
 # When a customer id has several rows, the indexed document is the greatest on these columns.
 CUSTOMER_VERSION_ORDER = ["fname", "lname", "age", "prof"]
 

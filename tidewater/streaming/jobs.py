@@ -14,14 +14,10 @@ from tidewater.session import scratch_dir
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
 from tidewater.streaming import sinks, transforms
 from tidewater.streaming.sources import table_stream
-from tidewater.tables import MARKS, MOVIES, read_table
+from tidewater.tables import MARKS, MOVIES, TXN_VERSION_ORDER, read_table
 
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# When a transaction id has several versions, the kept one is the greatest compared on these
-# columns in this order (NULL lowest).
-VERSION_ORDER = ("amount", "txndate", "custid", "category", "product", "city", "state", "paymenttype")
-
 
 def topic_writer(stream: DataFrame, folder: str, servers: str | None = None, topic: str | None = None):
     """Publish (key, value) rows to a broker topic, or append them to a folder of Parquet files."""
@@ -49,7 +45,7 @@ def stream_keyed_sum_job(spark: SparkSession, folder: str) -> DataFrame:
     sums = transforms.keyed_sum(table_stream(spark, folder, "marks"), "studid", "m1", "sum_m1")
     writer = sums.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/out"))
     sinks.run_until_done(writer, f"{work}/checkpoint")
-    return sinks.read_latest_per_key(spark, f"{work}/out", "studid")
+    return sinks.read_latest_per_key(spark, f"{work}/out", "studid", sums.schema)
 
 
 def stream_sliding_window_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +115,7 @@ def stream_key_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_upsert_sink(table: KeyedTable):
     """Per batch: one row per key (greatest version), then an upsert into the keyed table."""
-    order = list(VERSION_ORDER)
+    order = list(TXN_VERSION_ORDER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -264,7 +260,7 @@ def stream_output_modes_job(spark: SparkSession, folder: str) -> DataFrame:
     sinks.run_until_done(raw.writeStream.outputMode("append").format("parquet").option("path", f"{work}/a"),
                          f"{work}/ck_a")
     complete = sinks.read_latest_snapshot(spark, f"{work}/c", counts.schema).select(F.lit("complete").alias("mode"), "*")
-    update = sinks.read_latest_per_key(spark, f"{work}/u", "studid").select(F.lit("update").alias("mode"), "*")
+    update = sinks.read_latest_per_key(spark, f"{work}/u", "studid", counts.schema).select(F.lit("update").alias("mode"), "*")
     append = (spark.read.parquet(f"{work}/a").groupBy("studid").agg(F.count(F.lit(1)).alias("submissions"))
               .select(F.lit("append").alias("mode"), "*"))
     return complete.unionByName(update).unionByName(append)

@@ -104,8 +104,15 @@ def keyed_update_sink(path: str) -> Callable[[DataFrame, int], None]:
     return snapshot_sink(path)
 
 
-def read_latest_per_key(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Per key, the row of its latest batch (a map-side combined aggregate, not a sort)."""
+def read_latest_per_key(spark: SparkSession, path: str, key: str, schema=None) -> DataFrame:
+    """Per key, the row of its latest batch (a map-side combined aggregate, not a sort).
+
+    With no batch written (empty input), an empty table of ``schema`` is returned.
+    """
+    if latest_batch_id(spark, path) is None:
+        if schema is None:
+            raise FileNotFoundError(f"no batch output under {path}")
+        return spark.createDataFrame([], schema)
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c != BATCH]
     latest = stored.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("__row"))

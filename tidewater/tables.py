@@ -22,6 +22,10 @@ TXNS = T.StructType([
 
 TXN_FIELDS = [f.name for f in TXNS.fields]
 
+# When a transaction id has several distinct rows, keyed stores keep the greatest compared on these
+# columns in this order (NULL lowest).
+TXN_VERSION_ORDER = ["amount", "txndate", "custid", "category", "product", "city", "state", "paymenttype"]
+
 CUSTS = T.StructType([
     T.StructField("custid", T.LongType()),
     T.StructField("fname", T.StringType()),

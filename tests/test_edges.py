@@ -214,12 +214,13 @@ def test_audit_columns_share_one_instant(spark, folder):
     assert int(stamp.timestamp()) == int(as_of.timestamp())
 
 
-def test_full_outer_join_from_parts_matches_native(spark):
-    from tidewater.operators.joins import full_outer_join
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_outer_joins_from_parts_match_native(spark, how):
+    from tidewater.operators.joins import outer_join
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, x string")
     right = spark.createDataFrame([(1, 10), (3, 30), (None, 40), (1, 11)], "j int, y int")
-    ours = sorted(map(repr, full_outer_join(left, right, "k", "j").collect()))
-    native = sorted(map(repr, left.join(right, left.k == right.j, "full").select("k", "x", "j", "y").collect()))
+    ours = sorted(map(repr, outer_join(left, right, "k", "j", how).collect()))
+    native = sorted(map(repr, left.join(right, left.k == right.j, how).select("k", "x", "j", "y").collect()))
     assert ours == native
 
 

@@ -22,29 +22,43 @@ def join_keep_keys(left: DataFrame, right: DataFrame, key: str, how: str, right_
                          *[F.col(f"r.{c}") for c in right_cols if c != key])
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Full outer equi-join built as matched pairs, plus left rows and right rows without a partner.
+def outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+    """Left, right or full outer equi-join built from matched pairs plus the unmatched rows.
 
-    Adaptive execution splits skewed partitions for inner and anti joins but not for full outer
-    joins, so a key holding a large share of either side would otherwise run in one task.  Each
-    part here is a join type whose skewed partitions can be split; NULL keys never match, as in
-    a full outer join.
+    Adaptive execution splits skewed partitions of an inner join on either side and of an anti
+    join on its left side, but an outer join only on its preserved side (a full outer join not
+    at all).  Composing the outer join from those parts lets a key holding a large share of
+    either input be split over several tasks.  NULL keys never match, as in an outer join.
     """
+    if how not in ("left", "right", "full"):
+        raise ValueError("how must be left, right or full")
     cond = F.col(f"l.{left_key}") == F.col(f"r.{right_key}")
     l, r = left.alias("l"), right.alias("r")
-    matched = l.join(r, cond, "inner").select("l.*", "r.*")
-    left_only = l.join(r, cond, "left_anti").select(
-        "l.*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    right_only = r.join(l, cond, "left_anti").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], "r.*")
-    return matched.unionByName(left_only).unionByName(right_only)
+    parts = [l.join(r, cond, "inner").select("l.*", "r.*")]
+    if how in ("left", "full"):
+        parts.append(l.join(r, cond, "left_anti").select(
+            "l.*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]))
+    if how in ("right", "full"):
+        parts.append(r.join(l, cond, "left_anti").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], "r.*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Full outer equi-join whose skewed keys can be split (see :func:`outer_join`)."""
+    return outer_join(left, right, left_key, right_key, "full")
 
 
 def _movie_country_join(spark: SparkSession, folder: str, how: str) -> DataFrame:
-    movies = read_table(spark, folder, "movies")
-    countries = read_table(spark, folder, "movie_countries")
-    return join_keep_keys(movies, countries, "movieid", how, "country_movieid",
-                          ["movieid", "moviename"], ["country"])
+    movies = read_table(spark, folder, "movies").select("movieid", "moviename")
+    countries = read_table(spark, folder, "movie_countries").select(
+        F.col("movieid").alias("country_movieid"), "country")
+    if how == "inner":
+        return movies.join(countries, F.col("movieid") == F.col("country_movieid"), "inner")
+    return outer_join(movies, countries, "movieid", "country_movieid", how)
 
 
 def join_left_job(spark: SparkSession, folder: str) -> DataFrame:

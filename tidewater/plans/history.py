@@ -9,7 +9,9 @@ Two end-date rules are offered:
 
 Skew: the next-date lookup works on the distinct (key, date) pairs, so a key with a huge
 number of versions costs at most one row per distinct date in the window step; the join back
-to all rows is a plain equi-join that adaptive execution can split when a key is hot.
+to all rows is a plain equi-join that adaptive execution can split when a key is hot.  The
+pairing of history rows with change rows is built from inner and anti joins, so a hot key on
+either side can be split too.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import outer_join
 from tidewater.tables import read_table
 
 
@@ -44,8 +47,8 @@ def scd2_merge_latest_end(history: DataFrame, changes: DataFrame, key: str = "em
     is_latest = F.coalesce(F.col(effective) == F.col("__e"), F.lit(False))
     first_end = F.when((F.col("__n") > 1) & ~is_latest, F.col("__e"))
     ended = history.join(stats, key, "inner").withColumn("__end0", first_end)
-    change_dates = changes.select(F.col(key), F.col(effective).alias("__change_date"))
-    paired = ended.join(change_dates, key, "left")
+    change_dates = changes.select(F.col(key).alias("__change_key"), F.col(effective).alias("__change_date"))
+    paired = outer_join(ended, change_dates, key, "__change_key", "left")
     closed = paired.select(*cols, F.coalesce("__end0", "__change_date").alias(end))
     opened = changes.select(*cols, F.lit(None).cast("date").alias(end))
     return closed.unionByName(opened)

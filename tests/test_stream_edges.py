@@ -117,3 +117,12 @@ def test_running_count_over_an_empty_folder_is_empty(spark, tmp_path):
     file_jobs.word_count_run(spark, src, work)
     got = file_jobs.word_counts(spark, work)
     assert got.count() == 0 and got.columns == ["word", "count"]
+
+
+def test_pruned_lookup_equals_plain_join_on_both_paths(spark, odd_folder):
+    from tidewater.tables import read_table
+    store = transforms.transaction_store(read_table(spark, odd_folder, "txns"))
+    probes = read_table(spark, odd_folder, "txn_messages").where("topic = 'txn_keys'").select("value")
+    plain = sorted(map(repr, transforms.key_lookup(probes, store).collect()))
+    assert sorted(map(repr, transforms.key_lookup_pruned(probes, store).collect())) == plain
+    assert sorted(map(repr, transforms.key_lookup_pruned(probes, store, max_keys=3).collect())) == plain

@@ -113,14 +113,16 @@ def stream_key_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def lookup_upsert_sink(table: KeyedTable):
-    """Per batch: one row per key (greatest version), then an upsert into the keyed table."""
+def lookup_upsert_sink(table: KeyedTable, store: DataFrame):
+    """Per batch: look the probes up in the store (reading only their keys), keep one row per key
+    (the greatest version), then upsert into the keyed table."""
     order = list(TXN_VERSION_ORDER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = one_row_per_key(batch.withColumnRenamed("rowkey", "txnid"), "txnid", order)
+        found = transforms.key_lookup_pruned(batch, store)
+        rows = one_row_per_key(found.withColumnRenamed("rowkey", "txnid"), "txnid", order)
         table.upsert(rows, version=batch_id)
     return write
 
@@ -129,9 +131,9 @@ def stream_lookup_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched probes upserted into a table keyed by transaction id; returns the final table."""
     work = scratch_dir(spark, "lookup_upsert")
     store = lookup_store(spark, folder, work)
-    rows = transforms.key_lookup(_probes(spark, folder), store)
     target = KeyedTable(spark, f"{work}/table", "txnid")
-    sinks.run_until_done(rows.writeStream.foreachBatch(lookup_upsert_sink(target)), f"{work}/checkpoint")
+    probes = _probes(spark, folder).select("value")
+    sinks.run_until_done(probes.writeStream.foreachBatch(lookup_upsert_sink(target, store)), f"{work}/checkpoint")
     return target.read().select("txnid", *transforms.STORE_FIELDS)
 
 

@@ -15,13 +15,16 @@ from pyspark.sql import types as T
 from tidewater.tables import SCHEMAS
 
 
+# Files per micro-batch when a table stream meets a backlog: bounds the size of each batch (and of
+# the state it updates) instead of taking everything available in one batch.
+TABLE_FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int = TABLE_FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of one table (``<table>.parquet``) as they appear in ``folder``."""
     reader = spark.readStream.schema(schema or SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files).parquet(folder)
 
 
 def text_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

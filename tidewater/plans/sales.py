@@ -64,12 +64,14 @@ def sales_report(txns: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     settled = entries.unionByName(zero).groupBy("metric", "item").agg(
         F.sum("value").alias("value"), F.min("candidate").alias("best"))
     metric = F.col("metric")
-    return (settled.where((metric != "top_product") | F.col("best").isNotNull())
-            .select(metric,
-                    F.when(metric == "top_product", F.col("best.product")).otherwise(F.col("item")).alias("item"),
-                    F.when(metric == "total", round_half_up(F.coalesce("value", F.lit(0).cast(MONEY))))
-                    .when(metric == "top_product", (-F.col("best.neg")).cast(MONEY))
-                    .otherwise(F.col("value")).cast(MONEY).alias("value")))
+    report = (settled.where((metric != "top_product") | F.col("best").isNotNull())
+              .select(metric,
+                      F.when(metric == "top_product", F.col("best.product")).otherwise(F.col("item")).alias("item"),
+                      F.when(metric == "total", round_half_up(F.coalesce("value", F.lit(0).cast(MONEY))))
+                      .when(metric == "top_product", (-F.col("best.neg")).cast(MONEY))
+                      .otherwise(F.col("value")).cast(MONEY).alias("value")))
+    rank = F.when(metric == "total", 0).when(metric == "count", 1).when(metric == "top_product", 2).otherwise(3)
+    return report.orderBy(rank, F.col("item").asc_nulls_first())
 
 
 def top_products_by_state(txns: DataFrame) -> DataFrame:

@@ -76,3 +76,67 @@ def test_numbering_follows_the_order(spark, keys, parts):
     got = sorted((r.position, r.k) for r in number_rows(df, [F.col("k").asc()]).collect())
     assert [p for p, _ in got] == list(range(1, len(keys) + 1))
     assert [k for _, k in got] == sorted(keys)
+
+
+txn_rows = st.lists(st.tuples(
+    st.sampled_from(["Texas", "texas", " Texas ", None]),
+    st.one_of(st.none(), st.sampled_from(["rod", "kettle", "Rod", ""])),
+    st.one_of(st.none(), st.sampled_from(["cash", "credit", "Cash"])),
+    st.one_of(st.none(), st.integers(-500, 50000).map(lambda c: c / 100))), max_size=25)
+
+
+@SETTINGS
+@given(rows=txn_rows)
+def test_sales_report_matches_brute_force(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tidewater.plans.sales import sales_report
+    from tidewater.tables import TXNS
+    df = spark.createDataFrame([(i, "01-01-2024", 1, a, "c", p, "x", s, t) for i, (s, p, t, a) in enumerate(rows)], TXNS)
+    got = {(r.metric, r.item): r.value for r in sales_report(df).collect()}
+    texas = [(p, t, a) for s, p, t, a in rows if s == "Texas"]
+    cents = [Decimal(str(a)).quantize(Decimal("0.01"), ROUND_HALF_UP) if a is not None else None for _, _, a in texas]
+    total = sum((c for c in cents if c is not None), Decimal(0))
+    expected = {("total", None): (total + Decimal("0.5")).to_integral_value(rounding="ROUND_FLOOR"),
+                ("count", None): Decimal(len(texas))}
+    counts = {}
+    for p, _, _ in texas:
+        if p is not None:
+            counts[p] = counts.get(p, 0) + 1
+    if counts:
+        best = min(counts, key=lambda p: (-counts[p], p.encode()))
+        expected[("top_product", best)] = Decimal(counts[best])
+    for (p, t, a), c in zip(texas, cents):
+        expected.setdefault(("payment", t), Decimal(0))
+        if c is not None:
+            expected[("payment", t)] += c
+    assert got == expected
+
+
+@SETTINGS
+@given(values=st.lists(st.text(alphabet="1a, -", max_size=12), max_size=10))
+def test_parse_drop_policy_matches_brute_force(spark, values):
+    import re
+
+    from tidewater.operators.records import parse_delimited
+    from tidewater.tables import CUSTS
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_no int, value string")
+    got = sorted(tuple(r) for r in parse_delimited(df, CUSTS, policy="drop", keep=("line_no",)).collect())
+    expected = []
+    for i, v in enumerate(values):
+        f = re.sub(",+$", "", v).split(",")
+        ok = len(f) == 5 and all(re.fullmatch(r" *[+-]?[0-9]+ *", f[j]) for j in (0, 3))
+        if ok and -2**31 <= int(f[3]) < 2**31 and -2**63 <= int(f[0]) < 2**63:
+            expected.append((i, int(f[0]), f[1], f[2], int(f[3]), f[4]))
+    assert got == sorted(expected)
+
+
+@SETTINGS
+@given(values=st.lists(st.text(alphabet="ab,|", max_size=8), max_size=10), delimiter=st.sampled_from([",", "|"]))
+def test_word_count_matches_brute_force(spark, values, delimiter):
+    from collections import Counter
+
+    from tidewater.operators.aggregates import word_count
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = {r.word: r["count"] for r in word_count(df, delimiter=delimiter).collect()}
+    assert got == dict(Counter(token for v in values for token in v.split(delimiter)))

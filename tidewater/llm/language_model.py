@@ -17,13 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import row_slices, saved, utf8
+from tidewater.llm.texts import hash_below, row_slices, saved, utf8
 from tidewater.tables import read_table
 
 END = b" "  # no word holds a space
 # Words that are classes of their own, and classes that the others share.
 OWN_CLASSES, SHARED_CLASSES = 700, 323
-# Most frequent words whose counts every task holds; the others are looked up by a join.
+# Most frequent words, at most so many, whose counts every task holds; the others are looked up by a join.
 FREQUENT = 60_000
 # Positions that the network is trained on, from texts chosen by a hash; counts use all texts.
 TRAINING_TOKENS = 2_000_000
@@ -126,7 +126,14 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
     The driver gets FREQUENT words, one row per shared class and TRAINING_TOKENS classes at most.
     """
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    step = F.floor(F.log("n") * 16)
+    least, held = float("inf"), 0
+    for row in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        held += row["words"]
+        if held > FREQUENT:
+            break
+        least = row["step"]
+    frequent = sorted(((bytes(r["word"]), r["n"]) for r in counts.where(step >= least).collect()), key=lambda x: (-x[1], x[0]))
     shared = np.zeros((SHARED_CLASSES, 2), np.int64)
     for row in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         shared[row["class"] - OWN_CLASSES] = row["n"], row["words"]
@@ -140,7 +147,7 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary())], names=["classes"])
 
     share = min(1.0, TRAINING_TOKENS / max(1, size[0]))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    chosen = texts.where(hash_below(share, F.col("text")))
     rows = chosen.mapInArrow(classes, "classes binary").toArrow()["classes"].to_pylist()
     model.train([np.frombuffer(r, np.int16).astype(np.int64) for r in rows])
     return model

@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     all documents connected by links, ``n_links`` the number of other documents whose shingle sets
     overlap by SIMILARITY or more, and ``keeper`` marks the class's first document by doc_id and
     text_key.  Texts with equal shingle sets are copies, so NULL and empty texts are copies of each
-    other.  Repeated rows each return their own row and count as links; NULL ids come first.
+    other.  Repeated rows each return their own row and count as links; a NULL doc_id counts as 0.
     """
     signed = saved(signatures(docs), "signatures")
     member = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.llm.texts import row_slices, saved
+from tidewater.llm.texts import hashed_sample, row_slices, saved
 from tidewater.tables import read_table
 
 # Vectors that the graph and the classifier are fitted on, chosen by a hash of their id.
@@ -142,7 +142,7 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     the smaller vec_id, and a query's own vec_id is no candidate.
     """
     rows = table.count()
-    sample = table.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"]
+    sample = hashed_sample(table, SAMPLE, F.col("vec_id")).select("vector").toArrow()["vector"]
     router, visits = fit(_matrix(sample), rows) if rows else (None, 1)
 
     def place(visited: int):

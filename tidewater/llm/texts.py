@@ -56,3 +56,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hash_below(share: float, *key: Column) -> Column:
+    """True for about the given share of rows, always the same ones by the hash of their key."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 40)) < int(share * (1 << 40)) + 1
+
+
+def hashed_sample(df: DataFrame, rows: int, *key: Column) -> DataFrame:
+    """At most ``rows`` rows chosen by the hash of their key, without sorting; smaller tables stay whole."""
+    total = df.count()
+    return df if total <= rows else df.where(hash_below(rows / total, *key)).limit(rows)

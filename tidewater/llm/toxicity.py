@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import byte_words, row_slices, utf8
+from tidewater.llm.texts import byte_words, hashed_sample, row_slices, utf8
 from tidewater.tables import read_table
 
 THRESHOLD = 0.7
@@ -140,9 +140,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict[byte
 
     Without labelled texts the listed insults decide alone.
     """
-    sample = (labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+    labelled = (labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+                .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    sample = hashed_sample(labelled, TRAINING_ROWS, F.col("doc_id"))
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text").distinct()
     voters = {s: i for i, s in enumerate(_voters(texts))}
     size = len(voters) + len(PATTERNS)

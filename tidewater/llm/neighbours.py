@@ -30,9 +30,9 @@ BLOCK = 20_000
 
 def graph(vectors: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray:
     """Numbers of the k vectors with the largest inner product with each vector."""
-    found = []
-    for start in range(0, len(vectors), 1000):
-        near = vectors[start:start + 1000] @ vectors.T
+    found, vectors = [], vectors.astype(np.float32)
+    for start in range(0, len(vectors), 128):
+        near = vectors[start:start + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(found)

@@ -37,7 +37,9 @@ def base32_sha1(data: Column) -> Column:
 
 
 def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """url, page_id, digest and the WARC record of every page, without its final blank lines.
+    """url, page_id, digest, the WARC record of every page without its final blank lines, and its length.
+
+    The length follows from sizes alone, so that an index can be made without moving any payload.
 
     Pages with equal payloads of at least ``least_bytes`` bytes share one response, that of the largest
     page_id; the others revisit it.  Rows that repeat that page_id are responses too.  A NULL html is an
@@ -51,15 +53,16 @@ def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(END))
-    block = F.when(revisit, http).otherwise(F.concat(http, "html"))
+    body = F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("bytes"))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), page("page_id"), F.lit(f"\r\nWARC-Date: {now}\r\nWARC-Target-URI: "),
         F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), page("original")))
-        .otherwise(""), F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(END))
-    return joined.select("url", "page_id", "digest", F.concat(head, block).alias("record"))
+        .otherwise(""), F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), body, F.lit(END))
+    return joined.select("url", "page_id", "digest", F.concat(head, http, F.when(revisit, "").otherwise(F.col("html"))).alias("record"),
+                         (F.octet_length(head) + body).cast("long").alias("length"))
 
 
 def write_archives(pages: DataFrame, path: str) -> DataFrame:
@@ -67,7 +70,6 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
     size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     rows = records(pages).withColumn("shard", F.pmod(F.xxhash64("url", "page_id"), F.lit(shards)).cast("int"))
-    rows = rows.withColumn("length", F.octet_length("record").cast("long"))
     # Rows that tie in this order are equal, so the index is right whichever comes first.
     order = Window.partitionBy("shard").orderBy("url", "page_id", "digest", "length").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("offset", F.coalesce(F.sum(F.col("length") + len(END)).over(order), F.lit(0)))

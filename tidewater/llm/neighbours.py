@@ -34,7 +34,7 @@ def graph(vectors: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray:
     for start in range(0, len(vectors), 128):
         near = vectors[start:start + 128] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would hold the whole block
     return np.concatenate(found)
 
 

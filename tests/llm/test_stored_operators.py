@@ -21,8 +21,8 @@ def test_archives_give_back_every_page(spark):
     digest = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
     last = {h or "": max(i for i, _, x in rows if (x or "") == (h or "") and i is not None) for i, _, h in rows if i is not None}
     want = collections.Counter((i, len((h or "").encode()), digest(h), *(("response", None) if last.get(h or "", i) == i else ("revisit", last[h or ""]))) for i, _, h in rows)
-    assert collections.Counter(map(tuple, warc.read_records(spark, path, index).collect())) == want
-    some = warc.read_records(spark, path, index.where("page_id in (2, 5)"))
+    assert collections.Counter(map(tuple, warc.read_records(index).collect())) == want
+    some = warc.read_records(index.where("page_id in (2, 5)"))
     assert sorted(r.page_id for r in some.collect()) == [2, 5, 5]
 
 

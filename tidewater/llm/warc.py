@@ -1,14 +1,14 @@
 """WARC archives with an index: write pages once, then read any selection back by byte ranges.
 
-Spark's text writer lays the records of a shard end to end, so their offsets follow from their lengths
-and the index is known before the archives are read.  A reader gets the selected index rows sorted by
-offset and fetches neighbouring records in one request.
+Spark's text writer lays records end to end, and one pass over the archives notes where each record lies.
+A reader gets the selected index rows sorted by offset and fetches neighbouring records in one request.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -17,13 +17,11 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.llm.texts import saved
 from tidewater.session import scratch_dir
 from tidewater.tables import read_table
 
-SHARD_BYTES = 32 << 20
 # Records closer than this are fetched together, up to so many bytes at once.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 END = "\r\n\r\n"
@@ -37,9 +35,7 @@ def base32_sha1(data: Column) -> Column:
 
 
 def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """url, page_id, digest, the WARC record of every page without its final blank lines, and its length.
-
-    The length follows from sizes alone, so that an index can be made without moving any payload.
+    """The WARC record of every page, without its final blank lines.
 
     Pages with equal payloads of at least ``least_bytes`` bytes share one response, that of the largest
     page_id; the others revisit it.  Rows that repeat that page_id are responses too.  A NULL html is an
@@ -61,21 +57,45 @@ def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), page("original")))
         .otherwise(""), F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), body, F.lit(END))
-    return joined.select("url", "page_id", "digest", F.concat(head, http, F.when(revisit, "").otherwise(F.col("html"))).alias("record"),
-                         (F.octet_length(head) + body).cast("long").alias("length"))
+    return joined.select(F.concat(head, http, F.when(revisit, "").otherwise(F.col("html"))).alias("record"))
+
+
+def _open(path: str) -> pyarrow.NativeFile:
+    files, name = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    return files.open_input_file(name)
+
+
+def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows of whole archives, read from front to back one record at a time."""
+    names = ["path", "offset", "length", "url", "page_id", "digest"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string()]
+    for path in (p for batch in batches for p in batch["path"].to_pylist()):
+        rows, offset = [], 0
+        with _open(path) as archive, io.BufferedReader(archive, 1 << 20) as lines:
+            while lines.readline():
+                head = list(iter(lines.readline, b"\r\n"))
+                fields = dict(line.rstrip(b"\r\n").split(b": ", 1) for line in head)
+                size = int(fields[b"Content-Length"])
+                length = len(b"WARC/1.1\r\n") + sum(map(len, head)) + 2 + size
+                lines.read(size + len(END))
+                rows.append((path, offset, length, fields[b"WARC-Target-URI"].decode(), _page(fields, b"WARC-Record-ID"),
+                             fields[b"WARC-Payload-Digest"].removeprefix(b"sha1:").decode()))
+                offset += length + len(END)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
 def write_archives(pages: DataFrame, path: str) -> DataFrame:
-    """Write uncompressed archives below ``path`` and return their index: shard, offset, length, url, page_id, digest."""
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
-    rows = records(pages).withColumn("shard", F.pmod(F.xxhash64("url", "page_id"), F.lit(shards)).cast("int"))
-    # Rows that tie in this order are equal, so the index is right whichever comes first.
-    order = Window.partitionBy("shard").orderBy("url", "page_id", "digest", "length").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("offset", F.coalesce(F.sum(F.col("length") + len(END)).over(order), F.lit(0)))
-    index = saved(placed.select("shard", "offset", "length", "url", "page_id", "digest"), "warc-index")
-    placed.select("shard", "record", "offset").sortWithinPartitions("shard", "offset").select("shard", "record").write.partitionBy("shard").option("lineSep", END).text(path)
-    return index
+    """Write uncompressed archives below ``path`` and return their index: path, offset, length, url, page_id, digest."""
+    records(pages).write.option("lineSep", END).text(path)
+    files = pages.sparkSession.read.format("binaryFile").load(path).select("path")
+    index = files.repartition("path").mapInArrow(_locate, "path string, offset long, length long, url string, page_id long, digest string")
+    return saved(index, "warc-index")
+
+
+def _page(fields: dict[bytes, bytes], name: bytes) -> int | None:
+    found = _PAGE.search(fields.get(name, b""))
+    return int(found[1]) if found and found[1] else None
 
 
 def _parse(record: bytes) -> tuple:
@@ -83,12 +103,11 @@ def _parse(record: bytes) -> tuple:
     head, _, block = record.partition(END.encode())
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     http, _, payload = block.partition(END.encode())
-    number = lambda name: int(found[1]) if (found := _PAGE.search(fields.get(name, b""))) and found[1] else None
     kind, size = fields[b"WARC-Type"].decode(), int(http.rpartition(b": ")[2])
     digest = fields[b"WARC-Payload-Digest"].removeprefix(b"sha1:").decode()
     if kind == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-        raise ValueError(f"damaged record of page {number(b'WARC-Record-ID')}")
-    return number(b"WARC-Record-ID"), size, digest, kind, number(b"WARC-Refers-To")
+        raise ValueError(f"damaged record of page {_page(fields, b'WARC-Record-ID')}")
+    return _page(fields, b"WARC-Record-ID"), size, digest, kind, _page(fields, b"WARC-Refers-To")
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,23 +121,20 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             path, first, _ = rows[start]
             _, offset, length = rows[end - 1]
             if end == len(rows) or rows[end][0] != path or rows[end][1] > offset + length + GAP_BYTES or rows[end][1] - first > READ_BYTES:
-                files, name = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-                with files.open_input_file(name) as archive:
+                with _open(path) as archive:
                     data = archive.read_at(offset + length - first, first)
                 parsed = [_parse(data[o - first:o - first + n]) for _, o, n in rows[start:end]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parsed, strict=True), types, strict=True)], names=names)
                 start = end
 
 
-def read_records(spark: SparkSession, path: str, selected: DataFrame) -> DataFrame:
+def read_records(selected: DataFrame) -> DataFrame:
     """The records of the selected index rows: page_id, payload_bytes, payload_digest, record_type, refers_to."""
-    files = spark.read.format("binaryFile").load(path).select("shard", "path")
-    reads = selected.join(files, "shard").withColumn("part", F.floor(F.col("offset") / READ_BYTES))
-    return (reads.repartition("path", "part").sortWithinPartitions("path", "offset").select("path", "offset", "length")
+    reads = selected.select("path", "offset", "length", F.floor(F.col("offset") / READ_BYTES).alias("part"))
+    return (reads.repartition("path", "part").sortWithinPartitions("path", "offset").drop("part")
             .mapInArrow(_fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
 def page_archives_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and list the records as read back from the archives."""
-    path = scratch_dir(spark, "warc")
-    return read_records(spark, path, write_archives(read_table(spark, folder, "pages"), path))
+    return read_records(write_archives(read_table(spark, folder, "pages"), scratch_dir(spark, "warc")))

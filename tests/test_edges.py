@@ -243,3 +243,8 @@ def test_command_line_lists_every_job_with_a_description(capsys):
     main(["list"])
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(jobs) and all(len(line.split(None, 1)) == 2 for line in listed)
+
+
+def test_text_lines_with_empty_fields_are_kept(spark):
+    lines = spark.createDataFrame([("1,01-02-2024,5,,a,b,c,Texas,",), ("2,01-02-2024,5,3.5,a,b,c,Texas,cash",), ("short",)], "value string")
+    assert [(r.txnid, r.amount, r.paymenttype) for r in sales.txns_from_lines(lines).collect()] == [(1, None, None), (2, 3.5, "cash")]

@@ -59,7 +59,8 @@ def test_rest_enrichment_keeps_failures_as_rows(spark, tmp_path):
     fetched = rest.fetch_urls(reqs, "url", fetch, delay_seconds=0.0, partitions=2)
     assert sorted((r.status, r.error) for r in fetched.collect()) == [(200, None), (200, None), (500, "HTTP 500")]
     parsed = rest.enrich_from_rest(spark, reqs, "url", str(tmp_path / "work"), fetcher=fetch, delay_seconds=0.0)
-    assert sorted((r.name, r.main_temp) for r in parsed.collect()) == [("a", 19), ("b", 19)]
+    assert sorted((r.status, r.error or "", r.name or "", r.main_temp or 0) for r in parsed.collect()) == [
+        (200, "", "a", 19), (200, "", "b", 19), (500, "HTTP 500", "", 0)]
 
 
 def test_landing_ingest_groups_of_five_archived_once(spark, tmp_path):

@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tidewater.sources import configured, files
+from tidewater.sources.configured import spec_from_conf
+from tidewater.sources.jdbc import quoted
 from tidewater.tables import CUSTS
 
 
@@ -88,3 +90,15 @@ def test_delimited_round_trip_keeps_spaces_quotes_and_nulls(spark, tmp_path):
     files.write_delimited(df, target, sep="|", header=False)
     back = sorted(tuple(r) for r in files.read_delimited(spark, target, sep="|", schema=CUSTS).collect())
     assert back == [(1, " pad ", 'say "hi"', None, "a|b"), (2, None, "x", 5, None)]
+
+
+def test_every_session_option_reaches_the_reader(spark):
+    spark.conf.set("spark.tidewater.source.option.quote", "'")
+    try:
+        assert spec_from_conf(spark).options["quote"] == "'"
+    finally:
+        spark.conf.unset("spark.tidewater.source.option.quote")
+
+
+def test_column_names_are_quoted_for_their_database():
+    assert quoted("jdbc:mysql://h/d", "n") == "`n`" and quoted("jdbc:derby:x", "n") == '"n"'

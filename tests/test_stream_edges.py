@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
 from tidewater.streaming import file_jobs, sinks, transforms
+from tidewater.streaming.jobs import sorted_batches_sink
 from tidewater.streaming.sources import table_stream, text_file_stream
 from tidewater.tables import MARKS
 
@@ -119,10 +122,18 @@ def test_running_count_over_an_empty_folder_is_empty(spark, tmp_path):
     assert got.count() == 0 and got.columns == ["word", "count"]
 
 
-def test_pruned_lookup_equals_plain_join_on_both_paths(spark, odd_folder):
-    from tidewater.tables import read_table
-    store = transforms.transaction_store(read_table(spark, odd_folder, "txns"))
-    probes = read_table(spark, odd_folder, "txn_messages").where("topic = 'txn_keys'").select("value")
-    plain = sorted(map(repr, transforms.key_lookup(probes, store).collect()))
-    assert sorted(map(repr, transforms.key_lookup_pruned(probes, store).collect())) == plain
-    assert sorted(map(repr, transforms.key_lookup_pruned(probes, store, max_keys=3).collect())) == plain
+def test_keyed_table_that_was_never_written_is_empty(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "never-written"), "txnid")
+    assert table.read(StructType([StructField("txnid", StringType())])).count() == 0
+
+
+def test_replayed_sorted_batch_replaces_its_rows(spark, tmp_path):
+    write = sorted_batches_sink(str(tmp_path / "out"), ["n"])
+    for _ in range(2):
+        write(spark.createDataFrame([(2,), (1,)], "n int"), 0)
+    assert [r.n for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [1, 2]
+
+
+def test_amounts_are_rounded_once(spark):
+    lines = spark.createDataFrame([("1,d,2,0.00499999999999,a,b,c,d,e",)], "value string")
+    assert str(transforms.well_formed_txns(lines).first().amount) == "0.00"

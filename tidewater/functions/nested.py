@@ -127,16 +127,17 @@ SELECT * FROM employees WHERE address.state = 'Texas' AND list_contains(skills,
 
 
 def decode_json_inferred(df: DataFrame, json_col: str, staging_dir: str, keep: tuple[str, ...] = (),
-                         columns: list[str] | None = None, sampling_ratio: float = 1.0) -> DataFrame:
+                         columns: list[str] | None = None) -> DataFrame:
     """Decode JSON text into nested columns with a schema inferred from the texts.
 
     ``from_json`` needs a schema; to infer one, the texts are staged once as JSON lines and the
-    JSON reader infers over them (a distributed scan), then every text is decoded with it.  By
-    default every text takes part in the inference; a ``sampling_ratio`` below 1 infers from a
-    sample, cheaper on large inputs but blind to members that only rare texts carry.
+    JSON reader infers over them (a distributed scan of every text), then every text is decoded
+    with it.  Line breaks inside a text become spaces in the staged copy; a NULL text keeps its row
+    with NULL members.  A member named like a kept column gets the prefix ``reply_``.
     """
-    df.select(F.col(json_col).alias("value")).write.mode("errorifexists").text(staging_dir)
-    schema = df.sparkSession.read.option("samplingRatio", sampling_ratio).json(staging_dir).schema
+    one_line = F.regexp_replace(F.col(json_col), r"[\r\n]+", " ")
+    df.select(one_line.alias("value")).where("value IS NOT NULL").write.mode("errorifexists").text(staging_dir)
+    schema = df.sparkSession.read.json(staging_dir).schema
     decoded = df.select(*keep, F.from_json(F.col(json_col), schema).alias("__doc"))
     names = columns or [f.name for f in schema.fields]
-    return decoded.select(*keep, *[F.col(f"__doc.{n}").alias(n) for n in names if n not in keep])
+    return decoded.select(*keep, *[F.col(f"__doc.{n}").alias(f"reply_{n}" if n in keep else n) for n in names])

@@ -27,19 +27,20 @@ def outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
     Adaptive execution splits skewed partitions of an inner join on either side and of an anti
     join on its left side, but an outer join only on its preserved side (a full outer join not
-    at all).  Composing the outer join from those parts lets a key holding a large share of
-    either input be split over several tasks.  NULL keys never match, as in an outer join.
+    at all).  The right side of each anti join holds every
+    key once, so a key holding a large share of either input never lands in one task.  NULL keys never match, as in an outer join.
     """
     if how not in ("left", "right", "full"):
         raise ValueError("how must be left, right or full")
     cond = F.col(f"l.{left_key}") == F.col(f"r.{right_key}")
     l, r = left.alias("l"), right.alias("r")
+    left_keys, right_keys = left.select(left_key).distinct().alias("l"), right.select(right_key).distinct().alias("r")
     parts = [l.join(r, cond, "inner").select("l.*", "r.*")]
     if how in ("left", "full"):
-        parts.append(l.join(r, cond, "left_anti").select(
+        parts.append(l.join(right_keys, cond, "left_anti").select(
             "l.*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]))
     if how in ("right", "full"):
-        parts.append(r.join(l, cond, "left_anti").select(
+        parts.append(r.join(left_keys, cond, "left_anti").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], "r.*"))
     out = parts[0]
     for part in parts[1:]:

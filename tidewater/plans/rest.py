@@ -82,10 +82,12 @@ def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
 def enrich_from_rest(spark: SparkSession, requests: DataFrame, url_col: str, work_dir: str,
                      fetcher: Fetcher = http_get, delay_seconds: float = 1.0, timeout_seconds: float = 5.0,
                      partitions: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Fetch every URL once, keep the replies on storage, and return them parsed and flattened."""
+    """Fetch every URL once, keep the replies on storage, and return them parsed and flattened.
+
+    A request without a reply keeps its row: ``status`` and ``error`` say why, the reply's members are NULL.
+    """
     fetched = fetch_urls(requests, url_col, fetcher, delay_seconds, timeout_seconds, partitions)
     fetched.write.mode("errorifexists").parquet(f"{work_dir}/replies")
     replies = spark.read.parquet(f"{work_dir}/replies")
-    ok = replies.where(F.col("body").isNotNull())
-    parsed = decode_json_inferred(ok, "body", f"{work_dir}/staged_json", keep=(*keep, url_col, "status"))
+    parsed = decode_json_inferred(replies, "body", f"{work_dir}/staged_json", keep=(*keep, url_col, "status", "error"))
     return flatten(parsed)

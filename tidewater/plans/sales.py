@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_mdy
 from tidewater.functions.numbers import MONEY, age_band, cents, round_half_up
+from tidewater.functions.text import split_literal
 from tidewater.operators.aggregates import top_by_count
-from tidewater.operators.records import parse_delimited
 from tidewater.session import use_utc
 from tidewater.tables import TXNS, read_table
 
@@ -23,8 +23,14 @@ DEFAULT_STATE = "Texas"
 
 def txns_from_lines(lines: DataFrame, value_col: str = "value", delimiter: str = ",",
                     policy: str = "fail") -> DataFrame:
-    """Comma-delimited transaction text lines (nine fields, shop export order) as a txns table."""
-    return parse_delimited(lines, TXNS, value_col=value_col, delimiter=delimiter, policy=policy)
+    """Comma-delimited transaction text lines (nine fields, shop export order) as a txns table.
+
+    An empty field is NULL, also at the end of a line; lines with another number of fields are left
+    out.  A number that does not convert raises under the policy ``fail``, gives NULL under ``null``.
+    """
+    parts = lines.select(split_literal(value_col, delimiter).alias("f")).where(F.size("f") == len(TXNS))
+    texts = [(field, F.nullif(F.get("f", F.lit(i)), F.lit(""))) for i, field in enumerate(TXNS.fields)]
+    return parts.select(*((x.cast(f.dataType) if policy == "fail" else x.try_cast(f.dataType)).alias(f.name) for f, x in texts))
 
 
 def sales_report(txns: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:

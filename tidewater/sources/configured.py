@@ -58,15 +58,9 @@ def spec_from_properties(text: str) -> SourceSpec:
 
 
 def spec_from_conf(spark: SparkSession) -> SourceSpec:
-    pairs = {}
-    for key, value in spark.sparkContext.getConf().getAll():
-        if key.startswith(CONF_PREFIX):
-            pairs[key[len(CONF_PREFIX):]] = value
-    for key in [*KEYS, *[f"option.{k}" for k in ("header", "sep", "inferSchema")]]:
-        value = spark.conf.get(CONF_PREFIX + key, None)
-        if value is not None:
-            pairs[key] = value
-    return _from_pairs(pairs)
+    """Every session setting under the prefix, whether set at start or later."""
+    settings = {**dict(spark.sparkContext.getConf().getAll()), **spark.conf.getAll}
+    return _from_pairs({key[len(CONF_PREFIX):]: value for key, value in settings.items() if key.startswith(CONF_PREFIX)})
 
 
 def spec_from_args(args: Sequence[str]) -> SourceSpec:

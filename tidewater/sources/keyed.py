@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION = "__version"
 
@@ -41,8 +42,11 @@ class KeyedTable:
         version = time.time_ns() if version is None else version
         rows.write.mode("append").parquet(f"{self.path}/{VERSION}={version:020d}")
 
-    def read(self) -> DataFrame:
-        """Current content: per key, the row of the latest version."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """Current content: per key, the row of the latest version; of a table never written, no rows of ``schema``."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if schema and not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], schema)
         stored = self.spark.read.parquet(self.path)
         cols = [c for c in stored.columns if c != VERSION]
         latest = stored.groupBy(self.key).agg(

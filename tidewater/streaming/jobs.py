@@ -114,14 +114,14 @@ def stream_key_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_upsert_sink(table: KeyedTable, store: DataFrame):
-    """Per batch: look the probes up in the store (reading only their keys), keep one row per key
+    """Per batch: look the probes up in the store, keep one row per key
     (the greatest version), then upsert into the keyed table."""
     order = list(TXN_VERSION_ORDER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        found = transforms.key_lookup_pruned(batch, store)
+        found = transforms.key_lookup(batch, store)
         rows = one_row_per_key(found.withColumnRenamed("rowkey", "txnid"), "txnid", order)
         table.upsert(rows, version=batch_id)
     return write
@@ -134,7 +134,8 @@ def stream_lookup_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     target = KeyedTable(spark, f"{work}/table", "txnid")
     probes = _probes(spark, folder).select("value")
     sinks.run_until_done(probes.writeStream.foreachBatch(lookup_upsert_sink(target, store)), f"{work}/checkpoint")
-    return target.read().select("txnid", *transforms.STORE_FIELDS)
+    fields = store.withColumnRenamed("rowkey", "txnid").select("txnid", *transforms.STORE_FIELDS)
+    return target.read(fields.schema).select("txnid", *transforms.STORE_FIELDS)
 
 
 def stream_file_sink_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +149,12 @@ def stream_file_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_batches_sink(path: str, order: list[str]):
-    """Each micro-batch sorted on ``order`` and written as its own folder (a stream itself cannot be sorted)."""
+    """Each micro-batch sorted on ``order`` and written as its own folder (a stream itself cannot be sorted).
+
+    A batch that runs again replaces its folder.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.orderBy(*order).write.mode("append").parquet(f"{path}/{sinks.BATCH}={batch_id}")
+        batch.orderBy(*order).write.mode("overwrite").parquet(f"{path}/{sinks.BATCH}={batch_id}")
     return write
 
 

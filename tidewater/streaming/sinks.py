@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.jdbc import execute_statement, table_exists, write_jdbc
+from tidewater.sources.jdbc import execute_statement, quoted, table_exists, write_jdbc
 
 BATCH = "batch_id"
 
@@ -132,7 +132,7 @@ def jdbc_batch_sink(url: str, table: str, properties: dict, query_name: str) ->
         tagged = batch.withColumns({"query_name": F.lit(query_name), BATCH: F.lit(batch_id).cast("long")})
         if table_exists(spark, url, table, properties):
             execute_statement(spark, url, properties,
-                              f'DELETE FROM {table} WHERE "query_name" = ? AND "{BATCH}" = ?', [query_name, batch_id])
+                              f"DELETE FROM {table} WHERE {quoted(url, 'query_name')} = ? AND {quoted(url, BATCH)} = ?", [query_name, batch_id])
         options = {**properties, "createTableColumnTypes": "query_name VARCHAR(256)"}
         write_jdbc(tagged, url, table, "append", options)
     return write

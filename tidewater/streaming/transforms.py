@@ -25,8 +25,7 @@ def _integer(text: Column) -> Column:
 
 
 def _cents(text: Column) -> Column:
-    parsed = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("decimal(38,10)"))
-    return F.round(parsed, 2).try_cast("decimal(12,2)")
+    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("decimal(12,2)"))
 
 
 def words(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -116,22 +115,6 @@ def key_lookup(probes: DataFrame, store: DataFrame, value_col: str = "value") ->
     return keys.join(store, "rowkey", "left").select("rowkey", *STORE_FIELDS)
 
 
-def key_lookup_pruned(probes: DataFrame, store: DataFrame, value_col: str = "value",
-                      max_keys: int = 10_000) -> DataFrame:
-    """:func:`key_lookup` for one micro-batch, reading only the store rows of the batch's keys.
-
-    Up to ``max_keys`` distinct probe keys are brought to the driver (a bounded list) and
-    pushed into the store scan as an ``IN`` filter, which prunes buckets and, the store being
-    sorted by key, row groups.  A batch with more keys uses the plain join instead.
-    """
-    keys = probes.select(F.col(value_col).alias("rowkey"))
-    sample = keys.where(F.col("rowkey").isNotNull()).distinct().limit(max_keys + 1).collect()
-    if len(sample) > max_keys:
-        return key_lookup(probes, store, value_col)
-    wanted = store.where(F.col("rowkey").isin([r.rowkey for r in sample]))
-    return keys.join(wanted, "rowkey", "left").select("rowkey", *STORE_FIELDS)
-
-
 MOVIE_FIELDS = ("movieid", "moviename", "releaseyear", "rating", "duration")
 
 MOVIE_STREAM_SCHEMA = T.StructType([

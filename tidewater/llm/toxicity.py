@@ -25,12 +25,12 @@ THRESHOLD = 0.7
 TRAINING_ROWS = 20_000
 MAX_VOTERS = 400
 # Likelihood ratio statistic (chi-squared, one degree of freedom) from which a word beginning is taken as a voter.
-LEAST_EVIDENCE = 45.0
+LEAST_EVIDENCE = 32.0
 # Correlation within a class from which two voters count as repeating each other, as 'idio' and 'idiot' do.
 REPEATS = 0.7
 # Share of toxic texts expected among those on which a voter fires.
 VOTER_ACCURACY = 0.9
-PREFIXES = (4, 5, 6, 12)
+PREFIXES = (4, 5, 6, 8, 12)
 # Common insults that vote whether or not the labelled texts hold them.
 INSULTS = ["bastard", "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 PATTERNS = {

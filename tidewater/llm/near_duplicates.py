@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def families(sets: DataFrame) -> DataFrame:
 
 def _compare(table: pa.Table) -> pa.Table:
     """All pairs of one block, or between two blocks: links per text and one link to its smallest relative."""
-    table = table.take(pa.compute.sort_indices(table, [("set_key", "ascending")]))
+    table = table.take(pc.sort_indices(table, [("set_key", "ascending")]))
     keys, copies = table["set_key"].to_pylist(), table["copies"].to_numpy()
     block, apart = table["block"].to_numpy(), table["low"][0] != table["high"][0]
     sets = [shingles(t) for t in table["text"].to_pylist()]

@@ -36,6 +36,10 @@ def test_copy_refuses_existing_target_and_range_reads_spread(spark, tmp_path):
     spread = jdbc.read_jdbc_partitioned(spark, src, "people", "id", None, None, 4, DERBY)
     sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 101 and max(sizes) <= 30
+    split = jdbc.read_jdbc_table(spark, src, "people", DERBY, column="id", partitions=4)
+    assert split.rdd.getNumPartitions() == 4 and split.count() == 101
+    jdbc.copy_table(spark, src, "people", DERBY, dst, "people_by_range", DERBY, column="id")
+    assert jdbc.read_jdbc_table(spark, dst, "people_by_range", DERBY).exceptAll(rows).count() == 0
     older = jdbc.read_jdbc_query(spark, src, 'SELECT "id" FROM people WHERE "id" > 90', DERBY)
     assert older.count() == 10
 
@@ -75,8 +79,8 @@ def test_landing_ingest_groups_of_five_archived_once(spark, tmp_path):
     work = tmp_path / "state"
 
     def run():
-        landing.ingest_landing_files(spark, str(landing_dir), str(root / "archive"), str(work / "ck"),
-                                     str(work / "ledger"), jdbc_batch_sink(url, "landed", DERBY, "landing"),
+        landing.ingest_landing_files(spark, str(landing_dir), str(root / "archive"), str(work / "ledger"),
+                                     jdbc_batch_sink(url, "landed", DERBY, "landing"),
                                      files_per_batch=5, name_relative_to=str(root))
 
     run()
@@ -91,6 +95,36 @@ def test_landing_ingest_groups_of_five_archived_once(spark, tmp_path):
     assert jdbc.read_jdbc_table(spark, url, "landed", DERBY).count() == 14
 
 
+def test_landing_ingest_orders_ties_by_name_and_resumes_after_a_stop(spark, tmp_path):
+    landing_dir, archive, ledger = (str(tmp_path / "root" / n) for n in ("landing", "archive", "ledger"))
+    os.makedirs(landing_dir)
+    names = ["a b.csv", "b+c.csv", "c[1].csv", "d%20.csv", "é.csv"]
+    for name in reversed(names):
+        path = os.path.join(landing_dir, name)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("1,a,b,2,c\n")
+        os.utime(path, (1_000, 1_000))
+    loaded, attempts = {}, []
+
+    def sink(rows, batch_id):
+        attempts.append(batch_id)
+        loaded[batch_id] = sorted(r.file_name for r in rows.collect())
+        if attempts == [0, 1]:
+            raise OSError("stopped")
+
+    def run():
+        landing.ingest_landing_files(spark, landing_dir, archive, ledger, sink, files_per_batch=2, name_relative_to=landing_dir)
+
+    with pytest.raises(OSError, match="stopped"):
+        run()
+    assert sorted(os.listdir(landing_dir)) == names[2:]
+    run()
+    run()
+    assert attempts == [0, 1, 1, 2]
+    assert loaded == {0: names[:2], 1: names[2:4], 2: names[4:]}
+    assert os.listdir(landing_dir) == [] and sorted(n for n in os.listdir(archive) if n[0] != ".") == names
+
+
 def test_mark_files_at_most_two_per_batch(spark, tmp_path):
     src = tmp_path / "marks"
     src.mkdir()

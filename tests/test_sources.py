@@ -45,8 +45,12 @@ def test_malformed_policies(spark, tmp_path):
     assert kept[2].fname == "a, b" and kept[2].age is None
     dropped = files.read_delimited_checked(spark, path, CUSTS, policy="drop")
     assert [r.custid for r in dropped.collect()] == [1]
-    with pytest.raises(Exception):
-        files.read_delimited_checked(spark, path, CUSTS, policy="fail").collect()
+    assert dropped.count() == len(dropped.select("fname").collect()) == 1
+    assert files.read_delimited_checked(spark, path, CUSTS).select("fname", "corrupt_record").where("corrupt_record IS NULL").count() == 1
+    failing = files.read_delimited_checked(spark, path, CUSTS, policy="fail")
+    for read in (failing.collect, failing.count, failing.select("fname").collect):
+        with pytest.raises(Exception, match="malformed line"):
+            read()
 
 
 def test_configured_source_precedence(spark, tmp_path):

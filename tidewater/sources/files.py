@@ -26,7 +26,7 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {"timestampFormat": MICROS}
 
-READ_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
+BAD_ROW_POLICIES = ("keep", "drop", "fail")
 
 
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -50,9 +50,13 @@ def read_whole_files(spark: SparkSession, paths: Sequence[str], relative_to: str
 
 
 def relative_path(uri, folder: str):
-    """The part of a file URI below ``folder`` (the folder may be given as a path or a URI)."""
+    """The part of a file URI below ``folder`` (the folder may be given as a path or a URI).
+
+    URIs write spaces and some other characters as percent codes; the result has the plain name.
+    """
     name = folder.rstrip("/").split(":", 1)[-1] if folder.startswith("file:") else folder.rstrip("/")
-    return F.regexp_extract(uri, ".*?" + _literal(name) + "/(.*)$", 1)
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain, "(?s).*?" + _literal(name) + "/(.*)$", 1)
 
 
 def _literal(text: str) -> str:
@@ -80,16 +84,22 @@ def read_delimited_checked(spark: SparkSession, paths: Sequence[str] | str, sche
                            corrupt_col: str = "corrupt_record", policy: str = "keep", sep: str = ",") -> DataFrame:
     """Delimited text with a bad-row policy: ``keep`` (raw line in ``corrupt_col``), ``drop`` or ``fail``.
 
-    The corrupt-record column is part of the declared schema, so it is actually filled.  A line
-    is malformed when its field count differs from the schema or a field fails its type; only
-    the failing fields become NULL.
+    A line is malformed when its field count differs from the schema or a field fails its type; only
+    the failing fields become NULL.  Every line is parsed in full, whichever columns are read later, so
+    counts and single columns follow the policy too.  Blank lines give no row.
     """
-    if policy not in READ_MODES:
-        raise ValueError(f"policy must be one of {sorted(READ_MODES)}")
-    full = T.StructType([*schema.fields, T.StructField(corrupt_col, T.StringType())])
-    reader = spark.read.schema(full).options(sep=sep, header="false", mode=READ_MODES[policy],
-                                             columnNameOfCorruptRecord=corrupt_col)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    if policy not in BAD_ROW_POLICIES:
+        raise ValueError(f"policy must be one of {BAD_ROW_POLICIES}")
+    full = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + f", `{corrupt_col}` string"
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).where(F.trim("value") != "")
+    parsed = lines.select(F.from_csv("value", full, {"sep": sep, "columnNameOfCorruptRecord": corrupt_col}).alias("row"))
+    malformed = F.col("row")[corrupt_col].isNotNull()
+    if policy == "drop":
+        parsed = parsed.where(~malformed)
+    elif policy == "fail":
+        stop = F.raise_error(F.concat(F.lit("malformed line: "), F.col("row")[corrupt_col])).cast("boolean")
+        parsed = parsed.where(F.when(malformed, stop).otherwise(F.lit(True)))
+    return parsed.select("row.*")
 
 
 def read_json(spark: SparkSession, paths: Sequence[str] | str, multiline: bool = True,
@@ -164,9 +174,9 @@ def with_source_file(df: DataFrame, name: str = "source_file", full_path: bool =
 def write_text_report(df: DataFrame, path: str, header: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """One text file: ``header``, then one ``sep``-joined line per row (NULL as an empty field).
 
-    A report defined as a single file is written by one task; its lines are built in parallel.
+    Lines keep the order of ``df``.  They are built in parallel and shuffled to the one task that writes.
     """
     lines = df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-                      .alias("value"))
-    head = df.sparkSession.range(1).select(F.lit(header).alias("value"))
-    head.union(lines).coalesce(1).write.mode(mode).text(path)
+                      .alias("value"), F.monotonically_increasing_id().alias("line"))
+    head = df.sparkSession.range(1).select(F.lit(header).alias("value"), F.lit(-1).cast("long").alias("line"))
+    head.union(lines).repartition(1).sortWithinPartitions("line").select("value").write.mode(mode).text(path)

@@ -137,3 +137,21 @@ def test_replayed_sorted_batch_replaces_its_rows(spark, tmp_path):
 def test_amounts_are_rounded_once(spark):
     lines = spark.createDataFrame([("1,d,2,0.00499999999999,a,b,c,d,e",)], "value string")
     assert str(transforms.well_formed_txns(lines).first().amount) == "0.00"
+
+
+def test_relay_reads_and_publishes_broker_topics(spark, tmp_path, monkeypatch):
+    """Without a broker to talk to, the test records what the job asks of it."""
+    from tidewater.streaming import jobs, sources
+    asked = []
+
+    def messages(spark, servers, topics):
+        asked.append((servers, topics))
+        return spark.readStream.schema("topic string, value string").parquet(str(tmp_path))
+
+    monkeypatch.setattr(jobs, "kafka_stream", messages)
+    monkeypatch.setattr(jobs.sinks, "run_until_done", lambda writer, checkpoint: asked.append("published"))
+    monkeypatch.setattr(jobs, "topic_content", lambda spark, servers, topic: (servers, topic))
+    assert jobs.stream_json_relay_job(spark, "", "broker:9092", "out") == ("broker:9092", "out")
+    assert asked == [("broker:9092", ["txn_csv"]), "published"]
+    assert sources.subscription("broker:9092", ["a", "b"]) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "earliest"}

@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 from tidewater.session import scratch_dir
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
 from tidewater.streaming import sinks, transforms
-from tidewater.streaming.sources import table_stream
+from tidewater.streaming.sources import kafka_stream, table_stream, topic_content
 from tidewater.tables import MARKS, MOVIES, TXN_VERSION_ORDER, read_table
 
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def topic_writer(stream: DataFrame, folder: str, servers: str | None = None, topic: str | None = None):
-    """Publish (key, value) rows to a broker topic, or append them to a folder of Parquet files."""
+def publish(stream: DataFrame, work: str, servers: str | None, topic: str) -> DataFrame:
+    """Publish (key, value) rows to a broker topic and return what the topic holds.
+
+    Without ``servers`` a folder of Parquet files below ``work`` takes the topic's place.
+    """
+    spark = stream.sparkSession
     if servers:
-        return stream.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
-    return stream.writeStream.format("parquet").option("path", folder)
+        writer = stream.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+        sinks.run_until_done(writer, f"{work}/checkpoint")
+        return topic_content(spark, servers, topic)
+    sinks.run_until_done(stream.writeStream.format("parquet").option("path", f"{work}/topic"), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/topic")
 
 
-def _csv_messages(spark: SparkSession, folder: str) -> DataFrame:
+def _csv_messages(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    """Transaction messages from their broker topic, or from the message table without ``servers``."""
+    if servers:
+        return kafka_stream(spark, servers, [transforms.CSV_TOPIC])
     return table_stream(spark, folder, "txn_messages").where(F.col("topic") == transforms.CSV_TOPIC)
 
 
@@ -66,10 +76,10 @@ def stream_static_join_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_parse_records_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_parse_records_job(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Every streamed transaction message as a typed, NULL-padded record stamped with its load date."""
     work = scratch_dir(spark, "parse_records")
-    rows = transforms.parse_txn_messages(_csv_messages(spark, folder))
+    rows = transforms.parse_txn_messages(_csv_messages(spark, folder, servers))
     sinks.run_until_done(rows.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
@@ -78,9 +88,8 @@ def stream_json_relay_job(spark: SparkSession, folder: str, servers: str | None
                           topic: str = "txn_json") -> DataFrame:
     """Republish nine-field transaction messages as JSON with a NULL key."""
     work = scratch_dir(spark, "json_relay")
-    out = transforms.json_relay(_csv_messages(spark, folder))
-    sinks.run_until_done(topic_writer(out, f"{work}/topic", servers, topic), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/topic")
+    out = transforms.json_relay(_csv_messages(spark, folder, servers))
+    return publish(out, work, servers, topic)
 
 
 def stream_kafka_sink_job(spark: SparkSession, folder: str, servers: str | None = None,
@@ -88,8 +97,7 @@ def stream_kafka_sink_job(spark: SparkSession, folder: str, servers: str | None
     """Each streamed mark submission published as one comma-delimited message."""
     work = scratch_dir(spark, "marks_topic")
     out = transforms.delimited_messages(table_stream(spark, folder, "marks"), ["studid", "m1", "m2", "m3"])
-    sinks.run_until_done(topic_writer(out, f"{work}/topic", servers, topic), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/topic")
+    return publish(out, work, servers, topic)
 
 
 def _probes(spark: SparkSession, folder: str) -> DataFrame:

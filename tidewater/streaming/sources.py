@@ -52,14 +52,20 @@ def json_file_stream(spark: SparkSession, folder: str, schema: T.StructType, max
     return reader.json(folder)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting_offsets: str = "earliest",
-                 options: dict | None = None) -> DataFrame:
-    """Subscribe to broker topics from explicit starting offsets (needs the Kafka connector jar)."""
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+def subscription(servers: str, topics: list[str], starting_offsets: str = "earliest") -> dict[str, str]:
+    """Reader options that subscribe to broker topics from explicit starting offsets."""
+    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": starting_offsets}
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting_offsets: str = "earliest") -> DataFrame:
+    """Stream the text messages of broker topics (needs the Kafka connector jar)."""
+    return decode_messages(spark.readStream.format("kafka").options(**subscription(servers, topics, starting_offsets)).load())
+
+
+def topic_content(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Key and value of everything a broker topic holds now."""
+    rows = spark.read.format("kafka").options(**subscription(servers, [topic])).load()
+    return rows.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:

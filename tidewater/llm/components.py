@@ -1,7 +1,8 @@
 """Connected components of large edge lists by alternating star contractions.
 
-Every step is a grouped minimum and a join, so no component is ever gathered in one task, and every
-round is written to shared storage, so a lost executor repeats one round at most.
+Every step is a grouped minimum and a join, so no component is ever gathered in one task.  Each step is
+written to shared storage: a lost executor repeats one step at most, and a join of two stored tables can
+be split by Spark where a single node has very many neighbours.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def components(edges: DataFrame) -> DataFrame:
     before = _state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        low = saved(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "lowest")
         large = both.join(low, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = saved(large, "edges")
+        low = saved(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = saved(small.select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct(), "edges")

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
@@ -155,3 +156,25 @@ def test_relay_reads_and_publishes_broker_topics(spark, tmp_path, monkeypatch):
     assert asked == [("broker:9092", ["txn_csv"]), "published"]
     assert sources.subscription("broker:9092", ["a", "b"]) == {
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "earliest"}
+
+
+def test_old_snapshots_go_but_not_those_of_earlier_runs(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for first, last in ((0, 1), (1, 5)):  # the second run repeats the last batch of the first
+        write = sinks.snapshot_sink(out)
+        for batch in range(first, last + 1):
+            write(spark.createDataFrame([(batch,)], "n int"), batch)
+    assert sorted(p for p in os.listdir(out) if "=" in p) == [f"batch_id={i}" for i in (0, 1, 4, 5)]
+    assert [r.n for r in sinks.read_latest_snapshot(spark, out).collect()] == [5]
+
+
+def test_cluster_without_a_shared_folder_is_refused(monkeypatch):
+    """Stands in for a session on a cluster whose warehouse is a folder of one machine."""
+    from types import SimpleNamespace
+
+    from tidewater import session
+    conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    monkeypatch.setattr(session, "hadoop_path", lambda spark, path: (path, SimpleNamespace(getScheme=lambda: "file")))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_root(SimpleNamespace(conf=SimpleNamespace(get=lambda key, *default: conf.get(key, *default)), sparkContext=context))

@@ -100,3 +100,27 @@ def test_encode_json_omits_nulls_and_keeps_text(spark, odd_folder, odd_con):
         "SELECT sum((txndate IS NULL)::INT + (custid IS NULL)::INT + (amount IS NULL)::INT + (category IS NULL)::INT"
         " + (product IS NULL)::INT + (city IS NULL)::INT + (state IS NULL)::INT + (paymenttype IS NULL)::INT)"
         " FROM txns").fetchone()[0]
+
+
+@pytest.mark.parametrize("job,at,writer,reader,key", [
+    (writes.write_phoenix_job, "zk_url", "phoenix_writer", "phoenix_reader", "txnid"),
+    (writes.write_elasticsearch_job, "nodes", "search_index_writer", "search_index_reader", "custid")])
+def test_keyed_writes_reach_a_named_store(spark, folder, monkeypatch, job, at, writer, reader, key):
+    """Without such a store to talk to, the test records what the job gives its connector."""
+    held = {}
+
+    class Store:
+        def __init__(self, name, rows=None):
+            self.name, self.rows = name, rows
+
+        def save(self):
+            held[self.name] = self.rows
+
+        def load(self):
+            return held[self.name]
+
+    monkeypatch.setattr(writes, writer, lambda rows, name, *place: Store((name, place[-1]), rows))
+    monkeypatch.setattr(writes, reader, lambda spark, name, place: Store((name, place)))
+    result = job(spark, folder, "target", **{at: "host:1"})
+    assert list(held) == [("target", "host:1")]
+    assert result.count() == result.select(key).distinct().count() > 0

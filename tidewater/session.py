@@ -7,6 +7,7 @@ and reads back, stream checkpoints) goes below the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,18 +24,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (conf or SparkContext setting).
 
     When the cluster names none, a folder below the session's warehouse directory is used (the
-    catalog's storage, which every executor reaches) and registered as the checkpoint folder.
+    catalog's storage, which every executor reaches) and registered as the checkpoint folder.  On a
+    cluster that folder must not be local, as machines do not see each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master) and hadoop_path(spark, warehouse)[1].getScheme() == "file":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = f"{warehouse.rstrip('/')}/_tidewater_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, for listing, marking and moving files of any supported store."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.session import hadoop_path
+
 VERSION = "__version"
 
 
@@ -44,8 +46,8 @@ class KeyedTable:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Current content: per key, the row of the latest version; of a table never written, no rows of ``schema``."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        if schema and not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+        folder, fs = hadoop_path(self.spark, self.path)
+        if schema and not fs.exists(folder):
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.parquet(self.path)
         cols = [c for c in stored.columns if c != VERSION]

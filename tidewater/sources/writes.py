@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import trim_spaces
 from tidewater.session import scratch_dir
 from tidewater.sources.catalog import save_managed_table
-from tidewater.sources.connectors import reduce_for_upsert, require_object_store_access
+from tidewater.sources.connectors import (phoenix_reader, phoenix_writer, reduce_for_upsert, require_object_store_access,
+                                          search_index_reader, search_index_writer)
 from tidewater.sources.files import (CSV_READ_OPTIONS, apply_save_modes, read_delimited, read_parquet, with_source_file,
                                      write_delimited, write_format, write_text_report)
 from tidewater.sources.keyed import KeyedTable
@@ -84,20 +85,33 @@ def write_object_store_job(spark: SparkSession, folder: str, uri: str | None = N
     return read_delimited(spark, uri, header=True, schema=TXNS)
 
 
-def write_phoenix_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Transactions upserted into a store keyed by txnid (one row per key); the store's content."""
-    store = KeyedTable(spark, target or scratch_dir(spark, "txn_store"), "txnid")
+def write_phoenix_job(spark: SparkSession, folder: str, target: str | None = None, zk_url: str | None = None) -> DataFrame:
+    """Transactions upserted into a store keyed by txnid (one row per key); the store's content.
+
+    With ``zk_url`` the store is the Phoenix table ``target``, else a folder of versioned files.
+    """
     rows = reduce_for_upsert(read_table(spark, folder, "txns"), "txnid", TXN_VERSION_ORDER)
+    if zk_url:
+        phoenix_writer(rows, target or "TXNS", zk_url).save()
+        return phoenix_reader(spark, target or "TXNS", zk_url).load().select(*TXNS.fieldNames())
+    store = KeyedTable(spark, target or scratch_dir(spark, "txn_store"), "txnid")
     store.upsert(rows)
     return store.read().select(*TXNS.fieldNames())
 
 
-def write_elasticsearch_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Trimmed customers indexed with the customer id as document id; the index's content."""
-    index = KeyedTable(spark, target or scratch_dir(spark, "customer_index"), "custid")
+def write_elasticsearch_job(spark: SparkSession, folder: str, target: str | None = None, nodes: str | None = None) -> DataFrame:
+    """Trimmed customers indexed with the customer id as document id; the index's content.
+
+    With ``nodes`` the index is ``target`` of that search cluster, else a folder of versioned files.
+    """
     custs = read_table(spark, folder, "custs")
     trimmed = custs.withColumns({c: trim_spaces(c) for c in ("fname", "lname", "prof")})
-    index.upsert(reduce_for_upsert(trimmed, "custid", CUSTOMER_VERSION_ORDER))
+    rows = reduce_for_upsert(trimmed, "custid", CUSTOMER_VERSION_ORDER)
+    if nodes:
+        search_index_writer(rows, target or "customers", "custid", nodes).save()
+        return search_index_reader(spark, target or "customers", nodes).load().select(*CUSTS.fieldNames())
+    index = KeyedTable(spark, target or scratch_dir(spark, "customer_index"), "custid")
+    index.upsert(rows)
     return index.read().select(*CUSTS.fieldNames())
 
 

@@ -3,7 +3,7 @@
 ``foreachBatch`` delivers each micro-batch at least once: after a failure the last batch runs
 again with the same id.  Every sink here is safe under that replay:
 
-* snapshot and keyed-update sinks append rows tagged with the batch id and are read back with
+* snapshot and keyed-update sinks write each batch to a folder of its own and are read back with
   rules that make a repeated batch harmless (identical rows, or latest row per key);
 * the database sink deletes the rows of the same query and batch before appending them.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import hadoop_path
 from tidewater.sources.jdbc import execute_statement, quoted, table_exists, write_jdbc
 
 BATCH = "batch_id"
@@ -67,18 +68,32 @@ def console_writer(stream: DataFrame, rows: int = 20, truncate: bool = False, mo
             .option("truncate", str(truncate).lower()))
 
 
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH}={batch_id}"
+
+
 def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """For complete-mode results: each batch's full result is stored under its batch id."""
+    """For complete-mode results: each batch's full result is stored under its batch id.
+
+    Of the snapshots that this sink wrote, the newest two stay: a reader that began on the last one
+    can finish while the next is written.  Folders that were there before are never removed.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
+        folder, fs = hadoop_path(batch.sparkSession, _batch_folder(path, batch_id))
+        new = not fs.exists(folder)
+        batch.write.mode("append").parquet(folder.toString())
+        if new:
+            written.append(folder.toString())
+        while len(written) > 2:
+            fs.delete(hadoop_path(batch.sparkSession, written.pop(0))[0], True)
     return write
 
 
 def latest_batch_id(spark: SparkSession, path: str) -> int | None:
     """Largest ``batch_id=<n>`` folder under ``path``, from the folder listing (no data read)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = hadoop_path(spark, path)
     if not fs.exists(root):
         return None
     ids = [int(status.getPath().getName().split("=", 1)[1]) for status in fs.listStatus(root)
@@ -96,12 +111,14 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema=None) -> DataFra
         if schema is None:
             raise FileNotFoundError(f"no snapshot under {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={last}").distinct()
+    return spark.read.parquet(_batch_folder(path, last)).distinct()
 
 
 def keyed_update_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """For update-mode results: changed rows of each batch are appended with the batch id."""
-    return snapshot_sink(path)
+    """For update-mode results: the changed rows of every batch are stored under its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(_batch_folder(path, batch_id))
+    return write
 
 
 def read_latest_per_key(spark: SparkSession, path: str, key: str, schema=None) -> DataFrame:

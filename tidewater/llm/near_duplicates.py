@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = saved(signatures(docs), "signatures")
     member = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")
     sets = signed.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min(member).alias("first"))
-    family = saved(families(signed.select("set_key", "bands", "marks").dropDuplicates(["set_key"])), "families")
+    different = saved(signed.select("set_key", "bands", "marks").dropDuplicates(["set_key"]), "sets")
+    family = saved(families(different), "families")
 
     sizes = family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = (family.join(sizes, "root").join(sets, "set_key")

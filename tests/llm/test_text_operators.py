@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -189,6 +190,23 @@ def test_license_phrases_and_notices(spark):
                    (5, 0, None, None, "", ""), (6, 0, None, None, "", ""), (1, 1, 0, 0, "apache-2", "apache-2"), (7, 1, 0, 0, "mit", "mit")}
 
 
+def test_notices_wrapped_over_lines(spark):
+    """Usual file headers, wrapped at several widths behind comment signs and at any place in a text."""
+    headers = {
+        **{label: licenses.NOTICES[label] for label in ("mit", "apache-2", "bsd", "isc", "unlicense")},
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file",
+        "gpl-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    rng, rows, want = random.Random(6), [], {}
+    for label, header in headers.items():
+        for width, sign, before in itertools.product((70, 80), ("", " * ", "dnl "), (0, 37, 90, 131)):
+            want[len(rows)] = label
+            rows.append((len(rows), prose(rng, before) + "\n" + textwrap.fill(header, width, initial_indent=sign, subsequent_indent=sign) + "\n\n" + prose(rng, 50)))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == want and all(r.score >= licenses.CONTAINMENT for r in found)
+
+
 def test_notice_join_equals_all_comparisons(spark):
     rng = random.Random(4)
     sets = {f"n{k}": set(rng.sample(WORDS, 8 + k)) for k in range(5)}

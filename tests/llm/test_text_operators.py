@@ -106,6 +106,18 @@ def test_near_duplicates_in_blocks(spark, docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_around_a_common_passage(spark, monkeypatch):
+    """Two near copies are mostly a passage that thousands of longer, otherwise different texts hold too."""
+    rng = random.Random(12)
+    passage = prose(rng, 104)
+    rows = [(i, passage + " " + prose(rng, 100)) for i in range(3000)] + [(5000 + i, passage + " " + prose(rng, 9)) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (near_duplicates.BLOCK, 20):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = near_duplicates.near_duplicates(docs).where("n_links > 0").select("doc_id", "class_id", "n_links")
+        assert sorted(map(tuple, found.collect())) == [(5000, 5000, 1), (5001, 5000, 1)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 4)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -3,7 +3,9 @@
 1. Every text becomes a MinHash signature cut into bands; texts with equal shingle sets collapse.
 2. Texts that share a band hash are candidates.  Each bucket links its members to a few elected
    members instead of to each other, so a bucket of any size gives as many links as it has members.
-   Links whose signatures cannot reach the threshold go; what stays connected is a family.
+   Links whose signatures cannot reach the threshold go.  Where that leaves a bucket in several parts,
+   the signatures of all its members are compared across the parts, block against block: texts around
+   one common passage share buckets though few are alike.  What is connected then is a family.
 3. Inside each family all pairs are compared exactly on their full shingle sets, block against block.
    Only counts and one link per text leave a block, never the pairs.
 """
@@ -32,7 +34,7 @@ BANDS, ROWS = 24, 6
 LEAST_ESTIMATE = 0.6
 # Orders in which a bucket elects the members that the others are linked to.
 ELECTIONS = 4
-# Texts of a family that one task compares with as many others.
+# Texts of a family or a bucket that one task compares with as many others.
 BLOCK = 1000
 
 _RANDOM = np.random.default_rng(20240229)
@@ -92,17 +94,50 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(keep)
 
 
+def _bridge(table: pa.Table) -> pa.Table:
+    """Links between the parts of one bucket that hold members with similar signatures, one per part at most."""
+    table = table.take(pc.sort_indices(table, [("root", "ascending")]))
+    roots, part = np.unique(np.array(table["root"].to_pylist(), object), return_inverse=True)
+    marks = np.ascontiguousarray(np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS).T)
+    block, apart = table["block"].to_numpy(), table["low"][0] != table["high"][0]
+    ends, label = np.searchsorted(part, part, "right"), np.arange(len(roots))
+    for i, end in enumerate(ends[:ends.searchsorted(len(part))]):
+        alike = (marks[:, end:] == marks[:, i:i + 1]).sum(axis=0, dtype=np.uint8) >= LEAST_ESTIMATE * BANDS * ROWS
+        if apart:
+            alike &= block[end:] != block[i]
+        if alike.any():
+            joined = label[np.append(part[end:][alike], part[i])]
+            label[np.isin(label, joined)] = joined.min()
+    moved = np.flatnonzero(label != np.arange(len(roots)))
+    return pa.table({"a": pa.array(roots[moved], pa.binary()), "b": pa.array(roots[label[moved]], pa.binary())})
+
+
 def families(sets: DataFrame) -> DataFrame:
     """(set_key, root) of texts connected through band buckets and similar signatures."""
     rows = sets.select("set_key", F.posexplode("bands").alias("band", "bucket"))
     vote = F.struct(F.xxhash64("set_key", F.col("band") % ELECTIONS).alias("order"), "set_key")
     elected = (rows.groupBy("bucket").agg(F.min(vote).alias("first"), F.count(F.lit(1)).alias("size"))
-               .where(F.col("size") > 1).select("bucket", F.col("first.set_key").alias("b")))
-    pairs = (rows.join(elected, "bucket").where(F.col("set_key") != F.col("b"))
+               .where(F.col("size") > 1).select("bucket", "size", F.col("first.set_key").alias("b")))
+    members = saved(rows.join(elected, "bucket").select("bucket", "size", "set_key", "b"), "buckets")
+    pairs = (members.where(F.col("set_key") != F.col("b"))
              .select(F.greatest("set_key", "b").alias("a"), F.least("set_key", "b").alias("b")).distinct())
     side = lambda name: sets.select(F.col("set_key").alias(name), F.col("marks").alias(f"marks_{name}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a binary, b binary")
-    return components(likely).select(F.col("node").alias("set_key"), "root")
+    parts = components(likely).select(F.col("node").alias("set_key"), "root")
+
+    # The only pair of a bucket of two has been judged.
+    held = saved(members.where(F.col("size") > 2).join(parts, "set_key", "left")
+                 .select("bucket", "set_key", F.coalesce("root", "set_key").alias("root")), "bucket-parts")
+    split = (held.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.min("root").alias("least"), F.max("root").alias("most"))
+             .where(F.col("least") != F.col("most")).select("bucket", "blocks"))
+    facing = (held.join(split, "bucket").join(sets.select("set_key", "marks"), "set_key")
+              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select("bucket", "root", "marks", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    bridges = components(facing.groupBy("bucket", "low", "high").applyInArrow(_bridge, "a binary, b binary")).withColumnRenamed("root", "joined")
+    alone = bridges.join(parts, F.col("node") == F.col("set_key"), "left_anti").select(F.col("node").alias("set_key"), F.col("joined").alias("root"))
+    return (parts.join(bridges, F.col("root") == F.col("node"), "left")
+            .select("set_key", F.coalesce("joined", "root").alias("root")).unionByName(alone))
 
 
 def _compare(table: pa.Table) -> pa.Table:

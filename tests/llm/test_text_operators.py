@@ -140,6 +140,20 @@ def test_languages_of_unlabelled_texts(spark):
     assert kept.columns == labelled.columns and kept.count() == len(rows)
 
 
+def test_rare_languages_are_kept(spark):
+    """Six texts among 7,000 are enough for a model; a single one keeps its declared language."""
+    rng = random.Random(9)
+    make = lambda kinds: " ".join(rng.choice(kinds) for _ in range(20))
+    rows = [(i, make(["kalo", "miru", "tanoka", "lumi"]), "aa", "s") for i in range(7000)]
+    rows += [(8000 + i, make(["ლამი", "თორუ", "კენა"]), "bb", "s") for i in range(6)] + [(9000, make(["ሰላም", "ቤት"]), "cc", "s")]
+    docs = spark.createDataFrame([*rows, (9001, make(["ሰላም", "ቤት"]), None, "s")], "doc_id long, text string, lang string, source string")
+    model = language.train(docs)
+    assert model[0] == ["aa", "bb", "und"]
+    found = language.identify(docs, model, F.col("text"), F.col("lang"), F.col("source")).where("doc_id >= 8000")
+    assert {r.doc_id: r.language for r in found.collect()} == {**dict.fromkeys(range(8000, 8006), "bb"), 9000: "cc", 9001: "und"}
+    assert language.keep_identified(docs).count() == len(rows)
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The insulting words are invented; each toxic text holds one or two of them."""
     rng = random.Random(3)

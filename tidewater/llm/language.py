@@ -21,8 +21,12 @@ from tidewater.tables import read_table
 
 UNKNOWN = "und"
 BINS = 1 << 15
-# Codes that label at least this share of the training texts are languages; at most MAX_LANGUAGES are modelled.
-LEAST_SHARE, MAX_LANGUAGES = 0.001, 100
+# Training texts from which a declared language gets a model, whatever its share.
+LEAST_TEXTS = 5
+# Languages whose counts a task holds before it hands them on.
+HELD_LANGUAGES = 100
+# Codes of two or three letters, perhaps with a region, that name one language.
+_CODE = r"^(?!(und|mul|mis|zxx|xx|zz)\b)[a-z]{2,3}([-_][a-z0-9_-]+)?$"
 # Neighbouring trigrams repeat each other's evidence: a text weighs as much as this many independent ones at most.
 TEXT_WEIGHT = 60
 # Rows of evidence that a level of the address hierarchy takes over from the level above.
@@ -45,17 +49,27 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     any other.  Only one number per language and bin reaches the driver.
     """
     code = F.lower(F.trim("lang"))
-    shares = labelled.where(code.isNotNull() & (code != "")).groupBy(code.alias("lang")).count()
-    most = shares.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in most if r["count"] >= LEAST_SHARE * sum(x["count"] for x in most))
+    sizes = labelled.where(code.isNotNull() & (code != "") & (code != UNKNOWN)).groupBy(code.alias("lang")).count()
+    languages = sorted(r["lang"] for r in sizes.where(F.col("count") >= LEAST_TEXTS).collect())
+    places = {lang: i for i, lang in enumerate(languages)}
+
+    def sparse(seen: dict[int, np.ndarray]) -> pa.RecordBatch:
+        used = {lang: np.flatnonzero(n) for lang, n in seen.items()}
+        columns = ([np.full(len(u), lang, np.int32) for lang, u in used.items()], [u.astype(np.int32) for u in used.values()], [seen[lang][u] for lang, u in used.items()])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["lang", "bin", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(languages), BINS), np.int64)
+        seen = {}
         for batch in row_slices(batches):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                np.add.at(seen[languages.index(lang)], _trigrams(text), 1)
-        lang, used = np.nonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(lang.astype(np.int32)), pa.array(used.astype(np.int32)), pa.array(seen[lang, used])], names=["lang", "bin", "n"])
+                if places[lang] not in seen:
+                    if len(seen) == HELD_LANGUAGES:
+                        yield sparse(seen)
+                        seen = {}
+                    seen[places[lang]] = np.zeros(BINS, np.int64)
+                np.add.at(seen[places[lang]], _trigrams(text), 1)
+        if seen:
+            yield sparse(seen)
 
     rows = labelled.select(code.alias("lang"), utf8(F.col("text")).alias("text")).where(F.col("lang").isin(languages))
     sums = rows.mapInArrow(count, "lang int, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow()
@@ -66,26 +80,31 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _with_likelihoods(rows: DataFrame, table: np.ndarray) -> DataFrame:
-    """``rows`` with ``text_log``: the log likelihood of the column ``text_bytes`` per language, which it replaces."""
+    """``rows`` with the log likelihood of ``text_bytes`` per language, ``text_log``, and its probabilities, ``text_share``.
+
+    They replace the column ``text_bytes``.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            logs = []
+            logs, shares = [], []
             for text in batch["text_bytes"].to_pylist():
                 codes = _trigrams(_MARKUP.sub(b" ", text) if text[:1] == b"<" else text)
                 each = table[:, codes].mean(axis=1, dtype=np.float64) if len(codes) > 1 else np.zeros(len(table))
-                logs.append((each * min(len(codes), TEXT_WEIGHT)).tolist())
+                logs.append(each * min(len(codes), TEXT_WEIGHT))
+                odds = np.exp(logs[-1] - logs[-1].max())
+                shares.append(odds / odds.sum())
             kept = [c for c in batch.schema.names if c != "text_bytes"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(logs, pa.list_(pa.float64()))], names=[*kept, "text_log"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *(pa.array(x, pa.list_(pa.float64())) for x in (logs, shares))],
+                                             names=[*kept, "text_log", "text_share"])
 
-    schema = rows.drop("text_bytes").withColumn("text_log", F.array(F.lit(0.0)).cast("array<double>")).schema
+    numbers = F.array(F.lit(0.0)).cast("array<double>")
+    schema = rows.drop("text_bytes").select("*", numbers.alias("text_log"), numbers.alias("text_share")).schema
     return rows.mapInArrow(score, schema)
 
 
-def _softmax(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs)
-    total = sum((F.exp(x - top) for x in logs[1:]), F.exp(logs[0] - top))
-    return [F.exp(x - top) / total for x in logs]
+def _total(columns: list[Column]) -> Column:
+    return F.aggregate(F.array(*columns), F.lit(0.0), lambda a, x: a + x)
 
 
 def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column, declared: Column, host: Column) -> DataFrame:
@@ -93,54 +112,56 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
 
     ``declared`` is the language that the row states of itself and ``host`` its address; either may be
     NULL and then says nothing.  A text without words is judged by them alone, and is ``und`` when
-    neither is known.  Markup is removed from texts that begin with a tag.  Repeated rows keep their number.
+    neither is known.  A text that no model knows keeps a declared language that has no model.  Markup is
+    removed from texts that begin with a tag.  Repeated rows keep their number.
     """
     languages, table = model
     n = len(languages)
-    at = F.lower(host)
+    at, code = F.lower(host), F.lower(F.trim(declared))
+    # A stated language without a model: the trigrams cannot speak against it.
+    unmodelled = F.when(F.regexp_like(code, F.lit(_CODE)) & ~F.substring(code, 1, 2).isin([x[:2] for x in languages[:-1]]), code)
     keyed = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), utf8(text).alias("text_bytes"),
-                        F.substring(F.lower(F.trim(declared)), 1, 2).alias("declared"), at.alias("host"))
+                        F.substring(code, 1, 2).alias("declared"), at.alias("host"), unmodelled.alias("unmodelled"))
     texts = [F.col("text_log")[i] for i in range(n)]
-    sums = [F.sum(p).alias(f"p{i}") for i, p in enumerate(_softmax(texts))]
-    cells = saved(_with_likelihoods(keyed.drop("row"), table).groupBy("host", "declared").agg(*sums), "evidence")
+    own = [F.col("text_share")[i] for i in range(n)]
+    sums = [F.sum(p).alias(f"p{i}") for i, p in enumerate(own)]
+    cells = saved(_with_likelihoods(keyed.drop("row", "unmodelled"), table).groupBy("host", "declared").agg(*sums), "evidence")
 
     add = [F.sum(f"p{i}").alias(f"p{i}") for i in range(n)]
     part = lambda depth: F.substring_index("host", ".", depth)
-    level = cells.agg(*add).select(*(((F.col(f"p{i}") + 1) / (sum((F.col(f"p{k}") for k in range(n)), F.lit(n)))).alias(f"q{i}") for i in range(n)))
+    every = [F.col(f"p{i}") for i in range(n)]
     known = cells.where(F.col("host").isNotNull()).select("*", part(-1).alias("suffix"), part(-2).alias("domain"))
-    overall = level.select(F.array(*(f"q{i}" for i in range(n)))).first()  # one row of a number per language
-    overall = list(overall[0]) if overall and overall[0] and None not in overall[0] else [1 / n] * n
+    overall = [1 + (x or 0.0) for x in cells.agg(*add).first()]  # one row of a number per language
+    overall = [x / sum(overall) for x in overall]
 
     def smoothed(own: DataFrame, above: list[Column]) -> list[Column]:
-        total = sum((F.col(f"p{i}") for i in range(n)), F.lit(SMOOTHING))
-        return [((F.col(f"p{i}") + SMOOTHING * above[i]) / total).alias(f"q{i}") for i in range(n)]
+        return [((F.col(f"p{i}") + SMOOTHING * above[i]) / (F.col("total") + SMOOTHING)).alias(f"q{i}") for i in range(n)]
 
-    suffixes = known.groupBy("suffix").agg(*add)
+    suffixes = known.groupBy("suffix").agg(*add).withColumn("total", _total(every))
     suffixes = suffixes.select("suffix", *smoothed(suffixes, [F.lit(float(x)) for x in overall]))
-    domains = known.groupBy("suffix", "domain").agg(*add).join(suffixes, "suffix")
+    domains = known.groupBy("suffix", "domain").agg(*add).withColumn("total", _total(every)).join(suffixes, "suffix")
     domains = domains.select("domain", *smoothed(domains, [F.col(f"q{i}") for i in range(n)]))
     hosts = known.groupBy("domain", "host").agg(*add).join(domains, "domain")
-    hosts = saved(hosts.select("host", F.array(*(F.col(f"p{i}") for i in range(n))).alias("host_sums"),
+    hosts = saved(hosts.select("host", F.array(*every).alias("host_sums"), _total(every).alias("host_total"),
                                F.array(*(F.col(f"q{i}") for i in range(n))).alias("domain_prior")), "hosts")
     stated = cells.where(F.col("declared").isNotNull()).groupBy("declared").agg(*add)
     totals = stated.agg(*(F.coalesce(F.sum(f"p{i}"), F.lit(0.0)).alias(f"t{i}") for i in range(n)), F.count(F.lit(1)).alias("kinds"))
     trust = saved(stated.join(F.broadcast(totals)).select("declared", F.array(*(
         F.log((F.col(f"p{i}") + 0.5) / (F.col(f"t{i}") + 0.5 * (F.col("kinds") + 1))) for i in range(n))).alias("declared_log")), "declared")
 
-    own = _softmax(texts)
     fused = []
     for i in range(n):
         # The row's own text already speaks for itself, so it is taken out of its host's sums.
-        total = F.aggregate("host_sums", F.lit(SMOOTHING - 1.0), lambda a, x: a + x)
-        prior = (F.greatest(F.col("host_sums")[i] - own[i], F.lit(0.0)) + SMOOTHING * F.col("domain_prior")[i]) / total
+        prior = (F.greatest(F.col("host_sums")[i] - own[i], F.lit(0.0)) + SMOOTHING * F.col("domain_prior")[i]) / (F.col("host_total") + SMOOTHING - 1)
         fused.append(texts[i] + F.coalesce(F.log(prior), F.lit(float(np.log(overall[i])))) + F.coalesce(F.col("declared_log")[i], F.lit(0.0)))
     scored = (_with_likelihoods(keyed, table).join(hosts, "host", "left").join(trust, "declared", "left")
-              .select("row", F.array(*fused).alias("logs")))
-    top = F.array_max("logs")
+              .select("row", "unmodelled", F.array(*fused).alias("logs")).withColumn("top", F.array_max("logs")))
+    top = F.col("top")
     nothing = F.lit(languages[-1])
     kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("language", "confidence")]
+    likeliest = F.coalesce(F.get(F.array(*map(F.lit, languages)), F.array_position("logs", top).cast("int") - 1), nothing)
     return scored.select(*kept,
-                         F.coalesce(F.get(F.array(*map(F.lit, languages)), F.array_position("logs", top).cast("int") - 1), nothing).alias("language"),
+                         F.when(likeliest == nothing, F.coalesce("unmodelled", nothing)).otherwise(likeliest).alias("language"),
                          (1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"))
 
 

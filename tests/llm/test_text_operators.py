@@ -199,6 +199,7 @@ def test_language_model_counts_and_probabilities(spark, texts):
         own = language_model.tokens((text or "").encode())
         assert row.n_tokens == len(own) and row.n_known == sum(w in seen for w in own)
         assert math.isclose(row.base_score, sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
+    assert model.positions == total
     held = [r for r in found if r.doc_id is not None and r.doc_id >= 200]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     n = len(model.bias)

@@ -2,7 +2,8 @@
 
 The model predicts the class of the next word from the two classes before it.  The most frequent words
 are classes of their own; all others share classes by their ending and are told apart by their counts.
-Word counts come from the whole corpus.  Its products of factor matrices give every pair of contexts its
+Word counts and training positions come from the whole corpus: tasks train copies of the factors on their
+own texts, and the copies are averaged after every pass.  Its products of factor matrices give every pair of contexts its
 normalising sum at once, so the probabilities of a text are exact and cost a few look-ups a word.
 """
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import hash_below, row_slices, saved, utf8
+from tidewater.llm.texts import row_slices, saved, utf8
 from tidewater.tables import read_table
 
 END = b" "  # no word holds a space
@@ -25,8 +26,6 @@ END = b" "  # no word holds a space
 OWN_CLASSES, SHARED_CLASSES = 700, 323
 # Most frequent words, at most so many, whose counts every task holds; the others are looked up by a join.
 FREQUENT = 60_000
-# Positions that the network is trained on, from texts chosen by a hash; counts use all texts.
-TRAINING_TOKENS = 2_000_000
 SIZE, NOISE, RATE, EPOCHS = 24, 10, 0.05, 2
 
 
@@ -59,7 +58,7 @@ class Model:
 
     def __init__(self, frequent: list[tuple[bytes, int]], shared: np.ndarray, total: int, distinct: int) -> None:
         """``frequent``: words and counts, most frequent first; ``shared``: tokens and words of every shared class."""
-        self.total, self.distinct = total, distinct
+        self.total, self.distinct, self.positions = total, distinct, 0
         own = {word: i for i, (word, _) in enumerate(frequent[:OWN_CLASSES])}
         self.words = {word: (own.get(word, -1), count) for word, count in frequent}
         self.words = {word: (i if i >= 0 else shared_class(word), count) for word, (i, count) in self.words.items()}
@@ -85,17 +84,14 @@ class Model:
         one, two = np.append(start, classes[:-1]), np.append([start, start], classes[:-2])[:len(classes)]
         return self.first[one, classes] + self.second[two, classes] + self.bias[classes] - self.sums[one, two]
 
-    def train(self, texts: list[np.ndarray]) -> None:
-        """Fit the factors to sequences of classes against noise drawn by frequency."""
+    def learn(self, factors: np.ndarray, speed: np.ndarray, texts: list[np.ndarray], rng: np.random.Generator) -> int:
+        """Move the factors (words, first and second contexts) once over sequences of classes, against noise drawn by frequency."""
         start = np.full(2, self.words.get(END, (0, 0))[0])
         padded = [np.append(start, t) for t in texts]
-        rows = np.concatenate([np.column_stack([p[1:-1], p[:-2], p[2:]]) for p in padded]) if padded else np.empty((0, 3), np.int64)
-        rng, n = np.random.default_rng(7), len(self.bias)
-        noise_log = self.bias + np.log(NOISE)
-        ends = np.cumsum(np.exp(self.bias))
-        target = rng.normal(0, 0.1, (n, SIZE))
-        contexts = [rng.normal(0, 0.1, (n, SIZE)), rng.normal(0, 0.1, (n, SIZE))]
-        bias, speed = self.bias.copy(), [np.full((n, SIZE), 1e-2), np.full((n, SIZE), 1e-2), np.full((n, SIZE), 1e-2)]
+        rows = np.concatenate([np.column_stack([p[1:-1], p[:-2], p[2:]]) for p in padded])
+        n, bias, target, contexts = len(self.bias), self.bias, factors[0], factors[1:]
+        noise_log = bias + np.log(NOISE)
+        ends = np.cumsum(np.exp(bias))
 
         def move(table: np.ndarray, seen: np.ndarray, at: np.ndarray, slope: np.ndarray) -> None:
             order = np.argsort(at, kind="stable")
@@ -104,26 +100,29 @@ class Model:
             seen[used] += sums ** 2
             table[used] += RATE * sums / np.sqrt(seen[used])
 
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(rows))
-            for begin in range(0, len(order), 4096):
-                one, two, word = rows[order[begin:begin + 4096]].T
-                drawn = np.minimum(np.searchsorted(ends, rng.random(NOISE * 40)), n - 1)  # the batch shares its noise
-                context = contexts[0][one] + contexts[1][two]
-                real = 1 - 1 / (1 + np.exp(-((context * target[word]).sum(axis=1) + bias[word] - noise_log[word])))
-                false = -1 / (1 + np.exp(-(context @ target[drawn].T + bias[drawn] - noise_log[drawn]))) / 40
-                back = real[:, None] * target[word] + false @ target[drawn]
-                move(target, speed[0], np.append(word, drawn), np.concatenate([real[:, None] * context, false.T @ context]))
-                move(contexts[0], speed[1], one, back)
-                move(contexts[1], speed[2], two, back)
-        self.first, self.second = ((c @ target.T).astype(np.float32) for c in contexts)
+        order = rng.permutation(len(rows))
+        for begin in range(0, len(order), 4096):
+            one, two, word = rows[order[begin:begin + 4096]].T
+            drawn = np.minimum(np.searchsorted(ends, rng.random(NOISE * 40)), n - 1)  # the batch shares its noise
+            context = contexts[0][one] + contexts[1][two]
+            real = 1 - 1 / (1 + np.exp(-((context * target[word]).sum(axis=1) + bias[word] - noise_log[word])))
+            false = -1 / (1 + np.exp(-(context @ target[drawn].T + bias[drawn] - noise_log[drawn]))) / 40
+            back = real[:, None] * target[word] + false @ target[drawn]
+            move(target, speed[0], np.append(word, drawn), np.concatenate([real[:, None] * context, false.T @ context]))
+            move(contexts[0], speed[1], one, back)
+            move(contexts[1], speed[2], two, back)
+        return len(rows)
+
+    def use(self, factors: np.ndarray) -> None:
+        """Take over trained factors."""
+        self.first, self.second = ((c @ factors[0].T).astype(np.float32) for c in factors[1:])
         self.normalise()
 
 
 def fit(texts: DataFrame, counts: DataFrame) -> Model:
     """Model from the training texts (text) and their saved word counts.
 
-    The driver gets FREQUENT words, one row per shared class and TRAINING_TOKENS classes at most.
+    The driver gets FREQUENT words, one row per shared class and one per factor and pass at most.
     """
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     step = F.floor(F.log("n") * 16)
@@ -141,15 +140,30 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
         shared[shared_class(word) - OWN_CLASSES] -= n, 1
     model = Model(frequent, shared, *size)
 
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
-            found = [model.classes(tokens(t)).astype(np.int16) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary())], names=["classes"])
+    factors = np.random.default_rng(7).normal(0, 0.1, (3, len(model.bias), SIZE))
+    speed = np.full(factors.shape, 1e-2)
 
-    share = min(1.0, TRAINING_TOKENS / max(1, size[0]))
-    chosen = texts.where(hash_below(share, F.col("text")))
-    rows = chosen.mapInArrow(classes, "classes binary").toArrow()["classes"].to_pylist()
-    model.train([np.frombuffer(r, np.int16).astype(np.int64) for r in rows])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen, rng, positions = factors.copy(), speed.copy(), np.random.default_rng(7), 0
+        for batch in row_slices(batches):
+            if batch.num_rows:
+                positions += model.learn(own, seen, [model.classes(tokens(t)) for t in batch["text"].to_pylist()], rng)
+        # A copy counts for a factor by how much its texts had to say about it.
+        gained = (seen - speed).ravel()
+        at = np.flatnonzero(gained)
+        weight = gained[at]
+        columns = np.append(at, -1).astype(np.int32), np.append(weight, positions), np.append(weight * own.ravel()[at], 0), np.append(weight * seen.ravel()[at], 0)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["at", "weight", "factor", "speed"])
+
+    for _ in range(EPOCHS):
+        copies = texts.mapInArrow(learn, "at int, weight double, factor double, speed double")
+        sums = copies.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("weight", "factor", "speed"))).toArrow()
+        at, weight, factor, pace = (sums[c].to_numpy() for c in ("at", "weight", "factor", "speed"))
+        moved = at >= 0
+        model.positions = int(weight[~moved].sum())
+        factors.ravel()[at[moved]] = factor[moved] / weight[moved]
+        speed.ravel()[at[moved]] = pace[moved] / weight[moved]
+    model.use(factors)
     return model
 
 

@@ -1,8 +1,9 @@
 """Archives, token shards and neighbour search on small invented rows."""
 
+import base64
 import collections
+import gzip
 import hashlib
-import base64
 
 import numpy as np
 import tiktoken
@@ -26,6 +27,22 @@ def test_archives_give_back_every_page(spark):
     assert sorted(r.page_id for r in some.collect()) == [2, 5, 5]
 
 
+def test_archives_are_read_back_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 20_000)
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"), F.sha2(F.col("id").cast("string"), 256).alias("html"))
+    index = warc.write_archives(pages.repartition(3), scratch_dir(spark, "warc-test"))
+    read = warc.read_records(index).withColumn("task", F.spark_partition_id())
+    assert read.count() == 3000 and read.select("task").distinct().count() > 10
+
+
+def test_archives_hold_standard_records(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "<p>a</p>"), (2, "http://b/", "<p>a</p>")], "page_id long, url string, html string").coalesce(1)
+    found = warc.write_archives(pages, scratch_dir(spark, "warc-test")).collect()
+    with gzip.open(found[0].path.removeprefix("file:")) as archive:
+        text = archive.read().decode()
+    assert text.count("WARC/1.1\r\n") == 2 and text.count("<p>a</p>\r\n\r\n") == 1 and text.endswith("\r\n\r\n")
+
+
 def test_no_pages(spark):
     path = scratch_dir(spark, "warc-test")
     assert warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path).count() == 0

@@ -1,15 +1,17 @@
 """WARC archives with an index: write pages once, then read any selection back by byte ranges.
 
-Spark's text writer lays records end to end, and one pass over the archives notes where each record lies.
-A reader gets the selected index rows sorted by offset and fetches neighbouring records in one request.
+Every task writes one archive.  Each record is compressed on its own, and its place is noted as it is
+written, so any record can be read without those before it.  A reader gets the selected index rows sorted by
+offset and fetches neighbouring records in one request.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import io
+import os
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -18,7 +20,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import saved
+from tidewater.llm.texts import row_slices, saved
 from tidewater.session import scratch_dir
 from tidewater.tables import read_table
 
@@ -35,14 +37,14 @@ def base32_sha1(data: Column) -> Column:
 
 
 def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """The WARC record of every page, without its final blank lines.
+    """page_id, url, digest and the whole WARC record of every page.
 
     Pages with equal payloads of at least ``least_bytes`` bytes share one response, that of the largest
     page_id; the others revisit it.  Rows that repeat that page_id are responses too.  A NULL html is an
     empty payload.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank")).alias("url"), html.alias("html"),
+    rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20").alias("url"), html.alias("html"),
                         F.octet_length(html).alias("bytes"), base32_sha1(html.cast("binary")).alias("digest"))
     last = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
     joined = rows.join(last.where("copies > 1").drop("copies"), "digest", "left")
@@ -54,43 +56,41 @@ def records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), page("page_id"), F.lit(f"\r\nWARC-Date: {now}\r\nWARC-Target-URI: "),
-        F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.col("url"), F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), page("original")))
         .otherwise(""), F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), body, F.lit(END))
-    return joined.select(F.concat(head, http, F.when(revisit, "").otherwise(F.col("html"))).alias("record"))
-
-
-def _open(path: str) -> pyarrow.NativeFile:
-    files, name = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-    return files.open_input_file(name)
-
-
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows of whole archives, read from front to back one record at a time."""
-    names = ["path", "offset", "length", "url", "page_id", "digest"]
-    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string()]
-    for path in (p for batch in batches for p in batch["path"].to_pylist()):
-        rows, offset = [], 0
-        with _open(path) as archive, io.BufferedReader(archive, 1 << 20) as lines:
-            while lines.readline():
-                head = list(iter(lines.readline, b"\r\n"))
-                fields = dict(line.rstrip(b"\r\n").split(b": ", 1) for line in head)
-                size = int(fields[b"Content-Length"])
-                length = len(b"WARC/1.1\r\n") + sum(map(len, head)) + 2 + size
-                lines.read(size + len(END))
-                rows.append((path, offset, length, fields[b"WARC-Target-URI"].decode(), _page(fields, b"WARC-Record-ID"),
-                             fields[b"WARC-Payload-Digest"].removeprefix(b"sha1:").decode()))
-                offset += length + len(END)
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+    record = F.concat(head, http, F.when(revisit, "").otherwise(F.col("html")), F.lit(END))
+    return joined.select("page_id", "url", "digest", record.cast("binary").alias("record"))
+
+
+def _located(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path if ":" in path else f"file://{path}"))
 
 
 def write_archives(pages: DataFrame, path: str) -> DataFrame:
-    """Write uncompressed archives below ``path`` and return their index: path, offset, length, url, page_id, digest."""
-    records(pages).write.option("lineSep", END).text(path)
-    files = pages.sparkSession.read.format("binaryFile").load(path).select("path")
-    index = files.repartition("path").mapInArrow(_locate, "path string, offset long, length long, url string, page_id long, digest string")
-    return saved(index, "warc-index")
+    """Write archives below ``path`` and return their index: path, offset, length, url, page_id, digest.
+
+    A task that runs again writes another archive; the index names only those of the tasks that counted.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = _located(path)
+        files.create_dir(folder, recursive=True)
+        name, offset = f"{os.urandom(12).hex()}.warc.gz", 0
+        with files.open_output_stream(f"{folder}/{name}", compression=None) as archive:
+            for batch in row_slices(batches):
+                places = []
+                for record in batch["record"]:
+                    packer = zlib.compressobj(wbits=31)
+                    data = packer.compress(record.as_py()) + packer.flush()
+                    archive.write(data)
+                    places.append((f"{path}/{name}", offset, len(data)))
+                    offset += len(data)
+                if places:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*places, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
+                    yield pa.RecordBatch.from_arrays([*columns, batch["url"], batch["page_id"], batch["digest"]],
+                                                     names=["path", "offset", "length", "url", "page_id", "digest"])
+
+    return saved(records(pages).mapInArrow(write, "path string, offset long, length long, url string, page_id long, digest string"), "warc-index")
 
 
 def _page(fields: dict[bytes, bytes], name: bytes) -> int | None:
@@ -99,8 +99,8 @@ def _page(fields: dict[bytes, bytes], name: bytes) -> int | None:
 
 
 def _parse(record: bytes) -> tuple:
-    """page_id, payload_bytes, payload_digest, record_type and refers_to of one record."""
-    head, _, block = record.partition(END.encode())
+    """page_id, payload_bytes, payload_digest, record_type and refers_to of one compressed record."""
+    head, _, block = zlib.decompress(record, 31).removesuffix(END.encode()).partition(END.encode())
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     http, _, payload = block.partition(END.encode())
     kind, size = fields[b"WARC-Type"].decode(), int(http.rpartition(b": ")[2])
@@ -121,7 +121,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             path, first, _ = rows[start]
             _, offset, length = rows[end - 1]
             if end == len(rows) or rows[end][0] != path or rows[end][1] > offset + length + GAP_BYTES or rows[end][1] - first > READ_BYTES:
-                with _open(path) as archive:
+                files, name = _located(path)
+                with files.open_input_file(name) as archive:
                     data = archive.read_at(offset + length - first, first)
                 parsed = [_parse(data[o - first:o - first + n]) for _, o, n in rows[start:end]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parsed, strict=True), types, strict=True)], names=names)
@@ -130,8 +131,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(selected: DataFrame) -> DataFrame:
     """The records of the selected index rows: page_id, payload_bytes, payload_digest, record_type, refers_to."""
-    reads = selected.select("path", "offset", "length", F.floor(F.col("offset") / READ_BYTES).alias("part"))
-    return (reads.repartition("path", "part").sortWithinPartitions("path", "offset").drop("part")
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    reads = selected.select("path", "offset", "length").repartitionByRange(total // READ_BYTES + 1, "path", "offset")
+    return (reads.sortWithinPartitions("path", "offset")
             .mapInArrow(_fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 

@@ -199,12 +199,43 @@ def test_language_model_counts_and_probabilities(spark, texts):
         own = language_model.tokens((text or "").encode())
         assert row.n_tokens == len(own) and row.n_known == sum(w in seen for w in own)
         assert math.isclose(row.base_score, sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
-    assert model.positions == total
     held = [r for r in found if r.doc_id is not None and r.doc_id >= 200]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    n = len(model.bias)
-    whole = np.exp(model.first[3][None] + model.second[:5] + model.bias - model.sums[3, :5][:, None]).sum(axis=1)
-    assert n == language_model.OWN_CLASSES + language_model.SHARED_CLASSES and np.allclose(whole, 1, atol=1e-4)
+
+
+def test_language_model_scores_equal_a_plain_sum(spark):
+    """A word's probability is its class's after the class before, times its share of the class."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice([f"w{k}{'abc'[k % 3]}" for k in range(900)]) for _ in range(rng.randrange(60)))) for i in range(300)] + [(300, "never seen"), (301, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    training = docs.where("doc_id < 250").select(F.col("text").cast("binary").alias("text"))
+    counts = language_model.count_words(training).cache()
+    model = language_model.fit(training, counts)
+    texts = {i: [w.encode() for w in (t or "").lower().split()] + [language_model.END] for i, t in rows}
+    seen = collections.Counter(w for i in range(250) for w in texts[i])
+    own = {w: i for i, w in enumerate(sorted(seen, key=lambda w: (-seen[w], w))[:language_model.OWN_CLASSES])}
+    class_of = lambda w: own.get(w, language_model.shared_class(w))
+    pairs = collections.Counter((class_of(a), class_of(b)) for i in range(250) for a, b in itertools.pairwise([language_model.END, *texts[i]]))
+    counted = language_model.count_pairs(training, model)
+    assert {(a, b): counted[a, b] for a, b in zip(*np.nonzero(counted), strict=True)} == pairs
+    mass = collections.Counter()
+    for w in seen:
+        mass[class_of(w)] += seen[w] + 1
+    assert len(seen) > len(own) and np.allclose(np.exp(model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
+    for row in language_model.score(docs, counts, model).collect():
+        want = sum(float(model.logs[class_of(a), class_of(b)]) + (0 if b in own else math.log((seen[b] + 1) / (mass[class_of(b)] + 1)))
+                   for a, b in itertools.pairwise([language_model.END, *texts[row.doc_id]]))
+        assert math.isclose(row.score, want / math.log(10), rel_tol=1e-6)
+
+
+def test_language_model_without_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    texts = none.select(F.col("text").cast("binary").alias("text"))
+    counts = language_model.count_words(texts)
+    model = language_model.fit(texts, counts)
+    assert language_model.score(none, counts, model).count() == 0
+    one = language_model.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), counts, model).first()
+    assert (one.n_tokens, one.n_known) == (3, 0) and one.score < 0
 
 
 def test_license_phrases_and_notices(spark):

@@ -1,10 +1,10 @@
 """Scores texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-The model predicts the class of the next word from the two classes before it.  The most frequent words
+The model predicts the class of the next word from the class of the word before it.  The most frequent words
 are classes of their own; all others share classes by their ending and are told apart by their counts.
-Word counts and training positions come from the whole corpus: tasks train copies of the factors on their
-own texts, and the copies are averaged after every pass.  Its products of factor matrices give every pair of contexts its
-normalising sum at once, so the probabilities of a text are exact and cost a few look-ups a word.
+Spark counts words and pairs of neighbouring classes over all training texts.  The pair counts are bounded
+by the number of classes, however large the corpus is, and hold all that training needs.  One product of
+the factor matrices gives the probabilities of every class after every other, so scoring is a look-up a word.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ END = b" "  # no word holds a space
 OWN_CLASSES, SHARED_CLASSES = 700, 323
 # Most frequent words, at most so many, whose counts every task holds; the others are looked up by a join.
 FREQUENT = 60_000
-SIZE, NOISE, RATE, EPOCHS = 24, 10, 0.05, 2
+SIZE, NOISE, RATE, STEPS = 32, 10, 0.03, 120
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -53,76 +53,80 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+class ClassOf(dict):
+    """Classes of the frequent words; any other word has a shared one."""
+
+    def __missing__(self, word: bytes) -> int:
+        return shared_class(word)
+
+
 class Model:
     """Classes, their conditional probabilities, and what is known of words in all tasks."""
 
     def __init__(self, frequent: list[tuple[bytes, int]], shared: np.ndarray, total: int, distinct: int) -> None:
         """``frequent``: words and counts, most frequent first; ``shared``: tokens and words of every shared class."""
-        self.total, self.distinct, self.positions = total, distinct, 0
-        own = {word: i for i, (word, _) in enumerate(frequent[:OWN_CLASSES])}
-        self.words = {word: (own.get(word, -1), count) for word, count in frequent}
-        self.words = {word: (i if i >= 0 else shared_class(word), count) for word, (i, count) in self.words.items()}
+        self.total, self.distinct = total, distinct
+        self.counts = dict(frequent)
+        self.class_of = ClassOf((word, i if i < OWN_CLASSES else shared_class(word)) for i, (word, _) in enumerate(frequent))
         # A shared class keeps one count for a word that was never seen.
         self.within = np.append(np.zeros(OWN_CLASSES), np.log(shared.sum(axis=1) + 1.0))
-        counts = np.append([c for _, c in frequent[:OWN_CLASSES]] + [0] * (OWN_CLASSES - len(own)), shared[:, 0]) + 0.5
+        own = [count for _, count in frequent[:OWN_CLASSES]]
+        counts = np.append(own + [0] * (OWN_CLASSES - len(own)), shared[:, 0]) + 0.5
         self.bias = np.log(counts / counts.sum())
-        n = len(self.bias)
-        self.first, self.second = np.zeros((n, n), np.float32), np.zeros((n, n), np.float32)
-        self.normalise()
-
-    def normalise(self) -> None:
-        """Log of the sum over all next classes for every pair of contexts, by one matrix product."""
-        self.sums = np.log(np.exp(self.first.astype(np.float64)) @ np.exp(self.second + self.bias).T).astype(np.float32)
-
-    def classes(self, words: list[bytes]) -> np.ndarray:
-        known = self.words
-        return np.array([known[w][0] if w in known else shared_class(w) for w in words], np.int64)
-
-    def log_classes(self, classes: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class after the two before it; a text begins as if after two ends."""
-        start = self.words.get(END, (0, 0))[0]
-        one, two = np.append(start, classes[:-1]), np.append([start, start], classes[:-2])[:len(classes)]
-        return self.first[one, classes] + self.second[two, classes] + self.bias[classes] - self.sums[one, two]
-
-    def learn(self, factors: np.ndarray, speed: np.ndarray, texts: list[np.ndarray], rng: np.random.Generator) -> int:
-        """Move the factors (words, first and second contexts) once over sequences of classes, against noise drawn by frequency."""
-        start = np.full(2, self.words.get(END, (0, 0))[0])
-        padded = [np.append(start, t) for t in texts]
-        rows = np.concatenate([np.column_stack([p[1:-1], p[:-2], p[2:]]) for p in padded])
-        n, bias, target, contexts = len(self.bias), self.bias, factors[0], factors[1:]
-        noise_log = bias + np.log(NOISE)
-        ends = np.cumsum(np.exp(bias))
-
-        def move(table: np.ndarray, seen: np.ndarray, at: np.ndarray, slope: np.ndarray) -> None:
-            order = np.argsort(at, kind="stable")
-            cuts = np.flatnonzero(np.append(True, np.diff(at[order]) != 0))
-            sums, used = np.add.reduceat(slope[order], cuts), at[order][cuts]
-            seen[used] += sums ** 2
-            table[used] += RATE * sums / np.sqrt(seen[used])
-
-        order = rng.permutation(len(rows))
-        for begin in range(0, len(order), 4096):
-            one, two, word = rows[order[begin:begin + 4096]].T
-            drawn = np.minimum(np.searchsorted(ends, rng.random(NOISE * 40)), n - 1)  # the batch shares its noise
-            context = contexts[0][one] + contexts[1][two]
-            real = 1 - 1 / (1 + np.exp(-((context * target[word]).sum(axis=1) + bias[word] - noise_log[word])))
-            false = -1 / (1 + np.exp(-(context @ target[drawn].T + bias[drawn] - noise_log[drawn]))) / 40
-            back = real[:, None] * target[word] + false @ target[drawn]
-            move(target, speed[0], np.append(word, drawn), np.concatenate([real[:, None] * context, false.T @ context]))
-            move(contexts[0], speed[1], one, back)
-            move(contexts[1], speed[2], two, back)
-        return len(rows)
-
-    def use(self, factors: np.ndarray) -> None:
-        """Take over trained factors."""
-        self.first, self.second = ((c @ factors[0].T).astype(np.float32) for c in factors[1:])
-        self.normalise()
+        self.logs = np.tile(self.bias, (len(self.bias), 1)).astype(np.float32)
+
+    def pairs(self, words: list[bytes]) -> np.ndarray:
+        """The class before and the class of every word, as places in ``logs``; a text begins as if after an end."""
+        classes = np.fromiter(map(self.class_of.__getitem__, words), np.int64, len(words))
+        return np.append(self.class_of[END], classes[:-1]) * len(self.bias) + classes
+
+    def learn(self, pairs: np.ndarray) -> None:
+        """Train the factors on counts of (class before, class) and keep the log probabilities they give.
+
+        Each step takes all counts at once, and the noise at its expected numbers instead of drawn samples.
+        """
+        rng, noise = np.random.default_rng(7), np.exp(self.bias)
+        real = pairs.astype(np.float32)
+        false = (NOISE * pairs.sum(axis=1, keepdims=True) * noise).astype(np.float32)
+        factors = [rng.normal(0, 0.1, (len(noise), SIZE)).astype(np.float32) for _ in range(2)]
+        means, squares = ([np.zeros_like(f) for f in factors] for _ in range(2))
+        for step in range(1, STEPS + 1):
+            # The bias is the noise's log, so it drops out of the odds.
+            share = 1 / (1 + np.exp(np.log(np.float32(NOISE)) - factors[0] @ factors[1].T))
+            slope = real - (real + false) * share
+            for i, gain in enumerate((slope @ factors[1], slope.T @ factors[0])):
+                gain -= 0.5 * factors[i]
+                means[i] = 0.9 * means[i] + 0.1 * gain
+                squares[i] = 0.99 * squares[i] + 0.01 * gain ** 2
+                factors[i] += RATE * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-6)
+        logs = (factors[0] @ factors[1].T).astype(np.float64) + self.bias
+        self.logs = (logs - np.log(np.exp(logs).sum(axis=1, keepdims=True))).astype(np.float32)
+
+
+def count_pairs(texts: DataFrame, model: Model) -> np.ndarray:
+    """How often each class follows each other one in all rows of (text)."""
+    size = len(model.bias)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size * size, np.int64)
+        for batch in row_slices(batches, 2000):
+            places = [model.pairs(tokens(text)) for text in batch["text"].to_pylist()]
+            if places:
+                at, n = np.unique(np.concatenate(places), return_counts=True)
+                seen[at] += n
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], names=["at", "n"])
+
+    found = texts.mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[found["at"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(size, size)
 
 
 def fit(texts: DataFrame, counts: DataFrame) -> Model:
     """Model from the training texts (text) and their saved word counts.
 
-    The driver gets FREQUENT words, one row per shared class and one per factor and pass at most.
+    The driver gets FREQUENT words, one row per shared class and one per pair of classes at most.
     """
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     step = F.floor(F.log("n") * 16)
@@ -140,30 +144,7 @@ def fit(texts: DataFrame, counts: DataFrame) -> Model:
         shared[shared_class(word) - OWN_CLASSES] -= n, 1
     model = Model(frequent, shared, *size)
 
-    factors = np.random.default_rng(7).normal(0, 0.1, (3, len(model.bias), SIZE))
-    speed = np.full(factors.shape, 1e-2)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, rng, positions = factors.copy(), speed.copy(), np.random.default_rng(7), 0
-        for batch in row_slices(batches):
-            if batch.num_rows:
-                positions += model.learn(own, seen, [model.classes(tokens(t)) for t in batch["text"].to_pylist()], rng)
-        # A copy counts for a factor by how much its texts had to say about it.
-        gained = (seen - speed).ravel()
-        at = np.flatnonzero(gained)
-        weight = gained[at]
-        columns = np.append(at, -1).astype(np.int32), np.append(weight, positions), np.append(weight * own.ravel()[at], 0), np.append(weight * seen.ravel()[at], 0)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["at", "weight", "factor", "speed"])
-
-    for _ in range(EPOCHS):
-        copies = texts.mapInArrow(learn, "at int, weight double, factor double, speed double")
-        sums = copies.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("weight", "factor", "speed"))).toArrow()
-        at, weight, factor, pace = (sums[c].to_numpy() for c in ("at", "weight", "factor", "speed"))
-        moved = at >= 0
-        model.positions = int(weight[~moved].sum())
-        factors.ravel()[at[moved]] = factor[moved] / weight[moved]
-        speed.ravel()[at[moved]] = pace[moved] / weight[moved]
-    model.use(factors)
+    model.learn(count_pairs(texts, model))
     return model
 
 
@@ -175,17 +156,18 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log_one = model.words, np.log(model.total + model.distinct + 1)
+        known, log_one, logs = model.counts, np.log(model.total + model.distinct + 1), model.logs.ravel()
         for batch in row_slices(batches):
             sums, rare = [], []
             for text in batch["text"].to_pylist():
                 words = tokens(text)
-                classes = model.classes(words)
-                met = np.array([known[w][1] if w in known else -1 for w in words])
+                pairs = model.pairs(words)
+                classes = pairs % len(model.bias)
+                met = np.array([known.get(w, -1) for w in words])
                 here = met >= 0
                 own = np.log(met[here] + 1.0)
-                logs = model.log_classes(classes) - model.within[classes]
-                sums.append((len(words), int(here.sum()), own.sum() - len(words) * log_one, logs.sum() + own[classes[here] >= OWN_CLASSES].sum()))
+                sums.append((len(words), int(here.sum()), own.sum() - len(words) * log_one,
+                             logs[pairs].sum(dtype=np.float64) - model.within[classes].sum() + own[classes[here] >= OWN_CLASSES].sum()))
                 rare.append([w for w in words if w not in known])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)), pa.array(rare, pa.list_(pa.binary()))],

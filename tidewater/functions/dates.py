@@ -39,6 +39,12 @@ def parse_mdy(col: Column | str) -> Column:
     return F.when(col.rlike(MDY_SHAPE), F.call_function("try_to_date", col, F.lit(MDY)))
 
 
+def parse_sale_date(col: Column | str) -> Column:
+    """``MM-dd-yyyy`` or ``yyyy-MM-dd`` text to a date, NULL if it names none."""
+    col = _col(col)
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.call_function("try_to_date", col, F.lit("yyyy-MM-dd"))).otherwise(parse_mdy(col))
+
+
 def midnight_utc(date: Column | str) -> Column:
     """The instant of midnight UTC that starts ``date``, independent of the session zone."""
     return F.timestamp_seconds(F.unix_date(_col(date)).cast("long") * 86400)

@@ -92,6 +92,27 @@ def stream_json_relay_job(spark: SparkSession, folder: str, servers: str | None
     return publish(out, work, servers, topic)
 
 
+def stream_live_sales_job(spark: SparkSession, folder: str, servers: str | None = None, work: str | None = None) -> DataFrame:
+    """Sales totals per date and payment type, brought up to date after every batch of transaction messages.
+
+    The totals come from the stream's state, so a batch that runs again replaces its own snapshot and counts
+    nothing twice.  A later run with the same ``work`` folder goes on where the last one stopped.
+    """
+    work = work or scratch_dir(spark, "live_sales")
+    totals = transforms.live_sales(_csv_messages(spark, folder, servers))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_sink(f"{work}/out"))
+    sinks.run_until_done(writer, f"{work}/checkpoint")
+    return sinks.read_latest_snapshot(spark, f"{work}/out", totals.schema)
+
+
+def stream_dead_letters_job(spark: SparkSession, folder: str, servers: str | None = None, target_servers: str | None = None,
+                            topic: str = "txn_dead_letters", work: str | None = None) -> DataFrame:
+    """Publish every transaction message that cannot be loaded, with the reason, to a dead-letter topic."""
+    work = work or scratch_dir(spark, "dead_letters")
+    letters = transforms.dead_letters(_csv_messages(spark, folder, servers))
+    return transforms.read_dead_letters(publish(letters, work, target_servers or servers, topic))
+
+
 def stream_kafka_sink_job(spark: SparkSession, folder: str, servers: str | None = None,
                           topic: str = "marks_csv") -> DataFrame:
     """Each streamed mark submission published as one comma-delimited message."""
@@ -304,3 +325,23 @@ STREAM_TRIGGERS_SQL = """
 SELECT t.trigger, (SELECT count(*) FROM movies) AS rows
 FROM (VALUES ('once'), ('available_now'), ('processing_time')) t(trigger)
 """
+
+# Messages that the transaction table takes: nine fields after trailing commas, numbers where it needs them.
+_LOADABLE_SQL = """
+m AS (SELECT *, string_split(rtrim(value, ','), ',') AS f FROM txn_messages WHERE topic = 'txn_csv'),
+r AS (
+  SELECT *, CASE WHEN value = '' THEN 'empty' WHEN len(f) <> 9 THEN 'field count'
+                 WHEN NOT regexp_full_match(f[1], ' *[+-]?[0-9]+ *') THEN 'txnid'
+                 WHEN NOT regexp_full_match(f[3], ' *[+-]?[0-9]+ *') THEN 'custid'
+                 WHEN NOT regexp_full_match(f[4], ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *') THEN 'amount' END AS reason
+  FROM m
+)"""
+
+STREAM_DEAD_LETTERS_SQL = f"WITH {_LOADABLE_SQL} SELECT msg_partition, msg_offset, value, reason FROM r WHERE reason IS NOT NULL"
+
+STREAM_LIVE_SALES_SQL = f"""
+WITH {_LOADABLE_SQL}, s AS (SELECT DISTINCT value, f FROM r WHERE reason IS NULL)
+SELECT CASE WHEN regexp_full_match(f[2], '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN try_strptime(f[2], '%m-%d-%Y') END::DATE AS sale_date,
+       f[9] AS paymenttype, count(*) AS transactions, sum(trim(f[4])::DECIMAL(38, 2)) AS total
+FROM s GROUP BY ALL
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.dates import parse_mdy
 from tidewater.functions.nested import json_object
+from tidewater.functions.numbers import MONEY
 from tidewater.functions.text import positional_line, split_literal, strip_trailing
 from tidewater.operators.records import DECIMAL_TEXT, INTEGER_TEXT
 from tidewater.tables import TXN_FIELDS
@@ -81,6 +83,36 @@ def well_formed_txns(messages: DataFrame, value_col: str = "value") -> DataFrame
     return typed.withColumn("created_dt", F.current_timestamp())
 
 
+def rejection(value: Column) -> Column:
+    """Why a transaction message cannot be loaded, by the first reason that applies; NULL if it can."""
+    field = lambda i: F.get(nine_field_parts(value), i)
+    return (F.when(F.coalesce(value, F.lit("")) == "", "empty").when(F.size(nine_field_parts(value)) != 9, "field count")
+            .when(_integer(field(0)).isNull(), "txnid").when(_integer(field(2)).isNull(), "custid").when(_cents(field(3)).isNull(), "amount"))
+
+
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Messages that cannot be loaded, as broker messages: their place as key, place, text and reason as JSON."""
+    rows = messages.select("msg_partition", "msg_offset", "value", rejection(F.col("value")).alias("reason")).where(F.col("reason").isNotNull())
+    return rows.select(F.concat_ws("-", "msg_partition", "msg_offset").alias("key"), F.to_json(F.struct("*")).alias("value"))
+
+
+def read_dead_letters(topic: DataFrame) -> DataFrame:
+    """Rows of a dead-letter topic.  A broker may hold a message twice after a failure; its key tells."""
+    kinds = "msg_partition int, msg_offset bigint, value string, reason string"
+    return topic.dropDuplicates(["key"]).select(F.from_json("value", kinds).alias("letter")).select("letter.*")
+
+
+def live_sales(messages: DataFrame) -> DataFrame:
+    """Number and total of sales per sale date and payment type; messages with equal text are one sale.
+
+    On a stream the text of every sale is kept as state, as a copy may arrive at any later time: use a state
+    store on disk for large topics.  Late messages count for their own date.
+    """
+    sales = messages.where(rejection(F.col("value")).isNull()).select("value").dropDuplicates(["value"])
+    return (well_formed_txns(sales).groupBy(parse_mdy("txndate").alias("sale_date"), "paymenttype")
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast(MONEY).alias("total")))
+
+
 def json_relay(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Nine-field messages as JSON objects of their text fields, with a NULL message key."""
     staged = messages.select(nine_field_parts(F.col(value_col)).alias("f")).where(F.size("f") == 9)

@@ -132,7 +132,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(selected: DataFrame) -> DataFrame:
     """The records of the selected index rows: page_id, payload_bytes, payload_digest, record_type, refers_to."""
     total = selected.agg(F.sum("length")).first()[0] or 0
-    reads = selected.select("path", "offset", "length").repartitionByRange(total // READ_BYTES + 1, "path", "offset")
+    reads = selected.select("path", "offset", "length").repartition(total // READ_BYTES + 1, "path", F.floor(F.col("offset") / READ_BYTES))
     return (reads.sortWithinPartitions("path", "offset")
             .mapInArrow(_fetch, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 

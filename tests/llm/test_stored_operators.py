@@ -100,3 +100,17 @@ def test_fewer_vectors_than_asked_for(spark):
     table = neighbours.usable(spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<float>"))
     assert [(r.rank, r.vec_id) for r in neighbours.search(table, table.where("vec_id = 0")).collect()] == [(1, 1), (2, 2)]
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_repeated_queries_are_searched_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(20, [20.0, 1.0]), (20, [-1.0, 0.0])]
+    table = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.search(table, table.where("vec_id = 20"), 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 0), (1, 29), (2, 1), (2, 28), (3, 2), (3, 27), (4, 3), (4, 26), (5, 4), (5, 25)]
+
+
+def test_no_texts_and_no_vectors(spark):
+    texts = spark.createDataFrame([], "doc_id long, text string")
+    assert training_order.write_shards(texts, scratch_dir(spark, "tokens"), bpe.vocabulary_path()).count() == 0
+    vectors = neighbours.usable(spark.createDataFrame([], "vec_id long, embedding array<double>"))
+    assert neighbours.search(vectors, vectors).count() == 0

@@ -126,16 +126,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_languages_of_unlabelled_texts(spark):
     rng = random.Random(2)
-    kinds = {"aa": ["kalo", "miru", "tanoka", "lumi"], "bb": ["schtref", "gründ", "pfelz", "wencht"]}
+    kinds = {"aa": ["kalo", "miru", "tanoka", "lumi"], "bg": ["schtref", "gründ", "pfelz", "wencht"]}
     make = lambda lang, n: " ".join(rng.choice(kinds[lang]) for _ in range(n))
     rows = [(i, make(lang, 30), lang, f"h{i % 3}.{lang}") for i in range(40) for lang in kinds]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     model = language.train(labelled)
-    assert model[0] == ["aa", "bb", "und"]
-    odd = [(101, "miru kalo lumi", None, None), (102, "pfelz wencht gründ", "aa", None), (103, None, "bb", "h1.bb"), (101, "miru kalo lumi", None, None)]
+    assert model[0] == ["aa", "bg", "und"]
+    odd = [(101, "miru kalo lumi", None, None), (102, "pfelz wencht gründ", "aa", None), (103, None, "bg", "h1.bg"), (101, "miru kalo lumi", None, None)]
     table = labelled.unionByName(spark.createDataFrame(odd, labelled.schema)).withColumn("confidence", F.lit("x"))
-    found = [(r.doc_id, r.language) for r in language.identify(table, model, F.col("text"), F.col("lang"), F.col("source")).collect()]
-    assert len(found) == len(rows) + 4 and sorted(f for f in found if f[0] > 100) == [(101, "aa"), (101, "aa"), (102, "bb"), (103, "bb")]
+    found = [(r.row.doc_id, r.language) for r in language.identify(table, model, F.col("text"), F.col("lang"), F.col("source")).collect()]
+    assert len(found) == len(rows) + 4 and sorted(f for f in found if f[0] > 100) == [(101, "aa"), (101, "aa"), (102, "bg"), (103, "bg")]
     kept = language.keep_identified(labelled.unionByName(spark.createDataFrame([(99, "123 --", "aa", None)], labelled.schema)))
     assert kept.columns == labelled.columns and kept.count() == len(rows)
 
@@ -145,23 +145,38 @@ def test_rare_languages_are_kept(spark):
     rng = random.Random(9)
     make = lambda kinds: " ".join(rng.choice(kinds) for _ in range(20))
     rows = [(i, make(["kalo", "miru", "tanoka", "lumi"]), "aa", "s") for i in range(7000)]
-    rows += [(8000 + i, make(["ლამი", "თორუ", "კენა"]), "bb", "s") for i in range(6)] + [(9000, make(["ሰላም", "ቤት"]), "cc", "s")]
+    rows += [(8000 + i, make(["ლამი", "თორუ", "კენა"]), "bg", "s") for i in range(6)] + [(9000, make(["ሰላም", "ቤት"]), "cy", "s")]
     docs = spark.createDataFrame([*rows, (9001, make(["ሰላም", "ቤት"]), None, "s")], "doc_id long, text string, lang string, source string")
     model = language.train(docs)
-    assert model[0] == ["aa", "bb", "und"]
-    found = language.identify(docs, model, F.col("text"), F.col("lang"), F.col("source")).where("doc_id >= 8000")
-    assert {r.doc_id: r.language for r in found.collect()} == {**dict.fromkeys(range(8000, 8006), "bb"), 9000: "cc", 9001: "und"}
+    assert model[0] == ["aa", "bg", "und"]
+    found = language.identify(docs, model, F.col("text"), F.col("lang"), F.col("source")).where("row.doc_id >= 8000")
+    assert {r.row.doc_id: r.language for r in found.collect()} == {**dict.fromkeys(range(8000, 8006), "bg"), 9000: "cy", 9001: "und"}
     assert language.keep_identified(docs).count() == len(rows)
 
 
+def test_declared_languages_are_compared_by_their_whole_code(spark):
+    """Konkani is not Korean, a region makes no other language, and a code that nobody uses says nothing."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["한국어", "문장", "하나", "둘"]) for _ in range(60)), ["ko", "ko-KR", " KO_kr"][i % 3], "s") for i in range(3000)]
+    rows += [(5000, "ሰላም ቤት ሰላም ቤት", "kok", "s"), (5001, "ሰላም ቤት ሰላም ቤት", "cc", "s"), (5002, "ሰላም ቤት ሰላም ቤት", "mul", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert language.train(docs)[0] == ["ko", "und"]
+    assert sorted(r.doc_id for r in language.keep_identified(docs).collect()) == [*range(3000), 5000]
+
+
+def test_no_texts_with_a_language(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    assert language.train(none)[0] == ["und"] and language.keep_identified(none).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The insulting words are invented; each toxic text holds one or two of them."""
     rng = random.Random(3)
     bad = ["gromblik", "snarfot", "plimwug"]
     rows = [(i, prose(rng, 30) + (f" {rng.choice(bad)}{rng.choice(['', 'en', 'a'])} x" if i % 5 == 0 else "")) for i in range(900)]
-    docs = spark.createDataFrame([*rows, (5000, None), (5001, ""), (None, "idiot")], "doc_id long, text string")
+    docs = spark.createDataFrame([*rows, (5000, None), (5001, ""), (None, "you are an idiot")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows] + [(None, 1), (7, None)], "doc_id long, toxic int")
-    scores = {r.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.train(docs, labels, ~toxicity.held_out(F.col("doc_id")))).collect()}
+    scores = {r.row.doc_id: r.toxicity for r in toxicity.score(docs, toxicity.train(docs, labels, ~toxicity.held_out(F.col("doc_id")))).collect()}
     held = [i for i, _ in rows if zlib.crc32(str(i).encode()) % 3 == 1]
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 5 == 0) for i in held)
     assert scores[5000] == scores[5001] == min(scores.values()) and scores[None] >= toxicity.THRESHOLD
@@ -248,6 +263,16 @@ def test_license_phrases_and_notices(spark):
                    (5, 0, None, None, "", ""), (6, 0, None, None, "", ""), (1, 1, 0, 0, "apache-2", "apache-2"), (7, 1, 0, 0, "mit", "mit")}
 
 
+def test_scattered_words_are_no_notice(spark):
+    """One long line that holds the words of all notices far apart, and an empty table."""
+    words = sorted({w for notice in licenses.NOTICES.values() for w in notice.split()})
+    text = " ".join(f"{w} {' '.join(['filler'] * 60)}" for w in words)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = licenses.scan(docs).first()
+    assert (row.labels, row.score, row.n_words > 3000) == ("", 0, True)
+    assert licenses.scan(docs.limit(0)).count() == 0
+
+
 def test_notices_wrapped_over_lines(spark):
     """Usual file headers, wrapped at several widths behind comment signs and at any place in a text."""
     headers = {

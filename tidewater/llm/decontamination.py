@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import SEPARATORS, words
+from tidewater.llm.texts import SEPARATORS, boxed, unboxed, words
 from tidewater.tables import read_table
 
 WINDOW_WORDS = 13
@@ -88,9 +88,9 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def remove_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the contaminated ones; all columns and all other rows stay as they are."""
     bad = (contamination(docs, benchmark, width).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-           .select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_text")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_text"))
-    return docs.join(bad, same, "left_anti")
+           .select("doc_id", "text_key").distinct())
+    rows = boxed(docs, id=F.col("doc_id"), key=F.xxhash64("text"))
+    return unboxed(rows.join(bad, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left_anti"), docs)
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import byte_words, row_slices, saved, utf8
+from tidewater.llm.texts import boxed, byte_words, row_slices, saved, unboxed, utf8
 from tidewater.tables import read_table
 
 UNKNOWN = "und"
@@ -25,8 +25,8 @@ BINS = 1 << 15
 LEAST_TEXTS = 5
 # Languages whose counts a task holds before it hands them on.
 HELD_LANGUAGES = 100
-# Codes of two or three letters, perhaps with a region, that name one language.
-_CODE = r"^(?!(und|mul|mis|zxx|xx|zz)\b)[a-z]{2,3}([-_][a-z0-9_-]+)?$"
+# Codes of three letters that name no single language.
+_NO_LANGUAGE = ("und", "mul", "mis", "zxx")
 # Neighbouring trigrams repeat each other's evidence: a text weighs as much as this many independent ones at most.
 TEXT_WEIGHT = 60
 # Rows of evidence that a level of the address hierarchy takes over from the level above.
@@ -42,14 +42,24 @@ def _trigrams(text: bytes | None) -> np.ndarray:
     return (codes * np.uint32(2654435761)) >> np.uint32(32 - 15)
 
 
+def primary_code(spark: SparkSession, tag: Column) -> Column:
+    """The language that a tag such as ``en-US`` names, in lower case; NULL if it names none.
+
+    Two letters must be a code in use, of which Java keeps the list; three letters are taken as they are.
+    """
+    code = F.regexp_extract(F.lower(F.trim(tag)), r"^([a-z]{2,3})(?:[-_]|$)", 1)
+    known = list(spark.sparkContext._jvm.java.util.Locale.getISOLanguages())
+    return F.when(code.isin(known) | (F.length(code) == 3) & ~code.isin(*_NO_LANGUAGE), code)
+
+
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log probabilities from all rows of (lang, text).
 
     Rows without a language are ignored.  The last language is ``und``: any trigram is as likely as
     any other.  Only one number per language and bin reaches the driver.
     """
-    code = F.lower(F.trim("lang"))
-    sizes = labelled.where(code.isNotNull() & (code != "") & (code != UNKNOWN)).groupBy(code.alias("lang")).count()
+    code = primary_code(labelled.sparkSession, F.col("lang"))
+    sizes = labelled.where(code.isNotNull()).groupBy(code.alias("lang")).count()
     languages = sorted(r["lang"] for r in sizes.where(F.col("count") >= LEAST_TEXTS).collect())
     places = {lang: i for i, lang in enumerate(languages)}
 
@@ -108,7 +118,7 @@ def _total(columns: list[Column]) -> Column:
 
 
 def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column, declared: Column, host: Column) -> DataFrame:
-    """``rows`` and the columns ``language`` and ``confidence`` (replaced where they exist).
+    """``row``, all columns of each of ``rows`` as they are, ``language`` and ``confidence``.
 
     ``declared`` is the language that the row states of itself and ``host`` its address; either may be
     NULL and then says nothing.  A text without words is judged by them alone, and is ``und`` when
@@ -117,11 +127,9 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
     """
     languages, table = model
     n = len(languages)
-    at, code = F.lower(host), F.lower(F.trim(declared))
+    code = primary_code(rows.sparkSession, declared)
     # A stated language without a model: the trigrams cannot speak against it.
-    unmodelled = F.when(F.regexp_like(code, F.lit(_CODE)) & ~F.substring(code, 1, 2).isin([x[:2] for x in languages[:-1]]), code)
-    keyed = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), utf8(text).alias("text_bytes"),
-                        F.substring(code, 1, 2).alias("declared"), at.alias("host"), unmodelled.alias("unmodelled"))
+    keyed = boxed(rows, text_bytes=utf8(text), declared=code, host=F.lower(host), unmodelled=F.when(~code.isin(languages[:-1]), code))
     texts = [F.col("text_log")[i] for i in range(n)]
     own = [F.col("text_share")[i] for i in range(n)]
     sums = [F.sum(p).alias(f"p{i}") for i, p in enumerate(own)]
@@ -158,9 +166,8 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
               .select("row", "unmodelled", F.array(*fused).alias("logs")).withColumn("top", F.array_max("logs")))
     top = F.col("top")
     nothing = F.lit(languages[-1])
-    kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("language", "confidence")]
     likeliest = F.coalesce(F.get(F.array(*map(F.lit, languages)), F.array_position("logs", top).cast("int") - 1), nothing)
-    return scored.select(*kept,
+    return scored.select("row",
                          F.when(likeliest == nothing, F.coalesce("unmodelled", nothing)).otherwise(likeliest).alias("language"),
                          (1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"))
 
@@ -168,14 +175,14 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` (text, lang, source) without the texts in which no known language can be recognised."""
     found = identify(docs, train(docs), F.col("text"), F.col("lang"), F.col("source"))
-    has_words = F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"[A-Za-z\x{80}-\x{10FFFF}]"))
-    return found.where(has_words & (F.col("language") != UNKNOWN)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    has_words = F.regexp_like(F.coalesce("row.text", F.lit("")), F.lit(r"[A-Za-z\x{80}-\x{10FFFF}]"))
+    return unboxed(found.where(has_words & (F.col("language") != UNKNOWN)), docs)
 
 
 def page_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page from its text, its markup's lang attribute and its address."""
-    pages = read_table(spark, folder, "pages")
-    declared = F.nullif(F.regexp_extract(F.col("html"), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2})", 1), F.lit(""))
     model = train(read_table(spark, folder, "documents"))
-    found = identify(pages, model, F.col("html"), declared, F.try_parse_url("url", F.lit("HOST")))
-    return found.select("page_id", declared.alias("declared"), "language", "confidence")
+    stated = F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z_-]+)", 1)
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html", primary_code(spark, stated).alias("declared"))
+    found = identify(pages, model, F.col("html"), F.col("declared"), F.try_parse_url("url", F.lit("HOST")))
+    return found.select("row.page_id", "row.declared", "language", "confidence")

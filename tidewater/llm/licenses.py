@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import SEPARATORS, ascii_lower, saved
+from tidewater.llm.texts import saved, words
 from tidewater.tables import read_table
 
 PHRASES = {
@@ -80,7 +80,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     """Per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Blocks are overlapping runs of words
-    across line breaks, as notices are often wrapped, and lines too long to lie inside a run.  ``score``
+    across line breaks, as notices are often wrapped.  ``score``
     is 1 with a phrase, else the largest share of a notice found, else 0.  NULL and empty texts have no
     words and score 0; repeated rows each return their own row.
     """
@@ -89,18 +89,15 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     known = sorted(set().union(*sets.values()))
     # Runs are twice as long as the step between them, so any ``step`` words in a row lie inside one of them.
     step = STRETCH * max(len(re.findall(r"[a-z0-9]+", n.lower())) for n in notices.values())
-    lines = F.split(ascii_lower(F.coalesce("text", F.lit(""))), "\n")
-    split = docs.select("doc_id", F.transform(lines, lambda x: F.array_remove(F.split(x, SEPARATORS), "")).alias("lines"))
-    texts = split.select("doc_id", "lines", F.flatten("lines").alias("words"))
+    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     texts = texts.select("*", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("spaced"))
     texts = texts.withColumn("marked", F.transform("words", lambda x: F.when(x.isin(known), x)))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("marked") - step), F.lit(step))
     runs = F.transform(starts, lambda i: F.array_except(F.slice("marked", i, 2 * step), F.array(F.lit(None).cast("string"))))
-    long = F.transform(F.filter("lines", lambda x: F.size(x) > step), lambda x: F.array_intersect(x, _literal(known)))
     found = saved(texts.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), F.size("words").cast("long").alias("n_words"),
         *(_places(p).alias(f"p{i}") for i, p in enumerate(phrases)),
-        F.filter(F.concat(runs, long), lambda x: F.size(x) >= least).alias("blocks")), "licences")
+        F.filter(runs, lambda x: F.size(x) >= least).alias("blocks")), "licences")
 
     matches = (notice_matches(found.select("row", F.explode("blocks").alias("block")), sets)
                .groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share")))

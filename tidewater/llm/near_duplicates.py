@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.texts import byte_words, row_slices, saved, utf8
+from tidewater.llm.texts import boxed, byte_words, row_slices, saved, unboxed, utf8
 from tidewater.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -204,9 +204,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with the first document of every class of near duplicates; all columns stay."""
-    kept = near_duplicates(docs).where("keeper").select(F.coalesce("doc_id", F.lit(0)).alias("keep_id"), F.col("text_key").alias("keep_key")).distinct()
-    keyed = docs.withColumns({"keep_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "keep_key": F.xxhash64("text")})
-    return keyed.join(kept, ["keep_id", "keep_key"], "left_semi").dropDuplicates(["keep_id", "keep_key"]).select(*docs.columns)
+    kept = near_duplicates(docs).where("keeper").select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key").distinct()
+    rows = boxed(docs, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), text_key=F.xxhash64("text"))
+    return unboxed(rows.join(kept, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]), docs)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

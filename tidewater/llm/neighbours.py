@@ -139,7 +139,8 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """query_id, rank, vec_id and score of the k nearest rows of ``table`` to each row of ``queries``.
 
     Both hold (vec_id, vector) as :func:`usable` gives them.  The score is the inner product; ties go to
-    the smaller vec_id, and a query's own vec_id is no candidate.
+    the smaller vec_id, and a query's own vec_id is no candidate.  A query that stands in several equal rows
+    is searched once, while each row of ``table`` is a candidate of its own.
     """
     rows = table.count()
     sample = hashed_sample(table, SAMPLE, F.col("vec_id")).select("vector").toArrow()["vector"]
@@ -154,23 +155,23 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     schema = "vec_id long, vector array<double>, parts array<int>"
     base = saved(table.mapInArrow(place(1), schema).select("vec_id", "vector", F.col("parts")[0].alias("part")), "vectors")
-    asked = saved(queries.mapInArrow(place(visits), schema).select("vec_id", "vector", F.explode("parts").alias("part")), "queries")
+    asked = saved(queries.distinct().mapInArrow(place(visits), schema).select("vec_id", "vector", F.explode("parts").alias("part")), "queries")
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
     sizes = F.broadcast(blocks(base, "of_base").join(blocks(asked, "of_asked"), "part"))  # one row per part
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        return (df.join(sizes, "part").select("vec_id", "vector", "part", F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own),
+        return (df.join(sizes, "part").select("vec_id", "vector", F.xxhash64("vector").alias("key"), "part", F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own),
                                               F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)))
 
     def compare(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
-        found = ([], [], [])
+        found = ([], [], [], [])
         if candidates.num_rows and wanted.num_rows:
             ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
             for start in range(0, wanted.num_rows, 256):
                 part = wanted.slice(start, 256)
                 asks = _matrix(part["vector"])
                 near = asks @ vectors.T
-                for query, ask, row in zip(part["vec_id"].to_pylist(), asks, near, strict=True):
+                for query, key, ask, row in zip(part["vec_id"].to_pylist(), part["key"].to_pylist(), asks, near, strict=True):
                     row[ids == query] = -np.inf
                     least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
                     # Products of a matrix round differently by position: near ties are settled by one exact sum each.
@@ -180,12 +181,14 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     found[0].extend([query] * len(best))
                     found[1].extend(ids[top][best].tolist())
                     found[2].extend(exact[best].tolist())
-        return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())], names=["query_id", "vec_id", "score"])
+                    found[3].extend([key] * len(best))
+        return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64()), pa.array(found[3], pa.int64())],
+                        names=["query_id", "vec_id", "score", "key"])
 
     keys = ["part", "of_base", "of_asked"]
     near = (dealt(base, "of_base", "of_asked").groupBy(*keys).cogroup(dealt(asked, "of_asked", "of_base").groupBy(*keys))
-            .applyInArrow(compare, "query_id long, vec_id long, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            .applyInArrow(compare, "query_id long, vec_id long, score double, key long"))
+    order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

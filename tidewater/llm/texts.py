@@ -47,6 +47,16 @@ def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[p
             yield batch.slice(start, rows)
 
 
+def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``docs`` with each row as one struct, ``row``, next to the given columns, whose names then clash with none."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in columns.items()))
+
+
+def unboxed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows that are left of :func:`boxed`, with the columns of ``docs`` as they were."""
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 

@@ -17,22 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import byte_words, hashed_sample, row_slices, utf8
+from tidewater.llm.texts import boxed, byte_words, hashed_sample, row_slices, unboxed, utf8
 from tidewater.tables import read_table
 
 THRESHOLD = 0.7
 # Labelled texts that the voters, the label model and the classifier are fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 MAX_VOTERS = 400
-# Likelihood ratio statistic (chi-squared, one degree of freedom) from which a word beginning is taken as a voter.
-LEAST_EVIDENCE = 32.0
+# Likelihood ratio statistic (chi-squared, one degree of freedom) from which a word beginning is taken as a voter,
+# chosen by cross-validation among training rows.
+LEAST_EVIDENCE = 18.0
 # Correlation within a class from which two voters count as repeating each other, as 'idio' and 'idiot' do.
 REPEATS = 0.7
 # Share of toxic texts expected among those on which a voter fires.
 VOTER_ACCURACY = 0.9
 PREFIXES = (4, 5, 6, 8, 12)
-# Common insults that vote whether or not the labelled texts hold them.
-INSULTS = ["bastard", "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+# Forms of abuse that vote whether or not the labelled texts hold them.
 PATTERNS = {
     "shouted insult": re.compile(rb"\b(?:YOU|SHUT UP|HATE)\b[^.\n]{0,40}!"),
     "told to go away": re.compile(rb"(?i)\b(?:shut up|get lost|drop dead|go to hell)\b"),
@@ -57,7 +57,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _voters(training: DataFrame) -> list[bytes]:
-    """Word beginnings whose presence goes with the label toxic, strongest first, and the insults."""
+    """Word beginnings whose presence goes with the label toxic, strongest first."""
     sizes = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     stems = []
@@ -71,7 +71,7 @@ def _voters(training: DataFrame) -> list[bytes]:
         best = (rows.groupBy("stem").agg(hits.alias("hits"), misses.alias("misses")).where(F.col("hits") > 0)
                 .where((rate > 0.8) & (ratio >= LEAST_EVIDENCE)).orderBy(ratio.desc(), "stem").limit(MAX_VOTERS))
         stems = [bytes(r["stem"]) for r in best.collect()]
-    return list(dict.fromkeys([*(w.encode() for w in INSULTS), *stems]))
+    return stems
 
 
 def _votes(text: bytes | None, voters: dict[bytes, int]) -> list[int]:
@@ -138,7 +138,7 @@ def train_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, rounds: in
 def train(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict[bytes, int], np.ndarray]:
     """Voters and classifier weights from the labelled texts for which ``usable`` holds.
 
-    Without labelled texts the listed insults decide alone.
+    Without labelled texts the listed patterns decide alone.
     """
     labelled = (labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
                 .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -152,24 +152,26 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[dict[byte
             yield pa.RecordBatch.from_arrays([pa.array([_votes(t, voters) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))], names=["fired"])
 
     rows = texts.select("text").mapInArrow(vote, "fired array<int>").toArrow()["fired"].to_pylist()
-    rows += [[i] for i in range(len(INSULTS))] + [[]] * 10  # each listed insult was seen once, for tables without labels
+    rows += [[len(voters) + i] for i in range(len(PATTERNS))] + [[]] * 10  # each pattern was seen once, for tables without labels
     x = np.array([_features(r, size) for r in rows])
     posterior = label_model(x[:, :size].astype(np.float64))
     return voters, train_linear(x.astype(np.float64), posterior)
 
 
 def score(docs: DataFrame, model: tuple[dict[bytes, int], np.ndarray]) -> DataFrame:
-    """``docs`` with ``toxicity`` between 0 and 1 (replaced where it exists); NULL and empty texts score lowest."""
+    """``row``, all columns of each row of ``docs`` as they are, and ``toxicity`` between 0 and 1.
+
+    NULL and empty texts score lowest.  Repeated rows all come back, with equal scores.
+    """
     voters, weights = model
-    names = [c for c in docs.columns if c != "toxicity"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            sums = np.array([weights[-1] + (weights[f].sum() + weights[-2] if (f := _votes(t, voters)) else 0) for t in batch["text_bytes"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=[*names, "toxicity"])
+            sums = np.array([weights[-1] + (weights[f].sum() + weights[-2] if (f := _votes(t, voters)) else 0) for t in batch["bytes"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=["row", "toxicity"])
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in names), utf8(F.col("text")).alias("text_bytes"))
-    return rows.mapInArrow(apply, docs.select(*(F.col(f"`{c}`") for c in names), F.lit(0.0).cast("double").alias("toxicity")).schema)
+    rows = boxed(docs, bytes=utf8(F.col("text")))
+    return rows.mapInArrow(apply, rows.select("row", F.lit(0.0).alias("toxicity")).schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -180,12 +182,12 @@ def held_out(doc_id: Column) -> Column:
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score THRESHOLD or more; all columns stay."""
     model = train(docs, labels, ~held_out(F.col("doc_id")))
-    return score(docs, model).where(F.col("toxicity") < THRESHOLD).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return unboxed(score(docs, model).where(F.col("toxicity") < THRESHOLD), docs)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; ``predicted`` is 1 from the threshold on."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     scored = score(docs.select("doc_id", "text"), train(docs, labels, ~held_out(F.col("doc_id"))))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+    return scored.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))

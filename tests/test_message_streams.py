@@ -2,12 +2,13 @@
 
 import collections
 import datetime as dt
+import re
 import shutil
 
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.streaming import jobs, transforms
+from tidewater.streaming import file_jobs, jobs, sinks, transforms
 from tidewater.tables import TXN_MESSAGES
 
 SALE = "{},01-02-2024,7,{},c,p,x,s,{}"
@@ -56,3 +57,37 @@ def test_every_message_is_loaded_or_a_dead_letter(spark, tmp_path, monkeypatch):
     assert run() == run() == [*want, (20, "", "empty")]
     topic = spark.read.parquet(str(tmp_path / "work" / "topic"))
     assert max(collections.Counter(r.key for r in topic.collect()).values()) == 1
+
+
+def test_merged_table_replaces_old_batches(spark, tmp_path):
+    """Fifty batches leave a handful of folders; a restart and a repeated batch change nothing."""
+    out, latest = str(tmp_path / "out"), {}
+    for start, end in ((0, 30), (29, 50)):
+        sink = sinks.keyed_update_sink(out, "k", merge_after=8)
+        for i in range(start, end):
+            rows = [(i % 7, i), (100 + i, i)]
+            latest.update(rows)
+            sink(spark.createDataFrame(rows, "k long, v long"), i)
+    assert {r.k: r.v for r in sinks.read_latest_per_key(spark, out, "k").collect()} == latest
+    assert len(list((tmp_path / "out").iterdir())) < 20
+
+
+def test_lookups_read_only_the_folders_of_their_keys(spark, tmp_path):
+    fields = "txndate string, custid long, amount float, category string, product string, city string, state string, paymenttype string"
+    rows = [(str(i), "d", i, 1.0, "c", "p", "x", "s", "t") for i in range(500)]
+    store = transforms.save_lookup_store(spark.createDataFrame(rows, f"rowkey string, {fields}"), str(tmp_path / "store"))
+    found = transforms.key_lookup(spark.createDataFrame([("7",), ("7",), ("07",)], "value string"), store)
+    assert sorted((r.rowkey, r.custid) for r in found.collect()) == [("07", None), ("7", 7), ("7", 7)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[[^\]]*part#\d+L? IN \((\d+),(\d+)\)", plan)
+    assert filters and filters[1] != filters[2]
+
+
+def test_broker_subscriptions(spark, monkeypatch, tmp_path):
+    """The jobs pass servers, topics and starting offsets on; a folder stands in for the broker."""
+    asked = []
+    deliver(spark, tmp_path, 0, ["x"])
+    monkeypatch.setattr(file_jobs, "kafka_stream", lambda spark, *args: asked.append(args) or spark.readStream.schema(TXN_MESSAGES).parquet(str(tmp_path / "txn_messages.parquet")))
+    assert file_jobs.broker_messages(spark, "", str(tmp_path / "a"), "b1:9092", ["t"], "latest").count() == 1
+    assert file_jobs.message_log_run(spark, "", str(tmp_path / "b"), TXN_MESSAGES, servers="b1:9092").count() == 1
+    assert asked == [("b1:9092", ["t"], "latest"), ("b1:9092", ["txn_csv", "txn_keys"], "earliest")]

@@ -63,11 +63,11 @@ def test_keyed_sum_update_mode_over_batches(spark, tmp_path):
     stream = spark.readStream.schema(MARKS).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
     out = str(tmp_path / "out")
     sums = transforms.keyed_sum(stream, "studid", "m1", "sum_m1")
-    sinks.run_until_done(sums.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(out)),
+    sinks.run_until_done(sums.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(out, "studid")),
                          str(tmp_path / "ck"))
     got = {r.studid: r.sum_m1 for r in sinks.read_latest_per_key(spark, out, "studid").collect()}
     assert got == {1: 4, 2: None, 3: 7}
-    batch1 = {r.studid for r in spark.read.parquet(out).where("batch_id = 1").collect()}
+    batch1 = {r.studid for r in spark.read.parquet(out).where("batch_id = 2").collect()}
     assert batch1 == {1, 3}
 
 

@@ -12,16 +12,6 @@ from pyspark.sql import functions as F
 from tidewater.tables import read_table
 
 
-def join_keep_keys(left: DataFrame, right: DataFrame, key: str, how: str, right_key_name: str,
-                   left_cols: list[str], right_cols: list[str]) -> DataFrame:
-    """``left JOIN right ON left.key = right.key`` with both key columns in the output."""
-    l = left.select(*dict.fromkeys([key, *left_cols])).alias("l")
-    r = right.select(F.col(key).alias(right_key_name), *[c for c in right_cols if c != key]).alias("r")
-    joined = l.join(r, F.col(f"l.{key}") == F.col(f"r.{right_key_name}"), how)
-    return joined.select(*[F.col(f"l.{c}") for c in left_cols], F.col(f"r.{right_key_name}"),
-                         *[F.col(f"r.{c}") for c in right_cols if c != key])
-
-
 def outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
     """Left, right or full outer equi-join built from matched pairs plus the unmatched rows.
 

@@ -55,11 +55,6 @@ def phoenix_reader(spark: SparkSession, table: str, zk_url: str):
     return spark.read.format("phoenix").option("table", table).option("zkUrl", zk_url)
 
 
-def warehouse_jdbc_reader(spark: SparkSession, url: str, table: str, properties: dict):
-    """A table read through a warehouse SQL server (``jdbc:hive2://``); prefer the catalog when shared."""
-    return spark.read.format("jdbc").options(url=url, dbtable=table, **properties)
-
-
 def reduce_for_upsert(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per key before an upsert, so the store's final row does not depend on write order."""
     return one_row_per_key(df, key, order)

@@ -154,12 +154,6 @@ def apply_save_modes(df: DataFrame, path: str, fmt: str = "parquet") -> list[str
     return outcome
 
 
-def file_count(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
-    """Number of data files under ``path`` (by name suffix), computed from the files' metadata."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path).select("path")
-    return files.agg(F.count(F.lit(1)).alias("files"))
-
-
 def read_parquet(spark: SparkSession, paths: Sequence[str] | str, predicate=None) -> DataFrame:
     """Parquet files named by paths or globs; a predicate is pushed into the scan."""
     df = spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))

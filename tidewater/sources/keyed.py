@@ -56,14 +56,12 @@ class KeyedTable:
         return latest.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
-def read_columns(table: KeyedTable, columns: list[str]) -> DataFrame:
-    """Current rows of a keyed table, columns picked by name without regard to case."""
-    current = table.read()
-    by_lower = {c.lower(): c for c in current.columns}
-    return current.select(*[F.col(by_lower[c.lower()]).alias(c) for c in columns])
+def read_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns of a store's rows picked by name without regard to case."""
+    by_lower = {c.lower(): c for c in rows.columns}
+    return rows.select(*[F.col(by_lower[c.lower()]).alias(c) for c in columns])
 
 
-def read_flattened(table: KeyedTable, columns: list[str], nested: str, nested_fields: list[str]) -> DataFrame:
-    """Current rows with the fields of one struct column lifted to top-level text columns."""
-    current = table.read()
-    return current.select(*columns, *[F.col(f"{nested}.{f}").cast("string").alias(f) for f in nested_fields])
+def read_flattened(rows: DataFrame, columns: list[str], nested: str, nested_fields: list[str]) -> DataFrame:
+    """A store's rows with the fields of one struct column lifted to top-level text columns."""
+    return rows.select(*columns, *[F.col(f"{nested}.{f}").cast("string").alias(f) for f in nested_fields])

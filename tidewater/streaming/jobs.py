@@ -53,7 +53,7 @@ def stream_keyed_sum_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running sum of the first mark per student; each batch emits changed students only (update mode)."""
     work = scratch_dir(spark, "keyed_sum")
     sums = transforms.keyed_sum(table_stream(spark, folder, "marks"), "studid", "m1", "sum_m1")
-    writer = sums.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/out"))
+    writer = sums.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/out", "studid"))
     sinks.run_until_done(writer, f"{work}/checkpoint")
     return sinks.read_latest_per_key(spark, f"{work}/out", "studid", sums.schema)
 
@@ -126,20 +126,25 @@ def _probes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_store(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """The transaction store, deduplicated once and saved bucketed by row key for the stream joins."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "txn_store_" + work.rsplit("-", 1)[-1]
-    return transforms.save_lookup_store(transforms.transaction_store(read_table(spark, folder, "txns")), name,
-                                        f"{work}/store", buckets)
+    """The transaction store, deduplicated once and saved by row key for the lookups of all batches."""
+    return transforms.save_lookup_store(transforms.transaction_store(read_table(spark, folder, "txns")), f"{work}/store")
+
+
+def lookup_sink(path: str, store: DataFrame):
+    """Each batch of probes looked up in the store and written as its own folder; a batch that runs again replaces it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        transforms.key_lookup(batch, store).write.mode("overwrite").parquet(f"{path}/{sinks.BATCH}={batch_id}")
+        batch.unpersist()
+    return write
 
 
 def stream_key_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed transaction-id probe enriched from the transaction store, misses kept."""
     work = scratch_dir(spark, "key_lookup")
     store = lookup_store(spark, folder, work)
-    rows = transforms.key_lookup(_probes(spark, folder), store)
-    sinks.run_until_done(rows.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    sinks.run_until_done(_probes(spark, folder).writeStream.foreachBatch(lookup_sink(f"{work}/out", store)), f"{work}/checkpoint")
+    return spark.read.schema(store.drop("part").schema).parquet(f"{work}/out").select("rowkey", *transforms.STORE_FIELDS)
 
 
 def lookup_upsert_sink(table: KeyedTable, store: DataFrame):
@@ -148,11 +153,11 @@ def lookup_upsert_sink(table: KeyedTable, store: DataFrame):
     order = list(TXN_VERSION_ORDER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        found = transforms.key_lookup(batch, store)
-        rows = one_row_per_key(found.withColumnRenamed("rowkey", "txnid"), "txnid", order)
-        table.upsert(rows, version=batch_id)
+        batch.persist()
+        if not batch.isEmpty():
+            found = transforms.key_lookup(batch, store)
+            table.upsert(one_row_per_key(found.withColumnRenamed("rowkey", "txnid"), "txnid", order), version=batch_id)
+        batch.unpersist()
     return write
 
 
@@ -197,13 +202,6 @@ def stream_sort_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_ingest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed transaction rows a JDBC ingest stream appends (for sinks of your choice)."""
-    return transforms.well_formed_txns(_csv_messages(spark, folder))
-
-
-
-
 STREAM_RUNNING_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM log_lines) WHERE word <> '' GROUP BY word
@@ -289,7 +287,7 @@ def stream_output_modes_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = table_stream(spark, folder, "marks").groupBy("studid").agg(F.count(F.lit(1)).alias("submissions"))
     sinks.run_until_done(counts.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_sink(f"{work}/c")),
                          f"{work}/ck_c")
-    sinks.run_until_done(counts.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/u")),
+    sinks.run_until_done(counts.writeStream.outputMode("update").foreachBatch(sinks.keyed_update_sink(f"{work}/u", "studid")),
                          f"{work}/ck_u")
     raw = table_stream(spark, folder, "marks").select("studid")
     sinks.run_until_done(raw.writeStream.outputMode("append").format("parquet").option("path", f"{work}/a"),

@@ -10,6 +10,7 @@ again with the same id.  Every sink here is safe under that replay:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +63,6 @@ def run_with_trigger(writer, checkpoint: str, trigger: str, interval: str = "1 s
     return query
 
 
-def console_writer(stream: DataFrame, rows: int = 20, truncate: bool = False, mode: str = "append"):
-    """Print each micro-batch on the driver's console (for watching a stream, not for results)."""
-    return (stream.writeStream.format("console").outputMode(mode).option("numRows", rows)
-            .option("truncate", str(truncate).lower()))
-
-
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
@@ -91,46 +86,64 @@ def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_batch_id(spark: SparkSession, path: str) -> int | None:
-    """Largest ``batch_id=<n>`` folder under ``path``, from the folder listing (no data read)."""
-    root, fs = hadoop_path(spark, path)
-    if not fs.exists(root):
-        return None
-    ids = [int(status.getPath().getName().split("=", 1)[1]) for status in fs.listStatus(root)
-           if status.isDirectory() and status.getPath().getName().startswith(f"{BATCH}=")]
-    return max(ids) if ids else None
-
-
 def read_latest_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The result of the last batch (only its folder is read); a replayed copy is removed.
 
     With no batch written (empty input), an empty table of ``schema`` is returned.
     """
-    last = latest_batch_id(spark, path)
-    if last is None:
+    ids = _stored_ids(spark, path)
+    if not ids:
         if schema is None:
             raise FileNotFoundError(f"no snapshot under {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(_batch_folder(path, last)).distinct()
+    return spark.read.parquet(_batch_folder(path, ids[-1])).distinct()
+
+
+def _stored_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``batch_id=<n>`` folders under ``path``, from the folder listing (no data read)."""
+    root, fs = hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}="))
+
 
+def keyed_update_sink(path: str, key: str, merge_after: int = 20) -> Callable[[DataFrame, int], None]:
+    """For update-mode results: the changed rows of every batch, merged into one current table now and then.
+
+    Batch n is stored under the even number 2n.  After every ``merge_after`` batches the latest row of every
+    key is stored under the odd number behind it.  That folder appears whole, by a rename; readers start
+    from the last one, and the folders that this sink wrote before are removed.
+    """
+    written: list[str] = []
 
-def keyed_update_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """For update-mode results: the changed rows of every batch are stored under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(_batch_folder(path, batch_id))
+        spark = batch.sparkSession
+        batch.write.mode("append").parquet(_batch_folder(path, 2 * batch_id))
+        written.append(_batch_folder(path, 2 * batch_id))
+        target, fs = hadoop_path(spark, _batch_folder(path, 2 * batch_id + 1))
+        if len(written) < merge_after or fs.exists(target):
+            return
+        merging = f"{path}/_merging-{uuid.uuid4().hex}"
+        read_latest_per_key(spark, path, key).write.parquet(merging)
+        if not fs.rename(hadoop_path(spark, merging)[0], target):
+            raise RuntimeError(f"cannot put the merged table in place at {target}")
+        for folder in written:
+            fs.delete(hadoop_path(spark, folder)[0], True)
+        written[:] = [target.toString()]
     return write
 
 
 def read_latest_per_key(spark: SparkSession, path: str, key: str, schema=None) -> DataFrame:
-    """Per key, the row of its latest batch (a map-side combined aggregate, not a sort).
+    """Per key, its latest row since the last merged table (a map-side combined aggregate, not a sort).
 
     With no batch written (empty input), an empty table of ``schema`` is returned.
     """
-    if latest_batch_id(spark, path) is None:
+    ids = _stored_ids(spark, path)
+    if not ids:
         if schema is None:
             raise FileNotFoundError(f"no batch output under {path}")
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path)
+    merged = max((i for i in ids if i % 2), default=0)
+    stored = spark.read.option("basePath", path).parquet(*(_batch_folder(path, i) for i in ids if i >= merged))
     cols = [c for c in stored.columns if c != BATCH]
     latest = stored.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("__row"))
     return latest.select(*[F.col(f"__row.{c}").alias(c) for c in cols])

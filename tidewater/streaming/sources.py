@@ -74,14 +74,3 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         F.col("topic"), F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_ts"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"))
-
-
-def rate_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """Spark's generated (timestamp, value) stream, stamped with the date of each row."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return rate.withColumn("current_dt", F.to_date("timestamp"))
-
-
-def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket (for trials only: the socket source is not replayable)."""
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()

@@ -19,6 +19,8 @@ KEY_TOPIC = "txn_keys"
 # Member names of the outgoing JSON transaction message, in order.
 RELAY_MEMBERS = ("txnid", "txndate", "custid", "amt", "category", "product", "city", "state", "ptype")
 
+# Folders that a lookup store is spread over.
+STORE_PARTS = 64
 STORE_FIELDS = ("txndate", "custid", "amount", "category", "product", "city", "state", "paymenttype")
 
 
@@ -130,21 +132,25 @@ def transaction_store(txns: DataFrame) -> DataFrame:
     return txns.distinct().select(F.col("txnid").cast("string").alias("rowkey"), *STORE_FIELDS)
 
 
-def save_lookup_store(store: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
-    """Write a lookup store once, bucketed and sorted by ``rowkey``, and return the table.
+def _store_part(rowkey: Column) -> Column:
+    return F.pmod(F.xxhash64(rowkey), F.lit(STORE_PARTS)).cast("int")
 
-    Joining a stream to it then shuffles only each micro-batch's probes into the store's
-    buckets; the store itself is neither deduplicated nor shuffled again per batch.
-    """
-    (store.write.mode("errorifexists").option("path", path).bucketBy(buckets, "rowkey").sortBy("rowkey")
-     .saveAsTable(table))
-    return store.sparkSession.table(table)
+
+def save_lookup_store(store: DataFrame, path: str) -> DataFrame:
+    """Write a lookup store once, in folders that follow from ``rowkey``, and return it with their number, ``part``."""
+    store = store.withColumn("part", _store_part(F.col("rowkey")))
+    store.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    return store.sparkSession.read.schema(store.schema).parquet(path)
 
 
 def key_lookup(probes: DataFrame, store: DataFrame, value_col: str = "value") -> DataFrame:
-    """Each probe's whole text looked up as a row key; a miss keeps one row of NULL fields."""
+    """Each probe's whole text looked up as a row key; a miss keeps one row of NULL fields.
+
+    Only those folders of the store are read that the probes' keys can lie in.
+    """
     keys = probes.select(F.col(value_col).alias("rowkey"))
-    return keys.join(store, "rowkey", "left").select("rowkey", *STORE_FIELDS)
+    needed = [row["part"] for row in keys.select(_store_part(F.col("rowkey")).alias("part")).distinct().collect()]  # STORE_PARTS at most
+    return keys.join(store.where(F.col("part").isin(needed)), "rowkey", "left").select("rowkey", *STORE_FIELDS)
 
 
 MOVIE_FIELDS = ("movieid", "moviename", "releaseyear", "rating", "duration")
@@ -156,8 +162,3 @@ MOVIE_STREAM_SCHEMA = T.StructType([
     T.StructField("rating", T.DoubleType()),
     T.StructField("duration", T.IntegerType()),
 ])
-
-
-def movies_with_countries(movies: DataFrame, countries: DataFrame) -> DataFrame:
-    """Inner join of (streamed) movies to the static country table on movie id."""
-    return movies.select(*MOVIE_FIELDS).join(countries.select("movieid", "country"), "movieid", "inner")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import bpe, decontamination, language, near_duplicates, toxicity
-from tidewater.llm.texts import saved
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 

@@ -2,20 +2,25 @@
 
 import collections
 import datetime as dt
+import decimal
 import itertools
 import random
 
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.plans import cleansing, headcount, log_entries, shopping
+from tidewater.plans import cleansing, headcount, log_entries, profiles, shopping, warehouse
 
+KEYS = [f"{name}_key" for name in warehouse.DIMENSIONS]
 CASES = [
     ("log_entries", log_entries.assemble_log_entries_job, log_entries.ASSEMBLE_LOG_ENTRIES_SQL),
     ("headcount", headcount.employer_headcount_job, headcount.EMPLOYER_HEADCOUNT_SQL),
     ("products", shopping.products_bought_together_job, shopping.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("retention", shopping.customer_retention_job, shopping.CUSTOMER_RETENTION_SQL),
     ("clean", cleansing.clean_transactions_job, cleansing.CLEAN_TRANSACTIONS_SQL),
+    ("incidents", log_entries.log_incidents_job, log_entries.LOG_INCIDENTS_SQL),
+    ("scores", shopping.customer_value_scores_job, shopping.CUSTOMER_VALUE_SCORES_SQL),
+    ("warehouse", lambda *at: warehouse.load_sales_warehouse_job(*at).drop(*KEYS), warehouse.LOAD_SALES_WAREHOUSE_SQL),
     ("master", cleansing.refresh_customer_master_job, cleansing.REFRESH_CUSTOMER_MASTER_SQL),
 ]
 
@@ -89,3 +94,53 @@ def test_refreshing_twice_changes_nothing(spark):
     again = cleansing.refresh_customer_master(once, lines)
     assert sorted(map(tuple, again.collect()), key=lambda r: r[:2]) == want
     assert sorted(r.value for r in cleansing.rejected_lines(lines).collect()) == ["2,a,b,34y,c", "3,a,b,4", "6,a,b,1,c,", "99999999999999999999,a,b,1,c"]
+
+
+def test_incidents_at_the_limit(spark):
+    """A pause of exactly the limit joins two errors, one microsecond more parts them."""
+    at = lambda minutes, micros=0: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes, microseconds=micros)
+    rows = [("b", 5, at(7), "m1"), ("a", 9, at(7), "m0"), ("a", 10, at(37), "m2"), ("a", 11, at(67, 1), "m3"), ("a", 12, at(97), "m4")]
+    entries = spark.createDataFrame([(*r, "ERROR", "x") for r in rows] + [("a", 1, at(50), "-", "WARN", "y")], "file_name string, line_no long, logged_at timestamp, message string, level string, logger string")
+    found = sorted((r.errors, r.files, r.first_message) for r in log_entries.log_incidents(entries).collect())
+    assert found == [(2, 1, "m3"), (3, 2, "m0")]
+
+
+def test_scores_of_few_and_equal_customers(spark):
+    for values in ([], [5], [1, 1, 1], [3, 1, 2, 2], list(range(11)), [7] * 8 + [9, 1]):
+        rows = spark.createDataFrame([(v,) for v in values], "v int")
+        found = rows.select("v", shopping.fifths(rows, "v").alias("score")).collect()
+        assert {(r.v, r.score) for r in found} == {(v, 1 + 5 * sum(x < v for x in values) // len(values)) for v in values}
+
+
+def test_a_second_load_keeps_all_keys(spark, tmp_path):
+    fields = "txnid long, txn_date date, custid long, amount decimal(38,2), category string, product string, city string, state string, paymenttype string"
+    sale = lambda i, customer, product, city: (i, dt.date(2024, 1, 1), customer, decimal.Decimal(i), "c", product, city, None, "cash")
+    first = [sale(1, 7, "p", "x"), sale(2, None, None, "x"), sale(3, 7, "q", None)]
+    customers = spark.createDataFrame([(7, " Al ", "B", 1, None), (7, None, "B", 9, None)], "custid long, fname string, lname string, age int, prof string")
+    path, loads = str(tmp_path / "w"), []
+    for sales in (first, first, [*first, sale(4, 8, "p", "y"), sale(5, 0, "r", "x")]):
+        load = warehouse.load_sales_warehouse(spark.createDataFrame(sales, fields), customers, path)
+        loads.append({r.txnid: r for r in warehouse.read_sales(spark, load).collect()})
+        assert len(loads[-1]) == len(sales) and loads[-1][1].fname == "Al" and loads[-1][2].custid is None
+    assert loads[0] == loads[1] == {i: r for i, r in loads[2].items() if i < 4}
+    for key in KEYS:
+        assert all(r[key] is not None for r in loads[2].values())
+    assert len({r.customer_key for r in loads[2].values()}) == 4 and len({r.place_key for r in loads[2].values()}) == 3
+
+
+def test_profiles_match_sql(spark, odd_folder, odd_con):
+    """Every column's profile against SQL made for it, and an empty table."""
+    found = {(r.table_name, r.column_name): r for r in profiles.profile_tables_job(spark, odd_folder).collect()}
+    for (table, column), row in found.items():
+        kind = odd_con.execute(f"SELECT typeof({column}) FROM {table} LIMIT 1").fetchone()[0]
+        blank = f"count(*) FILTER (WHERE trim({column}, ' ') = '')" if kind == "VARCHAR" else "0"
+        numbers, times = kind in ("BIGINT", "INTEGER", "FLOAT"), kind.startswith(("DATE", "TIMESTAMP"))
+        want = odd_con.execute(f"""
+            SELECT count(*), count(*) - count({column}), {blank}, count(DISTINCT {column}),
+                   (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column})),
+                   {f'min({column})::DOUBLE, max({column})::DOUBLE' if numbers else 'NULL, NULL'}, {f'epoch(min({column})), epoch(max({column}))' if times else 'NULL, NULL'}
+            FROM {table}""").fetchone()
+        seconds = lambda t: t and (t - dt.datetime(1970, 1, 1)).total_seconds()
+        assert (*row[2:9], seconds(row.earliest), seconds(row.latest)) == pytest.approx(want), (table, column)
+    empty = profiles.profile_tables({"t": spark.createDataFrame([], "a string, b array<int>")}).collect()
+    assert [tuple(r) for r in empty] == [("t", c, 0, 0, 0, 0, 0, None, None, None, None) for c in "ab"]

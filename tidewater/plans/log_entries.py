@@ -42,6 +42,29 @@ def log_entries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return entries.select("file_name", "line_no", "first.*", F.col("further.value").alias("trace"))
 
 
+def log_incidents(entries: DataFrame, minutes: int = 30) -> DataFrame:
+    """Errors of all files grouped into incidents, which end when no error follows for more than ``minutes``.
+
+    Errors are first gathered in slots of that length, which no incident can part.  So only slots are put in
+    order, and their number depends on the time that the logs span, not on how many errors they hold.
+    """
+    span = minutes * 60_000_000
+    errors = (entries.where((F.col("level") == "ERROR") & F.col("logged_at").isNotNull())
+              .withColumn("slot", F.floor(F.unix_micros("logged_at") / span)))
+    slots = errors.groupBy("slot").agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
+    pause = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(Window.orderBy("slot"))
+    opened = F.max(F.when(F.coalesce(pause > span, F.lit(True)), F.col("slot"))).over(Window.orderBy("slot"))
+    return (errors.join(slots.select("slot", opened.alias("incident")), "slot").groupBy("incident")
+            .agg(F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), F.count(F.lit(1)).alias("errors"),
+                 F.count_distinct("file_name").alias("files"), F.array_sort(F.collect_set("logger")).alias("loggers"),
+                 F.min_by("message", F.struct("logged_at", "file_name", "line_no")).alias("first_message")).drop("incident"))
+
+
+def log_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents among the errors of all log files."""
+    return log_incidents(assemble_log_entries_job(spark, folder))
+
+
 def assemble_log_entries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Structured log entries with their stack traces."""
     use_utc(spark)
@@ -69,3 +92,12 @@ SELECT file_name, entry AS line_no, max(logged_at) AS logged_at,
        coalesce(list(value ORDER BY line_no) FILTER (WHERE logged_at IS NULL), []) AS trace
 FROM e GROUP BY file_name, entry
 """
+
+LOG_INCIDENTS_SQL = f"""
+WITH a AS ({ASSEMBLE_LOG_ENTRIES_SQL}),
+e AS (SELECT *, logged_at - lag(logged_at) OVER (ORDER BY logged_at, file_name, line_no) AS pause FROM a WHERE level = 'ERROR'),
+i AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > INTERVAL 30 MINUTE) OVER (ORDER BY logged_at, file_name, line_no) AS incident FROM e)
+SELECT min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS errors, count(DISTINCT file_name) AS files,
+       list_sort(list(DISTINCT logger)) AS loggers, first(message ORDER BY logged_at, file_name, line_no) AS first_message
+FROM i GROUP BY incident
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_sale_date
 from tidewater.functions.numbers import MONEY, cents
+from tidewater.operators.ordering import number_rows
+from tidewater.plans.cleansing import CLEAN_TRANSACTIONS_SQL, clean_transactions
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 
@@ -54,6 +57,35 @@ def customer_retention(txns: DataFrame) -> DataFrame:
     return later.select("cohort_month", "months_later", size.alias("cohort_size"), "customers", "total")
 
 
+def fifths(rows: DataFrame, column: str) -> Column:
+    """1 to 5 by the share of rows with a smaller value: 1 plus the whole part of five times that share.
+
+    The rows are sorted over all tasks, and the at most four values at which the score rises are looked up.
+    """
+    total = rows.count()
+    places = {-(-k * total // 5) for k in range(1, 5)}
+    found = number_rows(rows.select(column), [F.col(column)]).where(F.col("position").isin(*places)).collect()
+    value = {row["position"]: row[column] for row in found}
+    return sum(((F.col(column) > F.lit(value[-(-k * total // 5)])).cast("int") for k in range(1, 5) if total), F.lit(1))
+
+
+def customer_value_scores(sales: DataFrame) -> DataFrame:
+    """Every buying customer's latest purchase, number of purchases and total, each with a score from 1 to 5.
+
+    ``sales`` are clean transactions; refunds and sales without a customer don't count.
+    """
+    bought = sales.where(F.col("problem").isNull() & F.col("custid").isNotNull() & (F.col("amount") >= 0))
+    customers = saved(bought.groupBy("custid").agg(F.max("txn_date").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"),
+                                                         F.sum("amount").cast(MONEY).alias("total")), "customer_values")
+    return customers.select("*", fifths(customers, "last_purchase").alias("recency_score"), fifths(customers, "purchases").alias("frequency_score"),
+                            fifths(customers, "total").alias("monetary_score"))
+
+
+def customer_value_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and value scores of all customers who bought something."""
+    return customer_value_scores(clean_transactions(read_table(spark, folder, "txns")))
+
+
 def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs in one basket, with their lift over chance."""
     return products_bought_together(read_table(spark, folder, "txns"))
@@ -92,3 +124,15 @@ SELECT cohort_month, date_diff('month', cohort_month, date_trunc('month', day))
        count(DISTINCT custid) AS customers, coalesce(sum(round(amount::DOUBLE, 2)::DECIMAL(38, 2)), 0) AS total
 FROM p JOIN f USING (custid) JOIN n USING (cohort_month) WHERE day IS NOT NULL GROUP BY ALL
 """
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+v AS (
+  SELECT custid, max(txn_date) AS last_purchase, count(*) AS purchases, sum(amount) AS total
+  FROM c WHERE problem IS NULL AND custid IS NOT NULL AND amount >= 0 GROUP BY custid
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total) - 1) // count(*) OVER () AS monetary_score
+FROM v
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -50,6 +50,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back.
+
+    Later steps then start from files that outlive any executor instead of repeating the work.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "tidewater", master: str | None = None,
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Session for command-line runs: UTC, adaptive execution, UI off."""

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import boxed, byte_words, row_slices, saved, unboxed, utf8
+from tidewater.llm.texts import boxed, byte_words, row_slices, unboxed, utf8
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 UNKNOWN = "und"

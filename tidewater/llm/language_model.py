@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import row_slices, saved, utf8
+from tidewater.llm.texts import row_slices, utf8
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 END = b" "  # no word holds a space

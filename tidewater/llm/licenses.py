@@ -12,7 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import saved, words
+from tidewater.llm.texts import words
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 PHRASES = {

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.texts import boxed, byte_words, row_slices, saved, unboxed, utf8
+from tidewater.llm.texts import boxed, byte_words, row_slices, unboxed, utf8
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 SHINGLE_WORDS = 5

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.llm.texts import hashed_sample, row_slices, saved
+from tidewater.llm.texts import hashed_sample, row_slices
+from tidewater.session import saved
 from tidewater.tables import read_table
 
 # Vectors that the graph and the classifier are fitted on, chosen by a hash of their id.

@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import scratch_dir
-
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = frozenset((string.digits + string.ascii_lowercase).encode()) | frozenset(range(128, 256))
 _TO_WORDS = bytes(b if b in _WORD_BYTES else 32 for b in bytes(range(256)).lower())
@@ -57,17 +55,6 @@ def unboxed(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    Later steps then start from files that outlive any executor instead of repeating the work.
-    """
-    spark = df.sparkSession
-    path = scratch_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def hash_below(share: float, *key: Column) -> Column:
     """True for about the given share of rows, always the same ones by the hash of their key."""
     return F.pmod(F.xxhash64(*key), F.lit(1 << 40)) < int(share * (1 << 40)) + 1

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidewater.llm.bpe import PATTERN, vocabulary_path
-from tidewater.llm.texts import row_slices, saved
-from tidewater.session import scratch_dir
+from tidewater.llm.texts import row_slices
+from tidewater.session import saved, scratch_dir
 from tidewater.tables import read_table
 
 ROW_TOKENS = 1024

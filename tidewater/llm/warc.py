@@ -20,8 +20,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import row_slices, saved
-from tidewater.session import scratch_dir
+from tidewater.llm.texts import row_slices
+from tidewater.session import saved, scratch_dir
 from tidewater.tables import read_table
 
 # Records closer than this are fetched together, up to so many bytes at once.

@@ -24,7 +24,8 @@ JOB_MODULES = (
     "tidewater.functions.dates", "tidewater.functions.nested", "tidewater.functions.numbers",
     "tidewater.functions.registered", "tidewater.operators.aggregates", "tidewater.operators.cleaning",
     "tidewater.operators.joins", "tidewater.operators.ordering", "tidewater.operators.records",
-    "tidewater.plans.history", "tidewater.plans.landing", "tidewater.plans.quality", "tidewater.plans.sales",
+    "tidewater.plans.cleansing", "tidewater.plans.headcount", "tidewater.plans.history", "tidewater.plans.landing", "tidewater.plans.log_entries",
+    "tidewater.plans.profiles", "tidewater.plans.quality", "tidewater.plans.sales", "tidewater.plans.shopping", "tidewater.plans.warehouse",
     "tidewater.plans.school", "tidewater.sources.catalog", "tidewater.sources.writes", "tidewater.streaming.jobs",
 )
 

@@ -2,28 +2,32 @@
 
 import collections
 import datetime as dt
+import decimal
+import random
 import re
 import shutil
 
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.streaming import file_jobs, jobs, sinks, transforms
+from tidewater.streaming import alerts, file_jobs, jobs, sinks, transforms
 from tidewater.tables import TXN_MESSAGES
 
 SALE = "{},01-02-2024,7,{},c,p,x,s,{}"
 
 
-@pytest.mark.parametrize("job,sql", [(jobs.stream_live_sales_job, jobs.STREAM_LIVE_SALES_SQL), (jobs.stream_dead_letters_job, jobs.STREAM_DEAD_LETTERS_SQL)],
-                         ids=["live_sales", "dead_letters"])
+@pytest.mark.parametrize("job,sql", [(jobs.stream_live_sales_job, jobs.STREAM_LIVE_SALES_SQL), (jobs.stream_dead_letters_job, jobs.STREAM_DEAD_LETTERS_SQL),
+                                     (jobs.stream_credit_alerts_job, jobs.STREAM_CREDIT_ALERTS_SQL)],
+                         ids=["live_sales", "dead_letters", "credit_alerts"])
 def test_matches_sql(spark, folder, con, odd_folder, odd_con, job, sql):
     assert_same(job(spark, folder), con, sql)
     assert_same(job(spark, odd_folder), odd_con, sql)
 
 
-def deliver(spark, folder, offset, values):
+def deliver(spark, folder, offset, values, times=()):
     """One more message file, written aside and put in place whole, as a table stream takes files by name."""
-    rows = [("txn_csv", 0, offset + i, dt.datetime(2024, 1, 1), None, v) for i, v in enumerate(values)]
+    times = times or [dt.datetime(2024, 1, 1)] * len(values)
+    rows = [("txn_csv", 0, offset + i, at, None, v) for i, (v, at) in enumerate(zip(values, times, strict=True))]
     spark.createDataFrame(rows, TXN_MESSAGES).coalesce(1).write.parquet(f"{folder}/new{offset}")
     target = folder / "txn_messages.parquet"
     target.mkdir(exist_ok=True)
@@ -42,6 +46,36 @@ def test_restarts_count_every_sale_once(spark, tmp_path, monkeypatch):
         assert run() == {("2024-01-02", "cash"): (2, "2.02"), ("2024-01-02", "credit"): (1, "3.00"), ("None", "cash"): (1, "2.00")}
 
 
+def test_late_and_repeated_messages_change_credit_alerts(spark, tmp_path, monkeypatch):
+    """Late purchases raise alerts, and an earlier copy of a purchase moves it and withdraws one."""
+    monkeypatch.setattr(jobs, "table_stream", lambda spark, folder, name: spark.readStream.schema(TXN_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{name}.parquet"))
+    run = lambda: sorted((r.txnid, str(r.purchased_at), str(r.amount), str(r.spent))
+                         for r in jobs.stream_credit_alerts_job(spark, str(tmp_path), limit=100, work=str(tmp_path / "work")).collect())
+    at = lambda day, hour, minute=0, micro=0: dt.datetime(2024, 3, day, hour, minute, 0, micro, dt.timezone.utc)
+    deliver(spark, tmp_path, 0, [SALE.format(1, 60, "credit"), SALE.format(2, 50, " Credit "), SALE.format(3, 500, "cash"), SALE.format(4, 70, "credit")],
+            [at(5, 10), at(6, 10), at(6, 9), at(8, 12)])
+    assert run() == []  # exactly 24 hours apart
+    deliver(spark, tmp_path, 10, [SALE.format(5, "40.005", "CREDIT")], [at(5, 10, 0, 1)])
+    second = (5, "2024-03-05 10:00:00.000001", "40.01", "100.01")
+    assert run() == [second]
+    deliver(spark, tmp_path, 20, [SALE.format(6, 40, "credit"), SALE.format(4, 70, "credit")], [at(8, 12), at(9, 1)])
+    both = [(4, "2024-03-08 12:00:00", "70.00", "110.00"), (6, "2024-03-08 12:00:00", "40.00", "110.00")]
+    assert run() == run() == sorted([second, *both])
+    deliver(spark, tmp_path, 30, [SALE.format(4, 70, "credit")], [at(2, 12)])
+    assert run() == [second]
+
+
+def test_spending_matches_brute_force(spark):
+    """Hundreds of purchases of one customer within a few minutes of three days."""
+    start, rng = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc), random.Random(4)
+    rows = [(i, i % 50 and 1, start + dt.timedelta(days=rng.randrange(3), seconds=rng.randrange(150), microseconds=rng.choice([0, 0, 1])), decimal.Decimal(rng.randrange(-500, 9000)) / 100)
+            for i in range(600)]
+    found = alerts.spent_in_24_hours(spark.createDataFrame(rows, alerts.PURCHASE)).collect()
+    day = dt.timedelta(days=1)
+    want = {i: sum(r[3] for r in rows if r[1] == custid and at - day < r[2] <= at) for i, custid, at, _ in rows}
+    assert len(found) == len(rows) and {r.txnid: r.spent for r in found} == want
+
+
 def test_every_message_is_loaded_or_a_dead_letter(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "table_stream", lambda spark, folder, name: spark.readStream.schema(TXN_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{name}.parquet"))
     run = lambda: sorted((r.msg_offset, r.value, r.reason) for r in jobs.stream_dead_letters_job(spark, str(tmp_path), work=str(tmp_path / "work")).collect())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import scratch_dir
 from tidewater.sources.keyed import KeyedTable, one_row_per_key
-from tidewater.streaming import sinks, transforms
+from tidewater.streaming import alerts, sinks, transforms
 from tidewater.streaming.sources import kafka_stream, table_stream, topic_content
 from tidewater.tables import MARKS, MOVIES, TXN_VERSION_ORDER, read_table
 
@@ -105,6 +105,18 @@ def stream_live_sales_job(spark: SparkSession, folder: str, servers: str | None
     return sinks.read_latest_snapshot(spark, f"{work}/out", totals.schema)
 
 
+def stream_credit_alerts_job(spark: SparkSession, folder: str, servers: str | None = None, limit: int = 1000, work: str | None = None) -> DataFrame:
+    """Credit purchases that take their customer above the limit within 24 hours, kept current after every batch.
+
+    A later run with the same ``work`` folder goes on where the last one stopped; use the same limit then.
+    """
+    work = work or scratch_dir(spark, "credit_alerts")
+    purchases = alerts.credit_purchases(_csv_messages(spark, folder, servers))
+    writer = purchases.writeStream.outputMode("update").foreachBatch(alerts.alert_sink(work, limit))
+    sinks.run_until_done(writer, f"{work}/checkpoint")
+    return alerts.read_alerts(spark, work)
+
+
 def stream_dead_letters_job(spark: SparkSession, folder: str, servers: str | None = None, target_servers: str | None = None,
                             topic: str = "txn_dead_letters", work: str | None = None) -> DataFrame:
     """Publish every transaction message that cannot be loaded, with the reason, to a dead-letter topic."""
@@ -343,3 +355,13 @@ SELECT CASE WHEN regexp_full_match(f[2], '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THE
        f[9] AS paymenttype, count(*) AS transactions, sum(trim(f[4])::DECIMAL(38, 2)) AS total
 FROM s GROUP BY ALL
 """
+
+STREAM_CREDIT_ALERTS_SQL = f"""
+WITH {_LOADABLE_SQL},
+p AS (SELECT f, min(msg_ts) AS purchased_at FROM r WHERE reason IS NULL AND lower(trim(f[9])) = 'credit' GROUP BY value, f),
+t AS (SELECT trim(f[1])::BIGINT AS txnid, trim(f[3])::BIGINT AS custid, purchased_at, trim(f[4])::DECIMAL(12, 2) AS amount
+      FROM p WHERE purchased_at IS NOT NULL),
+s AS (SELECT *, sum(amount) OVER (PARTITION BY custid ORDER BY purchased_at
+                                  RANGE BETWEEN INTERVAL '86399.999999 seconds' PRECEDING AND CURRENT ROW) AS spent FROM t)
+SELECT * FROM s WHERE spent > 1000
+"""

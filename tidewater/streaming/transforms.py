@@ -75,11 +75,11 @@ def nine_field_parts(value: Column) -> Column:
     return split_literal(strip_trailing(value, ","), ",")
 
 
-def well_formed_txns(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def well_formed_txns(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep nine-field messages whose id, customer id and amount are numbers; type them; stamp the load time."""
-    staged = messages.select(nine_field_parts(F.col(value_col)).alias("f")).where(F.size("f") == 9)
+    staged = messages.select(*keep, nine_field_parts(F.col(value_col)).alias("f")).where(F.size("f") == 9)
     f = [F.get(F.col("f"), i) for i in range(9)]
-    typed = staged.select(_integer(f[0]).alias("txnid"), f[1].alias("txndate"), _integer(f[2]).alias("custid"),
+    typed = staged.select(*keep, _integer(f[0]).alias("txnid"), f[1].alias("txndate"), _integer(f[2]).alias("custid"),
                           _cents(f[3]).alias("amount"), *[f[i].alias(TXN_FIELDS[i]) for i in range(4, 9)])
     typed = typed.where(F.col("txnid").isNotNull() & F.col("custid").isNotNull() & F.col("amount").isNotNull())
     return typed.withColumn("created_dt", F.current_timestamp())

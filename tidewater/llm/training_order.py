@@ -58,14 +58,12 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, int]:
 
     ``docs`` must come straight from files, so that both passes over it cut it alike.
     """
-    sizes = docs.groupBy(F.spark_partition_id().alias("part")).count().orderBy("part").collect()  # one row per partition
-    starts, total = {}, 0
-    for row in sizes:
-        starts[row["part"]] = total
-        total += row["count"]
-    offsets = F.create_map(*(F.lit(x) for pair in (starts or {0: 0}).items() for x in pair))
-    row = F.monotonically_increasing_id()
-    return docs.withColumn("number", offsets[F.shiftright(row, 33).cast("int")] + row.bitwiseAND(F.lit((1 << 33) - 1))), total
+    sizes = docs.groupBy(F.spark_partition_id().alias("part")).count().orderBy("part").toArrow()  # one row per partition
+    counts = sizes["count"].to_numpy()
+    starts = docs.sparkSession.createDataFrame(pa.table({"part": sizes["part"], "start": counts.cumsum() - counts}))
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = docs.select("*", F.spark_partition_id().alias("part"), within.alias("within")).join(F.broadcast(starts), "part")
+    return rows.select(*docs.columns, (F.col("start") + F.col("within")).alias("number")), int(counts.sum())
 
 
 def write_shards(docs: DataFrame, path: str, vocabulary: str, key: int = KEY) -> DataFrame:
@@ -114,7 +112,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, key: int = KEY) ->
         close()
 
     placed = rows.withColumn("slot", place("number")).withColumn("shard", F.floor(F.col("slot") / SHARD_TEXTS)).drop("number")
-    ordered = placed.repartition(max(1, -(-total // SHARD_TEXTS)), "shard").sortWithinPartitions("slot")
+    ordered = placed.repartitionById(max(1, -(-total // SHARD_TEXTS)), F.col("shard").cast("int")).sortWithinPartitions("slot")
     return saved(ordered.mapInArrow(write, "doc_id long, slot long, shard long, first_token long, n_tokens long"), "token-index")
 
 

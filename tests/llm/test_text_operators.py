@@ -46,7 +46,9 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "xx", "s", 1, "h") for i, t in texts], SCHEMA)
 
 
-def test_contamination_equals_a_scan_of_every_window(spark, docs, texts):
+@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_WINDOWS, 0])
+def test_contamination_equals_a_scan_of_every_window(spark, docs, texts, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
     items = [(1, texts[6][1]), (10, texts[6][1]), (2, "lora " + texts[3][1]), (3, texts[3][1]), (4, None), (5, "")]
     found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
     got = collections.Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found.collect())

@@ -53,8 +53,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     windows = benchmark_windows(benchmark, width)
     found = windows.groupBy("width").count().collect()  # at most ``width`` rows
     widths = sorted(row["width"] for row in found) or [width]
-    if sum(row["count"] for row in found) <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    small = sum(row["count"] for row in found) <= MAX_BROADCAST_WINDOWS
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
     # One position past the last word stands for the document itself, so that it survives without hits.
@@ -63,13 +62,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     window = F.slice("words", F.col("first") + 1, F.col("size"))
     inside = F.col("first") + F.col("size") <= F.size("words")
     at = at.withColumn("at_hash", F.when(inside, F.xxhash64(window)))
-    own = (F.col("first") == F.size("words")) & (F.col("size") == widths[0])
-    hit = F.col("hash").isNotNull()
-    marks = (at.join(windows, (F.col("at_hash") == F.col("hash")) & (window == F.col("window")), "left")
-             .where(hit | own)
-             .select("doc_id", "text_key", "item_ids",
-                     F.when(own, F.size("words")).alias("n_words"),
-                     F.when(hit, F.struct("first", (F.col("first") + F.col("size")).alias("last"))).alias("span")))
+    span = F.struct("first", (F.col("first") + F.col("size")).alias("last"))
+    if small:
+        own = (F.col("first") == F.size("words")) & (F.col("size") == widths[0])
+        hit = F.col("hash").isNotNull()
+        marks = (at.join(F.broadcast(windows), (F.col("at_hash") == F.col("hash")) & (window == F.col("window")), "left")
+                 .where(hit | own)
+                 .select("doc_id", "text_key", "item_ids", F.when(own, F.size("words")).alias("n_words"), F.when(hit, span).alias("span")))
+    else:
+        # Hashes and places alone are shuffled; the words of a hit are compared where its document is.
+        places = at.where(inside).select("doc_id", "text_key", "first", "size", "at_hash")
+        hits = places.join(windows, F.col("at_hash") == F.col("hash")).select(
+            F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "first", "size", "window", "item_ids").distinct()
+        same = F.col("of_doc").eqNullSafe(F.col("doc_id")) & F.col("of_text").eqNullSafe(F.col("text_key"))
+        marks = (hits.join(texts.dropDuplicates(["doc_id", "text_key"]), same).where(window == F.col("window"))
+                 .select("doc_id", "text_key", "item_ids", span.alias("span"))
+                 .unionByName(texts.select("doc_id", "text_key", F.size("words").alias("n_words")), allowMissingColumns=True))
     return (marks.groupBy("doc_id", "text_key")
             .agg(F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("copies"),
                  F.array_sort(F.collect_set("span")).alias("spans"),

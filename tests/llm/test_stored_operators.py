@@ -6,6 +6,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -75,8 +76,11 @@ def test_shards_hold_all_texts_in_slot_order(spark, monkeypatch):
         assert np.array_equal(np.concatenate([data[:0], *training_order.read_rows(path, shard, 1)]), data[training_order.ROW_TOKENS:])
 
 
-def test_neighbours_reach_the_recall(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "PART_ROWS", 400)
+@pytest.mark.parametrize("parts", [128, 3])
+def test_neighbours_reach_the_recall(spark, monkeypatch, parts):
+    """With few parts at a time, parts are split several times over."""
+    monkeypatch.setattr(neighbours, "PART_ROWS", 400 if parts > 3 else 150)
+    monkeypatch.setattr(neighbours, "MAX_PARTS", parts)
     monkeypatch.setattr(neighbours, "BLOCK", 300)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)] + 0.4 * rng.normal(size=(3000, 16))
@@ -96,6 +100,19 @@ def test_neighbours_reach_the_recall(spark, monkeypatch):
     assert near[0] == list(range(1, 21))
 
 
+def test_parts_do_not_grow_with_the_table(spark, monkeypatch):
+    """Parts are split until they are small, but not where all vectors are alike."""
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    monkeypatch.setattr(neighbours, "MAX_PARTS", 4)
+    rng = np.random.default_rng(8)
+    vectors = np.vstack([rng.normal(size=(4000, 8)), np.ones((700, 8))])
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, vector array<double>, part long")
+    for _ in range(neighbours.LEVELS):
+        rows = rows.sparkSession.createDataFrame(neighbours.route(rows, neighbours.routers(rows).withColumn("visits", F.lit(1))).collect(), rows.schema)
+    sizes = sorted(r["count"] for r in rows.groupBy("part").count().collect())
+    assert sum(sizes) == 4700 and sizes[-1] >= 700 and sizes[-2] < 300
+
+
 def test_fewer_vectors_than_asked_for(spark):
     table = neighbours.usable(spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<float>"))
     assert [(r.rank, r.vec_id) for r in neighbours.search(table, table.where("vec_id = 0")).collect()] == [(1, 1), (2, 2)]

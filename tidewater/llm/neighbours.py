@@ -2,12 +2,13 @@
 
 The neighbour graph of a sample is cut into parts of equal size with few edges between them.  A small
 classifier learns which part a vector belongs to; it places every row of the table, and sends each query
-to the several parts that it finds most probable, where all candidates are compared exactly.
+to the several parts that it finds most probable, where all candidates are compared exactly.  Parts that
+are still large get a sample, a graph and a classifier of their own, so parts do not grow with the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.llm.texts import hashed_sample, row_slices
 from tidewater.session import saved
 from tidewater.tables import read_table
 
-# Vectors that the graph and the classifier are fitted on, chosen by a hash of their id.
+# Different vectors that one graph and classifier are fitted on, chosen by their hash.
 SAMPLE = 16_000
+# Rows that a part should have, and parts that one classifier tells apart.
 PART_ROWS, MAX_PARTS = 3_000, 128
+# Times that parts are split again; what is still large then is compared whole, in blocks.
+LEVELS = 5
 GRAPH_NEIGHBOURS = 10
 # Share of the sample's true neighbours that the probed parts must hold.
 TARGET_RECALL = 0.97
@@ -106,9 +109,9 @@ class Router:
         return np.argsort(-self._run(vectors)[2], axis=1, kind="stable")
 
 
-def fit(vectors: np.ndarray, rows: int) -> tuple[Router | None, int]:
-    """Router for a table of so many rows, and the number of parts that a query visits."""
-    parts = min(MAX_PARTS, rows // PART_ROWS, len(vectors) // 50)
+def fit(vectors: np.ndarray, parts: int) -> tuple[Router | None, int]:
+    """Router to so many parts, and the number of them that a query visits; none for few different vectors."""
+    parts = min(parts, len(vectors) // 50)
     if parts < 2:
         return None, 1
     edges = graph(vectors)
@@ -136,6 +139,40 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def routers(base: DataFrame) -> DataFrame:
+    """(part, model, visits) for every part of ``base`` that is large enough to be split."""
+    def run(sample: pa.Table) -> pa.Table:
+        router, visits = fit(_matrix(sample["vector"]), sample["parts"][0].as_py())
+        found = [{"part": sample["part"][0].as_py(), "model": pickle.dumps(router), "visits": visits}] if router else []
+        return pa.Table.from_pylist(found, pa.schema([("part", pa.int64()), ("model", pa.binary()), ("visits", pa.int32())]))
+
+    large = base.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 3 * PART_ROWS)
+    parts = F.least(F.lit(MAX_PARTS), F.floor(F.col("rows") / PART_ROWS)).cast("int").alias("parts")
+    chosen = F.pmod(F.xxhash64("vector"), F.lit(1 << 40)) < F.lit(float(SAMPLE << 40)) / F.col("rows")
+    return base.join(large, "part").where(chosen).select("part", parts, "vector").distinct().groupBy("part").applyInArrow(run, "part long, model binary, visits int")
+
+
+def route(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` (vec_id, vector, part) with every part that has a model replaced by its most probable ``visits`` parts."""
+    numbers = MAX_PARTS + 1
+
+    def run(some: pa.Table, model: pa.Table) -> pa.Table:
+        if not some.num_rows or not model.num_rows:
+            return some.select(["vec_id", "vector", "part"]).slice(0, 0)
+        visits = model["visits"][0].as_py()
+        parts = pickle.loads(model["model"][0].as_py()).parts(_matrix(some["vector"]))[:, :visits]
+        each = some.take(pa.array(np.repeat(np.arange(len(parts)), parts.shape[1])))
+        below = some["part"][0].as_py() * numbers + 1 + parts.ravel()
+        return pa.table({"vec_id": each["vec_id"], "vector": each["vector"], "part": pa.array(below, pa.int64())})
+
+    sizes = rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    models = models.join(sizes, "part")
+    dealt = rows.join(models.select("part", "blocks"), "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    copies = models.select("part", "model", "visits", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    routed = dealt.groupBy("part", "block").cogroup(copies.groupBy("part", "block")).applyInArrow(run, "vec_id long, vector array<double>, part long")
+    return rows.join(models, "part", "left_anti").select("vec_id", "vector", "part").unionByName(routed)
+
+
 def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """query_id, rank, vec_id and score of the k nearest rows of ``table`` to each row of ``queries``.
 
@@ -143,22 +180,15 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     the smaller vec_id, and a query's own vec_id is no candidate.  A query that stands in several equal rows
     is searched once, while each row of ``table`` is a candidate of its own.
     """
-    rows = table.count()
-    sample = hashed_sample(table, SAMPLE, F.col("vec_id")).select("vector").toArrow()["vector"]
-    router, visits = fit(_matrix(sample), rows) if rows else (None, 1)
-
-    def place(visited: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in row_slices(batches, 5000):
-                parts = router.parts(_matrix(batch["vector"]))[:, :visited] if router else np.zeros((batch.num_rows, 1), np.int64)
-                yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], pa.array(parts.tolist(), pa.list_(pa.int32()))], names=["vec_id", "vector", "parts"])
-        return run
-
-    schema = "vec_id long, vector array<double>, parts array<int>"
-    base = saved(table.mapInArrow(place(1), schema).select("vec_id", "vector", F.col("parts")[0].alias("part")), "vectors")
-    asked = saved(queries.distinct().mapInArrow(place(visits), schema).select("vec_id", "vector", F.explode("parts").alias("part")), "queries")
+    whole = F.lit(0).cast("long").alias("part")
+    base, asked = saved(table.select("vec_id", "vector", whole), "vectors"), saved(queries.distinct().select("vec_id", "vector", whole), "queries")
+    for _ in range(LEVELS):
+        models = saved(routers(base), "routers")
+        if models.isEmpty():
+            break
+        base, asked = saved(route(base, models.withColumn("visits", F.lit(1))), "vectors"), saved(route(asked, models), "queries")
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    sizes = F.broadcast(blocks(base, "of_base").join(blocks(asked, "of_asked"), "part"))  # one row per part
+    sizes = blocks(base, "of_base").join(blocks(asked, "of_asked"), "part")
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         return (df.join(sizes, "part").select("vec_id", "vector", F.xxhash64("vector").alias("key"), "part", F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own),

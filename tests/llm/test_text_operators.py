@@ -108,6 +108,25 @@ def test_near_duplicates_in_blocks(spark, docs, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_text_of_each_class_without_all_comparisons(spark, monkeypatch):
+    """A family in many blocks: copies that differ by a few words each, a chain of neighbours, and texts half alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    rng = random.Random(3)
+    base = prose(rng, 120).split(" ")
+    spoilt = lambda size: [w if i >= size else f"x{rng.random()}" for i, w in enumerate(base)]
+    chain = [base[8 * i:] + [f"y{k}" for k in range(8 * i)] for i in range(8)]
+    rows = [(i, " ".join(w)) for i, w in enumerate([spoilt(rng.randrange(4)) for _ in range(40)] + [spoilt(20) for _ in range(12)] + chain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes, compared = near_duplicates.near_duplicates(docs).collect(), []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda facing: compared.append(facing.count()) or links(facing))
+    assert {r.doc_id for r in near_duplicates.keep_one_per_class(docs).collect()} == {r.class_id for r in classes}
+    assert len({r.class_id for r in classes}) > 5 and len(compared) == 2
+    compared.clear()
+    near_duplicates.keep_one_per_class(docs.where("doc_id < 40"))
+    assert len(compared) == 1 and compared[0] < 60  # every text once, and the first one in every block
+
+
 def test_near_copies_around_a_common_passage(spark, monkeypatch):
     """Two near copies are mostly a passage that thousands of longer, otherwise different texts hold too."""
     rng = random.Random(12)

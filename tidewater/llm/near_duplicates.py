@@ -7,7 +7,9 @@
    the signatures of all its members are compared across the parts, block against block: texts around
    one common passage share buckets though few are alike.  What is connected then is a family.
 3. Inside each family all pairs are compared exactly on their full shingle sets, block against block.
-   Only counts and one link per text leave a block, never the pairs.
+   Only counts and one link per text leave a block, never the pairs.  Where only classes are wanted and
+   not the number of links, texts that already are in the class of their family's first text are not
+   compared with each other again.
 """
 
 from __future__ import annotations
@@ -167,31 +169,72 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(keys, pa.binary()), "b": pa.array([keys[k] for k in label], pa.binary()), "links": links})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text_key, class_id, n_links, keeper.
+def _links(facing: DataFrame) -> DataFrame:
+    """Exact links between the texts of ``block`` and ``other``, which may be the same block of a family."""
+    facing = facing.select("set_key", "root", "copies", "text", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return saved(facing.groupBy("root", "low", "high").applyInArrow(_compare, "a binary, b binary, links long"), "links")
 
-    ``docs`` needs doc_id and text; other columns are ignored.  ``class_id`` is the smallest doc_id of
-    all documents connected by links, ``n_links`` the number of other documents whose shingle sets
-    overlap by SIMILARITY or more, and ``keeper`` marks the class's first document by doc_id and
-    text_key.  Texts with equal shingle sets are copies, so NULL and empty texts are copies of each
-    other.  Repeated rows each return their own row and count as links; a NULL doc_id counts as 0.
+
+def all_links(members: DataFrame) -> DataFrame:
+    """(a, b, links) after comparing all texts of every family."""
+    return _links(members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+
+
+def enough_links(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b) that connect the same texts as :func:`all_links`, without comparing texts known to be connected.
+
+    First every block is compared within itself and with its family's first text.  Then only texts outside
+    that one's class are compared with each other and with the rest.
     """
-    signed = saved(signatures(docs), "signatures")
-    member = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")
-    sets = signed.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min(member).alias("first"))
-    different = saved(signed.select("set_key", "bands", "marks").dropDuplicates(["set_key"]), "sets")
+    first = F.col("set_key") == F.col("root")
+    within = F.explode(F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    links = _links(members.withColumn("other", within).withColumn("block", F.col("other"))).select("a", "b")
+    large = placed.where("blocks > 1").select("set_key", "root")
+    if large.isEmpty():
+        return links
+    classes = components(links).select(F.col("node").alias("set_key"), F.col("root").alias("class"))
+    found = saved(large.join(classes, "set_key", "left").withColumn("class", F.coalesce("class", "set_key")), "classes")
+    main = found.where(first).select("root", F.col("class").alias("main"))
+    apart = saved(found.join(main, "root").where(F.col("class") != F.col("main")).select("set_key", "root"), "apart")
+    if apart.isEmpty():
+        return links
+    # Texts that stand apart get blocks below zero, which face all blocks; the others face only those.
+    counts = apart.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("others"))
+    rest = members.join(counts, "root").join(apart.select("set_key", F.lit(True).alias("apart")), "set_key", "left")
+    block = F.when(F.col("apart"), -1 - F.pmod(F.xxhash64("set_key"), "others").cast("int")).otherwise(F.col("block"))
+    last = F.when(F.col("apart"), F.col("blocks") - 1).otherwise(F.lit(-1))
+    facing = rest.select("*", F.explode(F.sequence(-F.col("others"), last)).alias("other")).withColumn("block", block)
+    return links.unionByName(_links(facing).select("a", "b"))
+
+
+def _members(docs: DataFrame, different: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shingle sets that have relatives, with their family and their block there; the same with one text of each."""
     family = saved(families(different), "families")
-
     sizes = family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = (family.join(sizes, "root").join(sets, "set_key")
               .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int")))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"), utf8(F.col("text")).alias("text"))
-    members = (texts.join(placed.select("set_key", "root", "copies", "block", "blocks", "first.*"), ["id", "text_key"])
-               .dropDuplicates(["id", "text_key"])
-               .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-               .select("set_key", "root", "copies", "block", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    compared = saved(members.groupBy("root", "low", "high").applyInArrow(_compare, "a binary, b binary, links long"), "links")
+    return placed, (texts.join(placed.select("set_key", "root", "copies", "block", "blocks", "first.*"), ["id", "text_key"])
+                    .dropDuplicates(["id", "text_key"]))
 
+
+def _signed(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all documents, copies and first document of every shingle set, and the sets' signatures."""
+    signed = saved(signatures(docs), "signatures")
+    sets = signed.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")).alias("first"))
+    return signed, sets, saved(signed.select("set_key", "bands", "marks").dropDuplicates(["set_key"]), "sets")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, text_key, class_id, n_links.
+
+    ``docs`` needs doc_id and text; other columns are ignored.  ``class_id`` is the smallest doc_id of
+    all documents connected by links, and ``n_links`` the number of other documents whose shingle sets
+    overlap by SIMILARITY or more.  Texts with equal shingle sets are copies, so NULL and empty texts are
+    copies of each other.  Repeated rows each return their own row and count as links; a NULL doc_id counts as 0.
+    """
+    signed, sets, different = _signed(docs)
+    compared = all_links(_members(docs, different, sets)[1])
     links = compared.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("links"))
     roots = components(compared.select("a", "b")).select(F.col("node").alias("set_key"), "root")
     nodes = (sets.join(links, "set_key", "left").join(roots, "set_key", "left")
@@ -200,12 +243,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = nodes.groupBy("root").agg(F.min("first").alias("head"))
     classes = nodes.join(heads, "root").select("set_key", "n_links", "head")
     return (signed.select("doc_id", "text_key", "set_key").join(classes, "set_key")
-            .select("doc_id", "text_key", F.col("head.id").alias("class_id"), "n_links", (member == F.col("head")).alias("keeper")))
+            .select("doc_id", "text_key", F.col("head.id").alias("class_id"), "n_links"))
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document of every class of near duplicates; all columns stay."""
-    kept = near_duplicates(docs).where("keeper").select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key").distinct()
+    """``docs`` with the first document, by doc_id and text, of every class of near duplicates; all columns stay."""
+    _, sets, different = _signed(docs)
+    roots = components(enough_links(*_members(docs, different, sets))).select(F.col("node").alias("set_key"), "root")
+    kept = (sets.join(roots, "set_key", "left").groupBy(F.coalesce("root", "set_key").alias("root"))
+            .agg(F.min("first").alias("head")).select("head.*"))
     rows = boxed(docs, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), text_key=F.xxhash64("text"))
     return unboxed(rows.join(kept, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]), docs)
 

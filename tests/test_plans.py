@@ -5,7 +5,7 @@ import pytest
 
 from tests.test_batch_oracle import CASES
 from tidewater.operators import aggregates, ordering
-from tidewater.plans import sales
+from tidewater.plans import history, sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -40,3 +40,8 @@ def test_top_n_does_not_sort_everything(spark, folder):
                          ids=["sales_report", "group_stats", "extreme_rows"])
 def test_multi_part_reports_scan_their_table_once(spark, folder, job):
     assert plan(job(spark, folder)).count("FileScan parquet") == 1
+
+
+def test_whole_history_rows_are_read_once(spark, folder):
+    scans = [line for line in plan(history.scd2_merge_latest_end_job(spark, folder)).splitlines() if "emp_history" in line]
+    assert sum("employer:" in line for line in scans) == 1

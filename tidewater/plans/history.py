@@ -44,12 +44,12 @@ def scd2_merge_latest_end(history: DataFrame, changes: DataFrame, key: str = "em
     """
     cols = list(history.columns)
     stats = history.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.max(effective).alias("__e"))
+    change_dates = changes.select(F.col(key).alias("__change_key"), F.col(effective).alias("__change_date"))
+    # Keys are paired with their changes first, so that whole history rows are read and joined only once.
+    ends = outer_join(stats, change_dates, key, "__change_key", "left").drop("__change_key")
     is_latest = F.coalesce(F.col(effective) == F.col("__e"), F.lit(False))
     first_end = F.when((F.col("__n") > 1) & ~is_latest, F.col("__e"))
-    ended = history.join(stats, key, "inner").withColumn("__end0", first_end)
-    change_dates = changes.select(F.col(key).alias("__change_key"), F.col(effective).alias("__change_date"))
-    paired = outer_join(ended, change_dates, key, "__change_key", "left")
-    closed = paired.select(*cols, F.coalesce("__end0", "__change_date").alias(end))
+    closed = history.join(ends, key).select(*cols, F.coalesce(first_end, "__change_date").alias(end))
     opened = changes.select(*cols, F.lit(None).cast("date").alias(end))
     return closed.unionByName(opened)
 

@@ -1,6 +1,7 @@
 """Streams over tables that are folders of part files."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -32,3 +33,8 @@ def rows(df, *columns):
 def test_dead_letters(spark, table_folder):
     folder = table_folder(txn_messages=messages(SALE, "", "a,b"))
     assert rows(jobs.stream_dead_letters_job(spark, folder), "msg_offset", "reason") == [(1, "empty"), (2, "field count")]
+
+
+def test_json_relay(spark, table_folder):
+    found = jobs.stream_json_relay_job(spark, table_folder(txn_messages=messages(SALE, "a,b"))).collect()
+    assert [(r.key, json.loads(r.value)["product"]) for r in found] == [(None, "Chess")]

@@ -38,3 +38,8 @@ def test_dead_letters(spark, table_folder):
 def test_json_relay(spark, table_folder):
     found = jobs.stream_json_relay_job(spark, table_folder(txn_messages=messages(SALE, "a,b"))).collect()
     assert [(r.key, json.loads(r.value)["product"]) for r in found] == [(None, "Chess")]
+
+
+def test_delimited_messages(spark, table_folder):
+    folder = table_folder(marks=[(1, 50, 60, 70, NOON), (2, 40, None, 90, NOON)])
+    assert rows(jobs.stream_kafka_sink_job(spark, folder), "value") == [("1,50,60,70",), ("2,40,,90",)]

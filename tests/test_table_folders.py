@@ -43,3 +43,9 @@ def test_json_relay(spark, table_folder):
 def test_delimited_messages(spark, table_folder):
     folder = table_folder(marks=[(1, 50, 60, 70, NOON), (2, 40, None, 90, NOON)])
     assert rows(jobs.stream_kafka_sink_job(spark, folder), "value") == [("1,50,60,70",), ("2,40,,90",)]
+
+
+def test_key_lookup(spark, table_folder):
+    folder = table_folder(txn_messages=messages("7", "8", topic="txn_keys"),
+                          txns=[(7, "01-02-2011", 3, 5.5, "Games", "Chess", "Reno", "Nevada", "credit")])
+    assert rows(jobs.stream_key_lookup_job(spark, folder), "rowkey", "product") == [("7", "Chess"), ("8", None)]

@@ -49,3 +49,9 @@ def test_key_lookup(spark, table_folder):
     folder = table_folder(txn_messages=messages("7", "8", topic="txn_keys"),
                           txns=[(7, "01-02-2011", 3, 5.5, "Games", "Chess", "Reno", "Nevada", "credit")])
     assert rows(jobs.stream_key_lookup_job(spark, folder), "rowkey", "product") == [("7", "Chess"), ("8", None)]
+
+
+def test_output_modes(spark, table_folder):
+    folder = table_folder(marks=[(1, 50, 60, 70, NOON), (1, 55, 60, 70, NOON), (2, 40, 50, 90, NOON)])
+    assert rows(jobs.stream_output_modes_job(spark, folder)) == [
+        (mode, student, count) for mode in ("append", "complete", "update") for student, count in ((1, 2), (2, 1))]

@@ -55,3 +55,8 @@ def test_output_modes(spark, table_folder):
     folder = table_folder(marks=[(1, 50, 60, 70, NOON), (1, 55, 60, 70, NOON), (2, 40, 50, 90, NOON)])
     assert rows(jobs.stream_output_modes_job(spark, folder)) == [
         (mode, student, count) for mode in ("append", "complete", "update") for student, count in ((1, 2), (2, 1))]
+
+
+def test_parsed_records(spark, table_folder):
+    folder = table_folder(txn_messages=messages(SALE, "8,x"))
+    assert rows(jobs.stream_parse_records_job(spark, folder), "txnid", "product", "field_count") == [(7, "Chess", 9), (8, None, 2)]

@@ -60,3 +60,9 @@ def test_output_modes(spark, table_folder):
 def test_parsed_records(spark, table_folder):
     folder = table_folder(txn_messages=messages(SALE, "8,x"))
     assert rows(jobs.stream_parse_records_job(spark, folder), "txnid", "product", "field_count") == [(7, "Chess", 9), (8, None, 2)]
+
+
+def test_sliding_window(spark, table_folder):
+    folder = table_folder(log_lines=[("a.log", 1, NOON, "disk full"), ("a.log", 2, NOON, "disk")])
+    found = rows(jobs.stream_sliding_window_job(spark, folder), "word")
+    assert found == [("disk",), ("disk",), ("full",)]  # noon is in one window only

@@ -66,3 +66,8 @@ def test_sliding_window(spark, table_folder):
     folder = table_folder(log_lines=[("a.log", 1, NOON, "disk full"), ("a.log", 2, NOON, "disk")])
     found = rows(jobs.stream_sliding_window_job(spark, folder), "word")
     assert found == [("disk",), ("disk",), ("full",)]  # noon is in one window only
+
+
+def test_sorted_batches(spark, table_folder):
+    folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
+    assert rows(jobs.stream_sort_batches_job(spark, folder), "movieid", "releaseyear") == [(1, 2009), (2, 1975)]

@@ -71,3 +71,9 @@ def test_sliding_window(spark, table_folder):
 def test_sorted_batches(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
     assert rows(jobs.stream_sort_batches_job(spark, folder), "movieid", "releaseyear") == [(1, 2009), (2, 1975)]
+
+
+def test_static_join(spark, table_folder):
+    folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)],
+                          movie_countries=[(1, "US"), (1, "CA"), (3, "FR")])
+    assert rows(jobs.stream_static_join_job(spark, folder), "moviename", "country") == [("Up", "CA"), ("Up", "US")]

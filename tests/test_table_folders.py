@@ -77,3 +77,8 @@ def test_static_join(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)],
                           movie_countries=[(1, "US"), (1, "CA"), (3, "FR")])
     assert rows(jobs.stream_static_join_job(spark, folder), "moviename", "country") == [("Up", "CA"), ("Up", "US")]
+
+
+def test_triggers(spark, table_folder):
+    folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
+    assert rows(jobs.stream_triggers_job(spark, folder)) == [("available_now", 2), ("once", 2), ("processing_time", 2)]

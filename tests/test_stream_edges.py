@@ -46,6 +46,14 @@ def test_restart_resumes_from_checkpoint(spark, tmp_path):
     assert got == {"x": 1, "y": 2, "z": 3}
 
 
+def test_word_count_takes_a_backlog_in_one_batch(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    write_files(src, ["x y\n", "y z\n", "z z\n"])
+    file_jobs.word_count_run(spark, src, work)
+    assert os.listdir(f"{work}/out") == ["batch_id=0"]
+    assert {r.word: r["count"] for r in file_jobs.word_counts(spark, work).collect()} == {"x": 1, "y": 2, "z": 3}
+
+
 def test_sliding_window_example(spark):
     base = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(base + dt.timedelta(seconds=s), w) for s, w in [(2, "p"), (7, "q"), (12, "r")]]

@@ -4,9 +4,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidewater.sources import writes
+from tidewater.sources import files, writes
 
 CASES = [
     ("write_csv", writes.write_csv_job, writes.WRITE_CSV_SQL),
@@ -45,6 +46,19 @@ def test_csv_has_exact_file_count_and_headers(spark, folder, tmp_path):
             assert fh.readline().rstrip("\n") == "txnid,txndate,custid,amount,category,product,city,state,paymenttype"
 
 
+def test_fixed_file_count_needs_no_shuffle_when_partitions_suffice(spark, capsys):
+    files.in_partitions(spark.range(0, 100, 1, 8), 3).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("partitions,kept", [(8, 100), (8, 10), (1, 100)], ids=["filled", "partly empty", "too few"])
+def test_fixed_file_count_holds_for_any_partitions(spark, tmp_path, partitions, kept):
+    target = str(tmp_path / "csv")
+    files.write_delimited(spark.range(0, 100, 1, partitions).where(F.col("id") < kept), target, files=3)
+    assert len(glob.glob(os.path.join(target, "part-*"))) == 3
+    assert spark.read.csv(target, header=True).count() == kept
+
+
 def test_partition_folders_hold_no_state_column(spark, folder, tmp_path):
     target = str(tmp_path / "parts")
     writes.write_partitioned_job(spark, folder, target=target).count()

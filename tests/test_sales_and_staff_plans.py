@@ -10,6 +10,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tidewater.plans import cleansing, headcount, log_entries, profiles, shopping, warehouse
+from tidewater.tables import TXNS
 
 KEYS = [f"{name}_key" for name in warehouse.DIMENSIONS]
 CASES = [
@@ -144,3 +145,16 @@ def test_profiles_match_sql(spark, odd_folder, odd_con):
         assert (*row[2:9], seconds(row.earliest), seconds(row.latest)) == pytest.approx(want), (table, column)
     empty = profiles.profile_tables({"t": spark.createDataFrame([], "a string, b array<int>")}).collect()
     assert [tuple(r) for r in empty] == [("t", c, 0, 0, 0, 0, 0, None, None, None, None) for c in "ab"]
+
+
+def test_sound_transactions_need_one_shuffle(spark, capsys):
+    txns = spark.createDataFrame([
+        (1, "01-02-2011", 3, 5.5, "Games", "Chess", "Reno", "Nevada", "credit"), (1, "2011-01-02", 3, 5.5, "Games", "Chess", "Reno", " nevada", "Credit"),
+        (2, "01-02-2011", 3, 1.0, None, "Chess", "Reno", "Nevada", "cash"), (2, "01-02-2011", 3, 2.0, None, "Chess", "Reno", "Nevada", "cash"),
+        (2, "01-02-2011", 3, 3.0, None, "Chess", "Reno", "Nevada", "cash"), (3, None, None, 1.0, None, None, None, None, None),
+        (None, "01-02-2011", 3, 1.0, None, None, None, None, None), (None, "01-02-2011", 4, 1.0, None, None, None, None, None)], TXNS)
+    clean = cleansing.clean_transactions(txns)
+    found = sorted((r.txnid or 0, float(r.amount), r.problem or "") for r in clean.collect())
+    assert found == [(0, 1.0, ""), (0, 1.0, ""), (1, 5.5, ""), (2, 1.0, "conflict"), (2, 2.0, "conflict"), (2, 3.0, "conflict"), (3, 1.0, "no date")]
+    clean.where("problem IS NULL").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

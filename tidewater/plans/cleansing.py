@@ -20,16 +20,21 @@ def clean_transactions(txns: DataFrame) -> DataFrame:
     """Transactions in one uniform writing, each once, with ``problem`` naming what makes a row doubtful.
 
     Rows that only differ in date layout, outer spaces or letter case are one row.  An id that still has
-    several rows is a conflict, as nothing tells which one is right.  Rows of one id are counted by an
-    aggregate and a join, which Spark can split if an id has very many.
+    several rows is a conflict, as nothing tells which one is right: its least and its greatest row differ.
+    One aggregate finds both, so callers that want sound rows only shuffle the table once, and an id with
+    very many rows costs one row a task.  The rows in conflict come from a join, which Spark can split.
     """
     uniform = txns.select(
         "txnid", parse_sale_date("txndate").alias("txn_date"), "custid", cents("amount").alias("amount"), "category", "product", "city",
-        F.initcap(trim_spaces("state")).alias("state"), F.lower(trim_spaces("paymenttype")).alias("paymenttype")).distinct()
-    conflicts = uniform.groupBy("txnid").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
-    problem = (F.when(F.col("versions").isNotNull(), "conflict").when(F.col("txn_date").isNull(), "no date")
-               .when(F.col("amount").isNull(), "no amount"))
-    return uniform.join(conflicts, "txnid", "left").select(*CLEAN_FIELDS, problem.alias("problem"))
+        F.initcap(trim_spaces("state")).alias("state"), F.lower(trim_spaces("paymenttype")).alias("paymenttype"))
+    row = F.struct(*CLEAN_FIELDS[1:])
+    nameless = F.when(F.col("txnid").isNull(), row).alias("nameless")  # rows without an id don't contradict each other
+    ids = uniform.groupBy("txnid", nameless).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    agreed = F.col("least") == F.col("greatest")
+    problem = F.when(F.col("txn_date").isNull(), "no date").when(F.col("amount").isNull(), "no amount")
+    single = ids.where(agreed).select("txnid", "least.*").withColumn("problem", problem)
+    conflicts = uniform.join(ids.where(~agreed).select("txnid"), "txnid", "left_semi").distinct()
+    return single.unionByName(conflicts.withColumn("problem", F.lit("conflict")))
 
 
 def write_clean_transactions(rows: DataFrame, path: str) -> tuple[str, str]:

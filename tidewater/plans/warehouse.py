@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_spaces
 from tidewater.plans.cleansing import CLEAN_TRANSACTIONS_SQL, clean_transactions
-from tidewater.session import hadoop_path, scratch_dir
+from tidewater.session import hadoop_path, saved, scratch_dir
 from tidewater.sources.keyed import one_row_per_key
 from tidewater.tables import read_table
 
-# Columns that tell the members of each dimension apart.
-DIMENSIONS = {"customer": ["custid"], "product": ["category", "product"], "place": ["city", "state"], "payment": ["paymenttype"]}
+# Columns that tell the members of each dimension apart.  Customers come last, as they are the most: facts are
+# shuffled to meet them, and by then hold keys instead of the other dimensions' texts.
+DIMENSIONS = {"product": ["category", "product"], "place": ["city", "state"], "payment": ["paymenttype"], "customer": ["custid"]}
 CUSTOMER_FIELDS = ["fname", "lname", "age", "prof"]
 
 
@@ -53,6 +54,7 @@ def load_sales_warehouse(sales: DataFrame, customers: DataFrame, path: str) -> s
     """
     spark = sales.sparkSession
     before, target = _loads(spark, path)
+    sales = saved(sales, "sales_to_load")  # all dimensions and the facts start from these rows
     details = one_row_per_key(customers.withColumns({c: trim_spaces(c) for c in ("fname", "lname", "prof")}), "custid", CUSTOMER_FIELDS)
     facts = sales
     for name, columns in DIMENSIONS.items():
@@ -72,7 +74,7 @@ def load_sales_warehouse(sales: DataFrame, customers: DataFrame, path: str) -> s
 def read_sales(spark: SparkSession, load: str) -> DataFrame:
     """The facts of a load with the values of their dimensions."""
     sales = spark.read.parquet(f"{load}/sales")
-    for name in DIMENSIONS:
+    for name in reversed(DIMENSIONS):  # customers while the facts are still narrow
         sales = sales.join(spark.read.parquet(f"{load}/{name}"), f"{name}_key")
     return sales.select("txnid", "txn_date", "amount", "customer_key", "custid", *CUSTOMER_FIELDS, "product_key", "category", "product",
                         "place_key", "city", "state", "payment_key", "paymenttype")

@@ -28,8 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SPLIT = regex.compile(PATTERN).findall
 # White space of any script, and a code point that no text should hold, at which runs are cut.
 _SPACES, _CUT = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]", "\ufdd0"
-# Characters of text whose different pre-tokens are merged together.
-TOGETHER = 24_000_000
+# Bytes of text whose different pre-tokens are merged together, which bounds the memory of a task.
+TOGETHER = 8_000_000
 
 
 class Strings:

@@ -131,6 +131,12 @@ def test_running_count_over_an_empty_folder_is_empty(spark, tmp_path):
     assert got.count() == 0 and got.columns == ["word", "count"]
 
 
+def test_lines_of_an_empty_folder_are_none(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    found = file_jobs.text_files(spark, str(tmp_path / "src"), str(tmp_path / "work"))
+    assert (found.columns, found.count()) == (["value"], 0)
+
+
 def test_keyed_table_that_was_never_written_is_empty(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "never-written"), "txnid")
     assert table.read(StructType([StructField("txnid", StringType())])).count() == 0

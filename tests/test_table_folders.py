@@ -26,6 +26,13 @@ def messages(*values, topic="txn_csv"):
     return [(topic, 0, i, NOON, None, value) for i, value in enumerate(values)]
 
 
+def no_files_yet(path, *tables):
+    """A folder of tables that wait for their first part file."""
+    for name in tables:
+        (path / f"{name}.parquet").mkdir()
+    return str(path)
+
+
 def rows(df, *columns):
     return sorted(tuple(r) for r in (df.select(*columns) if columns else df).collect())
 
@@ -35,11 +42,21 @@ def test_dead_letters(spark, table_folder):
     assert rows(jobs.stream_dead_letters_job(spark, folder), "msg_offset", "reason") == [(1, "empty"), (2, "field count")]
 
 
+def test_dead_letters_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_dead_letters_job(spark, no_files_yet(tmp_path, "txn_messages"))
+    assert (found.columns, found.count()) == (["msg_partition", "msg_offset", "value", "reason"], 0)
+
+
 def test_json_relay(spark, table_folder):
     found = jobs.stream_json_relay_job(spark, table_folder(txn_messages=messages(SALE, "a,b"))).collect()
     assert [(r.key, json.loads(r.value)["product"]) for r in found] == [(None, "Chess")]
 
 
+def test_json_relay_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_json_relay_job(spark, no_files_yet(tmp_path, "txn_messages"))
+    assert (found.columns, found.count()) == (["key", "value"], 0)
+
+
 def test_delimited_messages(spark, table_folder):
     folder = table_folder(marks=[(1, 50, 60, 70, NOON), (2, 40, None, 90, NOON)])
     assert rows(jobs.stream_kafka_sink_job(spark, folder), "value") == [("1,50,60,70",), ("2,40,,90",)]

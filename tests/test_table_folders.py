@@ -62,6 +62,11 @@ def test_delimited_messages(spark, table_folder):
     assert rows(jobs.stream_kafka_sink_job(spark, folder), "value") == [("1,50,60,70",), ("2,40,,90",)]
 
 
+def test_delimited_messages_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_kafka_sink_job(spark, no_files_yet(tmp_path, "marks"))
+    assert (found.columns, found.count()) == (["key", "value"], 0)
+
+
 def test_key_lookup(spark, table_folder):
     folder = table_folder(txn_messages=messages("7", "8", topic="txn_keys"),
                           txns=[(7, "01-02-2011", 3, 5.5, "Games", "Chess", "Reno", "Nevada", "credit")])

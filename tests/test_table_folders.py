@@ -73,6 +73,12 @@ def test_key_lookup(spark, table_folder):
     assert rows(jobs.stream_key_lookup_job(spark, folder), "rowkey", "product") == [("7", "Chess"), ("8", None)]
 
 
+def test_key_lookup_before_the_first_file(spark, tmp_path, table_folder):
+    table_folder(txns=[(7, "01-02-2011", 3, 5.5, "Games", "Chess", "Reno", "Nevada", "credit")])
+    found = jobs.stream_key_lookup_job(spark, no_files_yet(tmp_path, "txn_messages"))
+    assert (found.columns[:3], found.count()) == (["rowkey", "txndate", "custid"], 0)
+
+
 def test_output_modes(spark, table_folder):
     folder = table_folder(marks=[(1, 50, 60, 70, NOON), (1, 55, 60, 70, NOON), (2, 40, 50, 90, NOON)])
     assert rows(jobs.stream_output_modes_job(spark, folder)) == [

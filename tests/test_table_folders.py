@@ -85,6 +85,11 @@ def test_output_modes(spark, table_folder):
         (mode, student, count) for mode in ("append", "complete", "update") for student, count in ((1, 2), (2, 1))]
 
 
+def test_output_modes_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_output_modes_job(spark, no_files_yet(tmp_path, "marks"))
+    assert (found.columns, found.count()) == (["mode", "studid", "submissions"], 0)
+
+
 def test_parsed_records(spark, table_folder):
     folder = table_folder(txn_messages=messages(SALE, "8,x"))
     assert rows(jobs.stream_parse_records_job(spark, folder), "txnid", "product", "field_count") == [(7, "Chess", 9), (8, None, 2)]

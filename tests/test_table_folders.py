@@ -95,6 +95,11 @@ def test_parsed_records(spark, table_folder):
     assert rows(jobs.stream_parse_records_job(spark, folder), "txnid", "product", "field_count") == [(7, "Chess", 9), (8, None, 2)]
 
 
+def test_parsed_records_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_parse_records_job(spark, no_files_yet(tmp_path, "txn_messages"))
+    assert (dict(found.dtypes)["amount"], found.count()) == ("decimal(12,2)", 0)
+
+
 def test_sliding_window(spark, table_folder):
     folder = table_folder(log_lines=[("a.log", 1, NOON, "disk full"), ("a.log", 2, NOON, "disk")])
     found = rows(jobs.stream_sliding_window_job(spark, folder), "word")

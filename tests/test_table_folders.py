@@ -106,6 +106,11 @@ def test_sliding_window(spark, table_folder):
     assert found == [("disk",), ("disk",), ("full",)]  # noon is in one window only
 
 
+def test_sliding_window_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_sliding_window_job(spark, no_files_yet(tmp_path, "log_lines"))
+    assert (found.columns, found.count()) == (["window_start", "window_end", "word", "one"], 0)
+
+
 def test_sorted_batches(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
     assert rows(jobs.stream_sort_batches_job(spark, folder), "movieid", "releaseyear") == [(1, 2009), (2, 1975)]

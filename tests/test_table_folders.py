@@ -116,6 +116,14 @@ def test_sorted_batches(spark, table_folder):
     assert rows(jobs.stream_sort_batches_job(spark, folder), "movieid", "releaseyear") == [(1, 2009), (2, 1975)]
 
 
+def test_sorted_batches_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_sort_batches_job(spark, no_files_yet(tmp_path, "movies"))
+    assert found.count() == 0
+    (tmp_path / "later").mkdir()
+    spark.createDataFrame([(1, "Up", 2009, 4.5, 96, NOON)], SCHEMAS["movies"]).write.parquet(str(tmp_path / "later" / "movies.parquet"))
+    assert found.dtypes == jobs.stream_sort_batches_job(spark, str(tmp_path / "later")).dtypes
+
+
 def test_static_join(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)],
                           movie_countries=[(1, "US"), (1, "CA"), (3, "FR")])

@@ -130,6 +130,12 @@ def test_static_join(spark, table_folder):
     assert rows(jobs.stream_static_join_job(spark, folder), "moviename", "country") == [("Up", "CA"), ("Up", "US")]
 
 
+def test_static_join_before_the_first_file(spark, tmp_path, table_folder):
+    table_folder(movie_countries=[(1, "US")])
+    found = jobs.stream_static_join_job(spark, no_files_yet(tmp_path, "movies"))
+    assert (found.columns[-2:], found.count()) == (["duration", "country"], 0)
+
+
 def test_triggers(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
     assert rows(jobs.stream_triggers_job(spark, folder)) == [("available_now", 2), ("once", 2), ("processing_time", 2)]

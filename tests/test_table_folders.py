@@ -139,3 +139,8 @@ def test_static_join_before_the_first_file(spark, tmp_path, table_folder):
 def test_triggers(spark, table_folder):
     folder = table_folder(movies=[(1, "Up", 2009, 4.5, 96, NOON), (2, "Jaws", 1975, 4.0, 124, NOON)])
     assert rows(jobs.stream_triggers_job(spark, folder)) == [("available_now", 2), ("once", 2), ("processing_time", 2)]
+
+
+def test_triggers_before_the_first_file(spark, tmp_path):
+    found = jobs.stream_triggers_job(spark, no_files_yet(tmp_path, "movies"))
+    assert rows(found) == [("available_now", 0), ("once", 0), ("processing_time", 0)]
